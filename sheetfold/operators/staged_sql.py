@@ -74,7 +74,9 @@ WITH sh AS (
   SELECT f.*, r.header AS ref_header,
     CASE WHEN read_failed THEN 'read_error' WHEN invalid_header THEN 'invalid_header'
          WHEN skip_reason IS NOT NULL THEN 'skipped' WHEN r.header IS NULL THEN 'no_reference'
-         WHEN list_sort(list_distinct(names)) = list_sort(list_distinct(r.header)) THEN 'admitted' ELSE 'mismatch' END AS outcome
+         WHEN list_sort(list_distinct(names)) = list_sort(list_distinct(r.header)) THEN 'admitted' ELSE 'mismatch' END AS outcome,
+    list_sort(list_distinct(list_filter(r.header, lambda n: NOT list_contains(f.names, n)))) AS missing,
+    list_sort(list_distinct(list_filter(f.names, lambda n: NOT list_contains(r.header, n)))) AS extra
   FROM facts f LEFT JOIN ref r USING (batch_id)
 ), stacked AS (
   SELECT g.batch_id, g.file_name, g.sheet_name, g.sheet_ord, d.row_ord,
@@ -158,3 +160,196 @@ FROM ref r
 LEFT JOIN (SELECT batch_id, count(*) AS n FROM union_rows GROUP BY 1) b USING (batch_id)
 LEFT JOIN (SELECT batch_id, count(*) AS n FROM kept GROUP BY 1) a USING (batch_id)
 """
+
+_DETAIL = """concat_ws('; ',
+    CASE WHEN len(missing) > 0 THEN 'Faltan: [' || array_to_string(list_transform(missing, lambda n: '''' || n || ''''), ', ') || ']' END,
+    CASE WHEN len(extra) > 0 THEN 'Sobran: [' || array_to_string(list_transform(extra, lambda n: '''' || n || ''''), ', ') || ']' END)"""
+
+# File-level outcomes and the ledger, appended to the shared chain.
+_LEDGER_CTES = f"""
+, files AS (
+  SELECT batch_id, file_name, min(file_ord) AS file_ord, bool_or(csv_failure) AS csv_failure, count(*) AS sheets,
+    sum(CASE WHEN outcome = 'admitted' THEN 1 ELSE 0 END) AS admitted, bool_or(ref_header IS NOT NULL) AS has_reference,
+    sum(CASE WHEN outcome = 'admitted' THEN blank_rows ELSE 0 END) AS blank_rows,
+    sum(CASE WHEN outcome = 'admitted' THEN kept_rows ELSE 0 END) AS rows_kept,
+    sum(CASE WHEN outcome = 'admitted' THEN n_rows ELSE 0 END) AS rows_read
+  FROM gate GROUP BY batch_id, file_name
+), dedup AS (
+  SELECT r.batch_id, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after, coalesce(b.n, 0) - coalesce(a.n, 0) AS removed
+  FROM ref r
+  LEFT JOIN (SELECT batch_id, count(*) AS n FROM union_rows GROUP BY 1) b USING (batch_id)
+  LEFT JOIN (SELECT batch_id, count(*) AS n FROM kept GROUP BY 1) a USING (batch_id)
+), events AS (
+  SELECT batch_id, file_ord, 0 AS level, sheet_ord, file_name, sheet_name,
+    CASE WHEN read_error IS NOT NULL OR invalid_header THEN 'sheet_read_error' WHEN outcome = 'mismatch' THEN 'schema_mismatch' END AS kind,
+    CASE WHEN read_error IS NOT NULL THEN read_error
+         WHEN invalid_header THEN 'Encabezado con nombres repetidos o reservados: [' || array_to_string(list_transform(names, lambda n: '''' || n || ''''), ', ') || ']'
+         WHEN outcome = 'mismatch' THEN {_DETAIL} END AS detail
+  FROM gate WHERE NOT csv_failure AND (read_error IS NOT NULL OR invalid_header OR outcome = 'mismatch')
+  UNION ALL
+  SELECT batch_id, file_ord, 1, -1, file_name, '*', 'file_read_error',
+    coalesce(read_error, CASE WHEN header IS NULL OR len(header) < 2 THEN 'El CSV tiene menos de dos columnas' ELSE 'El CSV no tiene filas de datos' END)
+  FROM gate WHERE csv_failure
+  UNION ALL
+  SELECT batch_id, file_ord, 1, -1, file_name, '*', 'file_rejected', 'Ninguna hoja coincide con la estructura de referencia'
+  FROM files WHERE has_reference AND NOT csv_failure AND admitted = 0
+  UNION ALL
+  SELECT batch_id, NULL, 2, -1, 'GLOBAL', '*', 'duplicates_removed', CAST(removed AS VARCHAR) FROM dedup WHERE removed > 0
+), ledger AS (
+  SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY file_ord NULLS LAST, level, sheet_ord) AS event_ord,
+    file_name, sheet_name, kind, detail
+  FROM events
+), validated AS (
+  SELECT v.*, CASE WHEN read_failed OR invalid_header OR names IS NULL THEN 'read_error'
+                   WHEN list_sort(list_distinct(names)) = list_sort(list_distinct(o.file_ref)) THEN 'ok' ELSE 'mismatch' END AS status
+  FROM (SELECT * FROM facts WHERE skip_reason IS NULL) v
+  LEFT JOIN (
+    SELECT batch_id, file_name, names AS file_ref FROM (
+      SELECT *, row_number() OVER (PARTITION BY batch_id, file_name ORDER BY sheet_ord) AS rn
+      FROM facts WHERE skip_reason IS NULL AND NOT read_failed AND coalesce(valid, false)
+    ) WHERE rn = 1
+  ) o USING (batch_id, file_name)
+), vfiles AS (
+  SELECT batch_id, file_name, len(missing) = 0 AND len(extra) = 0 AS compatible, missing, extra FROM (
+    SELECT v.batch_id, v.file_name,
+      list_sort(list_distinct(list_filter(r.header, lambda n: NOT list_contains(v.names, n)))) AS missing,
+      list_sort(list_distinct(list_filter(v.names, lambda n: NOT list_contains(r.header, n)))) AS extra
+    FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, file_name ORDER BY sheet_ord) AS rn FROM validated WHERE status = 'ok') v
+    JOIN ref r USING (batch_id) WHERE v.rn = 1
+  )
+)
+"""
+
+ERROR_LEDGER_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT batch_id, event_ord, file_name, sheet_name, kind, detail FROM ledger
+"""
+
+REJECTED_FILES_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT batch_id, file_name, sheets FROM files WHERE has_reference AND NOT csv_failure AND admitted = 0
+"""
+
+SCHEMA_MISMATCH_EVENTS_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT batch_id, event_ord, file_name, sheet_name, substr(detail, 1, 300) AS detail FROM ledger WHERE kind = 'schema_mismatch'
+"""
+
+ERROR_SUMMARY_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT batch_id, list_sort(list_distinct(list(kind))) AS kinds, count(*) AS events, bool_or(kind = 'file_read_error') AS read_failed
+FROM ledger GROUP BY batch_id
+"""
+
+LOAD_AUDIT_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT batch_id, file_name, file_ord, admitted AS sheets_admitted, blank_rows, rows_kept,
+  sum(rows_kept) OVER (PARTITION BY batch_id ORDER BY file_ord ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_rows
+FROM files WHERE has_reference
+"""
+
+DUPLICATES_BY_FILE_SQL = STAGED_PRELUDE + """
+SELECT batch_id, file_name, rows_in, rows_kept, rows_in - rows_kept AS dropped, (rows_in - rows_kept) / rows_in AS dropped_share FROM (
+  SELECT u.batch_id, u.file_name, u.n AS rows_in, coalesce(k.n, 0) AS rows_kept
+  FROM (SELECT batch_id, file_name, count(*) AS n FROM union_rows GROUP BY ALL) u
+  LEFT JOIN (SELECT batch_id, file_name, count(*) AS n FROM kept GROUP BY ALL) k USING (batch_id, file_name)
+)
+"""
+
+VALIDATED_SHEETS_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT batch_id, file_name, sheet_ord, sheet_name, status FROM validated
+"""
+
+VALIDATED_FILES_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT batch_id, file_name, compatible, missing, extra FROM vfiles
+"""
+
+COMPATIBILITY_SUMMARY_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT s.batch_id, s.files, coalesce(c.n, 0) AS compatible, s.files - coalesce(c.n, 0) AS other
+FROM (SELECT batch_id, count(DISTINCT file_name) AS files FROM staged_sheets GROUP BY 1) s
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM vfiles WHERE compatible GROUP BY 1) c USING (batch_id)
+"""
+
+BATCH_OVERVIEW_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
+SELECT g.batch_id, g.files, g.sheets, g.admitted, g.rows_read, g.blank_rows,
+  coalesce(d.removed, 0) AS duplicates, coalesce(d.rows_after, 0) AS rows_out, coalesce(e.n, 0) AS errors
+FROM (
+  SELECT batch_id, count(DISTINCT file_name) AS files, count(*) AS sheets,
+    sum(CASE WHEN outcome = 'admitted' THEN 1 ELSE 0 END) AS admitted,
+    sum(CASE WHEN outcome = 'admitted' THEN n_rows ELSE 0 END) AS rows_read,
+    sum(CASE WHEN outcome = 'admitted' THEN blank_rows ELSE 0 END) AS blank_rows
+  FROM gate GROUP BY batch_id
+) g
+LEFT JOIN dedup d USING (batch_id)
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM ledger WHERE kind <> 'duplicates_removed' GROUP BY 1) e USING (batch_id)
+"""
+
+NULL_WARNINGS_SQL = STAGED_PRELUDE + _LEDGER_CTES + f"""
+, first_ok AS (
+  SELECT batch_id, file_name, sheet_uid, names FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, file_name ORDER BY sheet_ord) AS rn FROM validated WHERE status = 'ok'
+  ) WHERE rn = 1
+), cols AS (
+  SELECT f.batch_id, f.file_name, f.sheet_uid, unnest(f.names) AS col, generate_subscripts(f.names, 1) AS i FROM first_ok f
+), counted AS (
+  SELECT c.batch_id, c.file_name, c.col AS "column",
+    count(d.row_ord) FILTER (WHERE d.cells[c.i] IS NULL OR d.cells[c.i] IN {_MARKERS}) AS nulls,
+    count(d.row_ord) AS rows
+  FROM cols c JOIN rows_d d ON d.sheet_uid = c.sheet_uid
+  GROUP BY ALL
+)
+SELECT batch_id, file_name, "column", nulls, rows,
+  CASE WHEN 10 * nulls > 9 * rows THEN 'possibly empty' WHEN 2 * nulls > rows THEN 'warning' END AS level
+FROM counted WHERE 2 * nulls > rows
+"""
+
+HEADER_VARIANTS_SQL = STAGED_PRELUDE + """
+SELECT list_sort(list_distinct(names)) AS names, count(*) AS sheets, count(DISTINCT batch_id) AS batches, min(staged_at) AS first_staged
+FROM facts WHERE valid GROUP BY 1
+"""
+
+_PROFILE_CTES = """
+, pcols AS (
+  SELECT batch_id, unnest(['__archivo__', '__hoja__'] || header) AS "column", generate_subscripts(['__archivo__', '__hoja__'] || header, 1) AS col_ord FROM ref
+), pcells AS (
+  SELECT batch_id, unnest([file_name, sheet_name] || vals) AS value, generate_subscripts([file_name, sheet_name] || vals, 1) AS col_ord FROM kept
+), pstats AS (
+  SELECT batch_id, col_ord, count(*) FILTER (WHERE value IS NULL) AS nulls, count(DISTINCT value) AS n_distinct FROM pcells GROUP BY ALL
+), prows AS (
+  SELECT batch_id, count(*) AS n FROM kept GROUP BY 1
+), profile AS (
+  SELECT c.batch_id, c."column", CAST(c.col_ord AS INTEGER) AS col_ord, 'string' AS type, coalesce(s.nulls, 0) AS nulls,
+    100.0 * coalesce(s.nulls, 0) / greatest(coalesce(r.n, 0), 1) AS null_pct, coalesce(s.n_distinct, 0) AS "distinct"
+  FROM pcols c LEFT JOIN prows r USING (batch_id) LEFT JOIN pstats s USING (batch_id, col_ord)
+)
+"""
+
+COLUMN_PROFILE_SQL = STAGED_PRELUDE + _PROFILE_CTES + """
+SELECT batch_id, "column", col_ord, type, nulls, null_pct, "distinct",
+  CASE WHEN null_pct > 50 THEN 'alert' WHEN null_pct < 10 THEN 'ok' ELSE 'review' END AS status
+FROM profile
+"""
+
+TABLE_METRICS_SQL = STAGED_PRELUDE + """
+SELECT r.batch_id, coalesce(m.n, 0) AS rows, 2 + len(r.header) AS columns, coalesce(m.null_cells, 0) AS null_cells,
+  coalesce(m.n, 0) - coalesce(m.n_distinct, 0) AS duplicate_rows
+FROM ref r LEFT JOIN (
+  SELECT batch_id, count(*) AS n, sum(len(list_filter(vals, lambda v: v IS NULL))) AS null_cells,
+    count(DISTINCT (file_name, sheet_name, vals)) AS n_distinct
+  FROM union_rows GROUP BY 1
+) m USING (batch_id)
+"""
+
+ROWS_PER_FILE_SQL = STAGED_PRELUDE + """
+SELECT batch_id, file_name AS __archivo__, count(*) AS rows,
+  row_number() OVER (PARTITION BY batch_id ORDER BY count(*) DESC, file_name) AS rank
+FROM kept GROUP BY batch_id, file_name
+"""
+
+ROWS_PER_SHEET_SQL = STAGED_PRELUDE + """
+SELECT batch_id, sheet_name AS __hoja__, count(*) AS rows,
+  row_number() OVER (PARTITION BY batch_id ORDER BY count(*) DESC, sheet_name) AS rank
+FROM kept GROUP BY batch_id, sheet_name
+"""
+
+PREVIEW_ROWS_SQL = STAGED_PRELUDE + """
+SELECT batch_id, CAST(preview_ord AS INTEGER) AS preview_ord, file_name AS __archivo__, sheet_name AS __hoja__,
+  list_transform(vals, lambda v: coalesce(v, '')) AS "values"
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY file_name, sheet_ord, row_ord) AS preview_ord FROM kept)
+WHERE preview_ord <= 100
+"""

@@ -31,3 +31,32 @@ def test_matches_reference_sql(spark, request, folder_name, job, sql):
     folder = request.getfixturevalue(folder_name)
     columns, expected = duck_rows(folder, sql, TABLES)
     assert_same(job(spark, folder), columns, expected)
+
+
+MORE_CASES = [
+    (J.error_ledger, Q.ERROR_LEDGER_SQL),
+    (J.rejected_files, Q.REJECTED_FILES_SQL),
+    (J.filter_errors, Q.SCHEMA_MISMATCH_EVENTS_SQL),
+    (J.error_summary, Q.ERROR_SUMMARY_SQL),
+    (J.load_audit, Q.LOAD_AUDIT_SQL),
+    (J.duplicates_by_file, Q.DUPLICATES_BY_FILE_SQL),
+    (J.validate_sheets, Q.VALIDATED_SHEETS_SQL),
+    (J.validate_files, Q.VALIDATED_FILES_SQL),
+    (J.compatibility_summary, Q.COMPATIBILITY_SUMMARY_SQL),
+    (J.batch_overview, Q.BATCH_OVERVIEW_SQL),
+    (J.null_warnings, Q.NULL_WARNINGS_SQL),
+    (J.header_variants, Q.HEADER_VARIANTS_SQL),
+    (J.column_profile, Q.COLUMN_PROFILE_SQL),
+    (J.table_metrics, Q.TABLE_METRICS_SQL),
+    (J.rows_per_file, Q.ROWS_PER_FILE_SQL),
+    (J.rows_per_sheet, Q.ROWS_PER_SHEET_SQL),
+    (J.preview_rows, Q.PREVIEW_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_reports_match_reference_sql(spark, request, folder_name, job, sql):
+    folder = request.getfixturevalue(folder_name)
+    columns, expected = duck_rows(folder, sql, TABLES)
+    assert_same(job(spark, folder), columns, expected)
