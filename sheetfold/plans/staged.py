@@ -14,6 +14,8 @@ from sheetfold.operators import ledger as L
 from sheetfold.operators import profile as P
 from sheetfold.operators import schema as S
 from sheetfold.operators.batches import StagedBatches
+from sheetfold.plans.consolidation_job import ConsolidationJob
+from sheetfold.session import new_run_dir
 from sheetfold.sources.tables import read_staged
 
 
@@ -166,3 +168,26 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     b = _batches(spark, folder)
     return P.approx_distinct_rows(b.aligned, b.stacked_counts)
+
+
+def consolidate_staged_batches(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Run the resumable consolidation into ``output_dir`` (a fresh folder under the shared work
+    folder by default), writing the result, ledger and audit, and return the written result."""
+    job = ConsolidationJob(spark, _batches(spark, folder), output_dir or new_run_dir(spark, "consolidate_staged_batches"))
+    job.run()
+    return job.read("consolidated")
+
+
+def resume_consolidation_after_stop(
+    spark: SparkSession, folder: str, output_dir: str | None = None, batches_per_wave: int = 4
+) -> DataFrame:
+    """Consolidate with a stop after the first wave of batches, then restart to completion.
+
+    The restart finds the published batches and skips them; the final table equals one
+    uninterrupted run.
+    """
+    out = output_dir or new_run_dir(spark, "resume_consolidation_after_stop")
+    ConsolidationJob(spark, _batches(spark, folder), out, batches_per_wave=batches_per_wave).run(stop_after_waves=1)
+    job = ConsolidationJob(spark, _batches(spark, folder), out, batches_per_wave=batches_per_wave)
+    job.run()
+    return job.read("consolidated")
