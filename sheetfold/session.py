@@ -83,3 +83,35 @@ def join_small(
     if small_rows_bound <= max_broadcast_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sheetfold`` importable by Python workers (once per application).
+
+    Steps that run Python on executors (file decoders, model clients, file writers) call this.
+    When the package is installed on the cluster's Python environment it is still harmless.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import os
+    import tempfile
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("sheetfold", os.path.relpath(full, root)))
+    fd, path = tempfile.mkstemp(prefix="sheetfold-", suffix=".zip")
+    with os.fdopen(fd, "wb") as fh:
+        fh.write(buf.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
