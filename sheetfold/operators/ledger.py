@@ -20,7 +20,7 @@ CSV_NO_ROWS = "El CSV no tiene filas de datos"
 INVALID_HEADER_PREFIX = "Encabezado con nombres repetidos o reservados: "
 
 
-def _csv_failure_detail() -> F.Column:
+def _file_read_failure_detail() -> F.Column:
     return F.coalesce(
         F.col("read_error"),
         F.when(F.col("header").isNull() | (F.size("header") < 2), F.lit(CSV_TOO_FEW_COLUMNS)).otherwise(F.lit(CSV_NO_ROWS)),
@@ -33,10 +33,10 @@ def _invalid_header_detail() -> F.Column:
 
 
 def file_outcomes(gated: DataFrame) -> DataFrame:
-    """Per file: file_ord, csv_failure, number of sheets, admitted sheets, and whether its batch has a reference."""
+    """Per file: file_ord, file_read_failure, number of sheets, admitted sheets, and whether its batch has a reference."""
     return gated.groupBy("batch_id", "file_name").agg(
         F.min("file_ord").alias("file_ord"),
-        F.max(F.col("csv_failure").cast("int")).cast("boolean").alias("csv_failure"),
+        F.max(F.col("file_read_failure").cast("int")).cast("boolean").alias("file_read_failure"),
         F.count(F.lit(1)).alias("sheets"),
         F.sum((F.col("outcome") == "admitted").cast("int")).cast("long").alias("admitted"),
         F.max(F.col("ref_header").isNotNull().cast("int")).cast("boolean").alias("has_reference"),
@@ -52,7 +52,7 @@ def error_ledger(gated: DataFrame, dedup_counts: DataFrame) -> DataFrame:
     Files in file_name order; within a file its sheet rows by sheet_ord, then its file row;
     the batch-wide duplicates row last.
     """
-    sheet_rows = gated.where(~F.col("csv_failure")).select(
+    sheet_rows = gated.where(~F.col("file_read_failure")).select(
         "batch_id", "file_ord", F.lit(0).alias("level"), "sheet_ord", "file_name", "sheet_name",
         F.when(F.col("read_error").isNotNull() | F.col("invalid_header"), F.lit("sheet_read_error"))
         .when(F.col("outcome") == "mismatch", F.lit("schema_mismatch")).alias("kind"),
@@ -60,12 +60,12 @@ def error_ledger(gated: DataFrame, dedup_counts: DataFrame) -> DataFrame:
         .when(F.col("invalid_header"), _invalid_header_detail())
         .when(F.col("outcome") == "mismatch", mismatch_detail(F.col("missing"), F.col("extra"))).alias("detail"),
     ).where(F.col("kind").isNotNull())
-    read_failures = gated.where("csv_failure").select(
+    read_failures = gated.where("file_read_failure").select(
         "batch_id", "file_ord", F.lit(1).alias("level"), F.lit(-1).alias("sheet_ord"), "file_name", F.lit("*").alias("sheet_name"),
-        F.lit("file_read_error").alias("kind"), _csv_failure_detail().alias("detail"),
+        F.lit("file_read_error").alias("kind"), _file_read_failure_detail().alias("detail"),
     )
     files = file_outcomes(gated)
-    rejected = files.where(F.col("has_reference") & ~F.col("csv_failure") & (F.col("admitted") == 0)).select(
+    rejected = files.where(F.col("has_reference") & ~F.col("file_read_failure") & (F.col("admitted") == 0)).select(
         "batch_id", "file_ord", F.lit(1).alias("level"), F.lit(-1).alias("sheet_ord"), "file_name", F.lit("*").alias("sheet_name"),
         F.lit("file_rejected").alias("kind"), F.lit(FILE_REJECTED_DETAIL).alias("detail"),
     )
@@ -84,7 +84,7 @@ def error_ledger(gated: DataFrame, dedup_counts: DataFrame) -> DataFrame:
 def rejected_files(gated: DataFrame) -> DataFrame:
     """Files in batches with a reference that opened but gave no admitted sheet."""
     files = file_outcomes(gated)
-    return files.where(F.col("has_reference") & ~F.col("csv_failure") & (F.col("admitted") == 0)).select("batch_id", "file_name", "sheets")
+    return files.where(F.col("has_reference") & ~F.col("file_read_failure") & (F.col("admitted") == 0)).select("batch_id", "file_name", "sheets")
 
 
 def filter_errors(ledger: DataFrame, kind: str = "all", width: int = 300) -> DataFrame:

@@ -26,6 +26,8 @@ from sheetfold.functions.text import (
 
 # Name the staging step gives the single sheet of a CSV file.
 CSV_SHEET_NAME = "CSV"
+# Sheet name of the single row that stands for a whole file that could not be opened.
+WHOLE_FILE_SHEET_NAME = "*"
 
 # Ledger text of a file none of whose sheets matches the reference header
 # ("no sheet matches the reference structure").
@@ -83,7 +85,7 @@ def sheet_facts(sheets: DataFrame, histogram: DataFrame) -> DataFrame:
     """One row per staged sheet with its normalized header, row counts and eligibility.
 
     Columns added to the sheet table: names, valid, n_names, n_rows, blank_rows, kept_rows,
-    has_data, is_csv, csv_failure, read_failed, invalid_header, skip_reason, eligible,
+    has_data, is_csv, file_read_failure, read_failed, invalid_header, skip_reason, eligible,
     file_ord (1-based rank of file_name in its batch) and sheet_seq (1-based position of the
     sheet in its batch in file and sheet order).
     """
@@ -108,20 +110,21 @@ def sheet_facts(sheets: DataFrame, histogram: DataFrame) -> DataFrame:
     )
     is_csv = F.col("sheet_name") == CSV_SHEET_NAME
     header_null = F.col("header").isNull()
-    csv_failure = is_csv & (
+    # A file fails as a whole when its CSV sheet cannot be used, or when it could not be opened at all.
+    file_read_failure = (is_csv & (
         F.col("read_error").isNotNull() | header_null | (F.size("header") < 2) | (F.col("n_rows") == 0)
-    )
+    )) | ((F.col("sheet_name") == WHOLE_FILE_SHEET_NAME) & F.col("read_error").isNotNull())
     valid = F.when(header_null, F.lit(None)).otherwise(header_is_valid(F.col("names")))
     skip = F.when(
-        ~is_csv & F.col("read_error").isNull(),
+        ~is_csv & F.col("read_error").isNull() & (F.col("sheet_name") != WHOLE_FILE_SHEET_NAME),
         F.when(header_null | ~F.col("has_data"), F.lit("no_data")).when(F.size("header") < 2, F.lit("few_columns")),
     )
     f = (
         f.withColumn("valid", valid)
         .withColumn("kept_rows", F.col("n_rows") - F.col("blank_rows"))
         .withColumn("is_csv", is_csv)
-        .withColumn("csv_failure", csv_failure)
-        .withColumn("read_failed", F.col("read_error").isNotNull() | csv_failure)
+        .withColumn("file_read_failure", file_read_failure)
+        .withColumn("read_failed", F.col("read_error").isNotNull() | file_read_failure)
         .withColumn("invalid_header", F.coalesce(~F.col("valid"), F.lit(False)))
         .withColumn("skip_reason", skip)
     )
@@ -208,7 +211,7 @@ def validate_sheets(facts: DataFrame) -> DataFrame:
         .when(name_set(F.col("names")) == name_set(F.col("file_ref")), "ok")
         .otherwise("mismatch")
     )
-    return v.select("batch_id", "file_name", "sheet_ord", "sheet_name", status.alias("status"), "names", "sheet_uid", "read_error", "csv_failure")
+    return v.select("batch_id", "file_name", "sheet_ord", "sheet_name", status.alias("status"), "names", "sheet_uid", "read_error", "file_read_failure")
 
 
 def validate_files(validated: DataFrame, reference: DataFrame) -> DataFrame:

@@ -54,14 +54,14 @@ WITH sh AS (
     sheet_name = 'CSV' AS is_csv
   FROM sh2 LEFT JOIN rstat r USING (sheet_uid)
 ), f2 AS (
-  SELECT *, is_csv AND (read_error IS NOT NULL OR header IS NULL OR len(header) < 2 OR n_rows = 0) AS csv_failure,
+  SELECT *, (is_csv AND (read_error IS NOT NULL OR header IS NULL OR len(header) < 2 OR n_rows = 0)) OR (sheet_name = '*' AND read_error IS NOT NULL) AS file_read_failure,
     CASE WHEN header IS NULL THEN NULL ELSE len(list_distinct(names)) = len(names) AND NOT list_has_any(names, ['__archivo__', '__hoja__']) END AS valid,
-    CASE WHEN NOT is_csv AND read_error IS NULL THEN
+    CASE WHEN NOT is_csv AND read_error IS NULL AND sheet_name <> '*' THEN
       CASE WHEN header IS NULL OR NOT has_data THEN 'no_data' WHEN len(header) < 2 THEN 'few_columns' END END AS skip_reason
   FROM f1
 ), facts AS (
-  SELECT *, read_error IS NOT NULL OR csv_failure AS read_failed, coalesce(NOT valid, false) AS invalid_header,
-    NOT (read_error IS NOT NULL OR csv_failure) AND header IS NOT NULL AND coalesce(valid, false) AND skip_reason IS NULL AS eligible,
+  SELECT *, read_error IS NOT NULL OR file_read_failure AS read_failed, coalesce(NOT valid, false) AS invalid_header,
+    NOT (read_error IS NOT NULL OR file_read_failure) AND header IS NOT NULL AND coalesce(valid, false) AND skip_reason IS NULL AS eligible,
     dense_rank() OVER (PARTITION BY batch_id ORDER BY file_name) AS file_ord,
     row_number() OVER (PARTITION BY batch_id ORDER BY file_name, sheet_ord, sheet_uid) AS sheet_seq,
     n_rows - blank_rows AS kept_rows
@@ -168,7 +168,7 @@ _DETAIL = """concat_ws('; ',
 # File-level outcomes and the ledger, appended to the shared chain.
 _LEDGER_CTES = f"""
 , files AS (
-  SELECT batch_id, file_name, min(file_ord) AS file_ord, bool_or(csv_failure) AS csv_failure, count(*) AS sheets,
+  SELECT batch_id, file_name, min(file_ord) AS file_ord, bool_or(file_read_failure) AS file_read_failure, count(*) AS sheets,
     sum(CASE WHEN outcome = 'admitted' THEN 1 ELSE 0 END) AS admitted, bool_or(ref_header IS NOT NULL) AS has_reference,
     sum(CASE WHEN outcome = 'admitted' THEN blank_rows ELSE 0 END) AS blank_rows,
     sum(CASE WHEN outcome = 'admitted' THEN kept_rows ELSE 0 END) AS rows_kept,
@@ -185,14 +185,14 @@ _LEDGER_CTES = f"""
     CASE WHEN read_error IS NOT NULL THEN read_error
          WHEN invalid_header THEN 'Encabezado con nombres repetidos o reservados: [' || array_to_string(list_transform(names, lambda n: '''' || n || ''''), ', ') || ']'
          WHEN outcome = 'mismatch' THEN {_DETAIL} END AS detail
-  FROM gate WHERE NOT csv_failure AND (read_error IS NOT NULL OR invalid_header OR outcome = 'mismatch')
+  FROM gate WHERE NOT file_read_failure AND (read_error IS NOT NULL OR invalid_header OR outcome = 'mismatch')
   UNION ALL
   SELECT batch_id, file_ord, 1, -1, file_name, '*', 'file_read_error',
     coalesce(read_error, CASE WHEN header IS NULL OR len(header) < 2 THEN 'El CSV tiene menos de dos columnas' ELSE 'El CSV no tiene filas de datos' END)
-  FROM gate WHERE csv_failure
+  FROM gate WHERE file_read_failure
   UNION ALL
   SELECT batch_id, file_ord, 1, -1, file_name, '*', 'file_rejected', 'Ninguna hoja coincide con la estructura de referencia'
-  FROM files WHERE has_reference AND NOT csv_failure AND admitted = 0
+  FROM files WHERE has_reference AND NOT file_read_failure AND admitted = 0
   UNION ALL
   SELECT batch_id, NULL, 2, -1, 'GLOBAL', '*', 'duplicates_removed', CAST(removed AS VARCHAR) FROM dedup WHERE removed > 0
 ), ledger AS (
@@ -225,7 +225,7 @@ SELECT batch_id, event_ord, file_name, sheet_name, kind, detail FROM ledger
 """
 
 REJECTED_FILES_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
-SELECT batch_id, file_name, sheets FROM files WHERE has_reference AND NOT csv_failure AND admitted = 0
+SELECT batch_id, file_name, sheets FROM files WHERE has_reference AND NOT file_read_failure AND admitted = 0
 """
 
 SCHEMA_MISMATCH_EVENTS_SQL = STAGED_PRELUDE + _LEDGER_CTES + """
