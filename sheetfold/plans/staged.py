@@ -191,3 +191,26 @@ def resume_consolidation_after_stop(
     job = ConsolidationJob(spark, _batches(spark, folder), out, batches_per_wave=batches_per_wave)
     job.run()
     return job.read("consolidated")
+
+
+def export_consolidated_csv(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write each batch's consolidated table as a UTF-8 CSV with byte order mark, lineage first, in source order."""
+    from sheetfold.sinks.csv import export_consolidated_csv as export
+
+    b = _batches(spark, folder)
+    return export(b.consolidated, b.reference, output_dir or new_run_dir(spark, "export_consolidated_csv"))
+
+
+def export_consolidated_xlsx(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write each batch's consolidated table as workbooks of at most 1,048,575 data rows per sheet."""
+    from sheetfold.sinks.xlsx import export_consolidated_xlsx as export
+
+    b = _batches(spark, folder)
+    return export(b.consolidated, b.reference, output_dir or new_run_dir(spark, "export_consolidated_xlsx"))
+
+
+def write_error_report(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write each batch's whole ledger as a CSV report; batches without ledger rows get no file."""
+    from sheetfold.sinks.csv import write_error_report as write
+
+    return write(error_ledger(spark, folder), output_dir or new_run_dir(spark, "write_error_report"))
