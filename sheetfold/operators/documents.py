@@ -70,14 +70,26 @@ def register_documents(
     A failed extraction gives text '', n_chars 0, an error and status 'error'; otherwise status is
     'ok' with text and 'no text' without.
     """
-    new = new_documents(uploads, registered)
+    return documents_from(uploads, new_documents(uploads, registered), pdf_backends,
+                          uploads_bound=uploads_bound, max_broadcast_rows=max_broadcast_rows)
+
+
+def documents_from(
+    uploads: DataFrame,
+    new: DataFrame,
+    pdf_backends: Sequence[tuple[str, PdfBackend]] = DEFAULT_PDF_BACKENDS,
+    *,
+    uploads_bound: int | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Decode the chosen uploads (``new``: upload_id, collection, upload_ord) into document rows."""
     picked = join_small(
         uploads.select("upload_id", "name", "content", "size_bytes"), new.select("upload_id", "collection", "upload_ord"),
         "upload_id", "inner",
         small_rows_bound=uploads_bound if uploads_bound is not None else max_broadcast_rows + 1,
         max_broadcast_rows=max_broadcast_rows,
     )
-    texts = extract_texts(picked.select("upload_id", "name", "content"))
+    texts = extract_texts(picked.select("upload_id", "name", "content"), pdf_backends)
     docs = picked.drop("content").join(texts, "upload_id")
     text = F.when(F.col("error").isNull(), F.col("text")).otherwise(F.lit(""))
     return docs.select(

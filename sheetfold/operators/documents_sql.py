@@ -73,3 +73,10 @@ SELECT coalesce(s.collection, c.collection) AS collection, coalesce(s.name, c.na
   CASE WHEN s.name IS NOT NULL THEN 'store' ELSE 'call' END AS source
 FROM s FULL OUTER JOIN c ON s.collection = c.collection AND s.name = c.name
 """
+
+MODEL_FAILURE_COUNTS_SQL = f"""
+SELECT provider, error_class, count(*) AS failures, max(requested_at) AS last_failure FROM (
+  SELECT provider, requested_at, {_CLASS} AS error_class
+  FROM (SELECT DISTINCT ON (call_id) * FROM model_calls ORDER BY call_id) WHERE error_text IS NOT NULL
+) GROUP BY provider, error_class
+"""
