@@ -58,22 +58,33 @@ def clean_cell(
     return F.when(~t.isin(*tokens), t)
 
 
-def clean_token(c: Column | str, tokens: tuple[str, ...] = CLEAN_NULL_TOKENS) -> Column:
-    """Trim and null out placeholder tokens (the cleaning step alone, after read-time parsing)."""
-    t = strip_ws(c)
-    return F.when(~t.isin(*tokens), t)
+def strip_ws_if_padded(c: Column) -> Column:
+    """strip_ws, skipped when neither end is white space (the common case is one cheap lookup)."""
+    ends = list(WHITESPACE)
+    return F.when(F.substring(c, 1, 1).isin(*ends) | F.substring(c, -1, 1).isin(*ends), strip_ws(c)).otherwise(c)
 
 
 def parse_null_cells(cells: Column | str, markers: tuple[str, ...] = READ_NULL_MARKERS) -> Column:
+    """Array version of parse_null."""
     return F.transform(_col(cells), lambda c: parse_null(c, markers))
 
 
+def clean_parsed_cells(parsed: Column, tokens: tuple[str, ...] = CLEAN_NULL_TOKENS) -> Column:
+    """Trim every element, then null out placeholder tokens (input: parse_null_cells output).
+
+    Done as two array passes so each element is trimmed exactly once.
+    """
+    stripped = F.transform(parsed, strip_ws_if_padded)
+    return F.transform(stripped, lambda t: F.when(~t.isin(*tokens), t))
+
+
 def clean_cells(
     cells: Column | str,
     read_markers: tuple[str, ...] = READ_NULL_MARKERS,
     tokens: tuple[str, ...] = CLEAN_NULL_TOKENS,
 ) -> Column:
-    return F.transform(_col(cells), lambda c: clean_cell(c, read_markers, tokens))
+    """Array version of clean_cell: parse_null, trim, placeholder tokens."""
+    return clean_parsed_cells(parse_null_cells(cells, read_markers), tokens)
 
 
 def code_points(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS, clean_cell, clean_token, parse_null
+from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS, clean_cells, clean_parsed_cells, parse_null_cells
 from sheetfold.session import DEFAULT_MAX_BROADCAST_ROWS, join_small
 
 _POS_BASE = "CAST(10000000000000000000 AS DECIMAL(38,0))"
@@ -34,12 +34,12 @@ def decode_position(pos: str) -> tuple[Column, Column]:
 
 def parse_nulls(rows: DataFrame, markers: tuple[str, ...] = READ_NULL_MARKERS) -> DataFrame:
     """One row per distinct (sheet_uid, row_ord) with read-time markers turned into nulls."""
-    return rows.select("sheet_uid", "row_ord", F.transform("cells", lambda c: parse_null(c, markers)).alias("cells")).distinct()
+    return rows.select("sheet_uid", "row_ord", parse_null_cells("cells", markers).alias("cells")).distinct()
 
 
 def clean_text(parsed: DataFrame, tokens: tuple[str, ...] = CLEAN_NULL_TOKENS) -> DataFrame:
     """Trim every cell and null out placeholder tokens (input: parse_nulls output)."""
-    return parsed.select("sheet_uid", "row_ord", F.transform("cells", lambda c: clean_token(c, tokens)).alias("cells"))
+    return parsed.select("sheet_uid", "row_ord", clean_parsed_cells(F.col("cells"), tokens).alias("cells"))
 
 
 def drop_blank_rows(facts: DataFrame) -> DataFrame:
@@ -67,9 +67,8 @@ def aligned_rows(
         rows.select("sheet_uid", "row_ord", "cells"), admitted, "sheet_uid",
         small_rows_bound=sheets_bound, max_broadcast_rows=max_broadcast_rows,
     )
-    values = F.transform(
-        "positions", lambda p: clean_cell(F.try_element_at(F.col("cells"), p + 1), read_markers, tokens)
-    )
+    gathered = F.transform("positions", lambda p: F.try_element_at(F.col("cells"), p + 1))
+    values = clean_cells(gathered, read_markers, tokens)
     return (
         joined.select("batch_id", "sheet_seq", "row_ord", values.alias("values"))
         .where(F.exists("values", lambda v: v.isNotNull()))

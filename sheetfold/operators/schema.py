@@ -20,8 +20,8 @@ from sheetfold.functions.headers import (
 from sheetfold.functions.text import (
     CLEAN_NULL_TOKENS,
     READ_NULL_MARKERS,
-    clean_cell,
-    parse_null,
+    clean_parsed_cells,
+    parse_null_cells,
 )
 
 # Name the staging step gives the single sheet of a CSV file.
@@ -55,10 +55,10 @@ def row_summary(
     raw_present: per cell, whether it is non-null after read-time null parsing.
     Only these small columns are shuffled to drop copies of re-loaded rows.
     """
-    cells = F.col("cells")
-    first_clean = F.array_position(F.transform(cells, lambda c: clean_cell(c, read_markers, tokens).isNotNull()), True)
-    raw_present = F.transform(cells, lambda c: parse_null(c, read_markers).isNotNull())
-    return rows.select(
+    parsed = rows.select("sheet_uid", "row_ord", parse_null_cells("cells", read_markers).alias("parsed"))
+    first_clean = F.array_position(F.transform(clean_parsed_cells(F.col("parsed"), tokens), lambda c: c.isNotNull()), True)
+    raw_present = F.transform("parsed", lambda c: c.isNotNull())
+    return parsed.select(
         "sheet_uid", "row_ord", first_clean.cast("int").alias("first_clean"), raw_present.alias("raw_present")
     ).distinct()
 

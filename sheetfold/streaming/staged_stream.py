@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetfold.functions.headers import header_is_valid, name_set, normalize_header
-from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS, clean_cell
+from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS, clean_cells
 from sheetfold.operators import consolidate as C
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.operators.schema import CSV_SHEET_NAME
@@ -59,7 +59,8 @@ class StagedRowStream:
         """Start the query over the ``rows`` stream (sheet_uid, row_ord, cells)."""
         self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         info = F.broadcast(stream_sheets(self.sheets).select("sheet_uid", "batch_id", "sheet_seq", "name_set", "perm"))
-        values = F.transform("perm", lambda p: clean_cell(F.try_element_at(F.col("cells"), p + 1), self.read_markers, self.clean_tokens))
+        gathered = F.transform("perm", lambda p: F.try_element_at(F.col("cells"), p + 1))
+        values = clean_cells(gathered, self.read_markers, self.clean_tokens)
         keyed = (
             rows.join(info, "sheet_uid")
             .select("batch_id", "name_set", values.alias("values"), C.source_position(F.col("sheet_seq"), F.col("row_ord")).alias("pos"))
