@@ -32,9 +32,9 @@ def _fixed(units: Column, decimals: int) -> Column:
     )
 
 
-def size_label(size_bytes: Column) -> Column:
+def size_label(size_bytes: Column | str) -> Column:
     """'x.x KB' when size/1024 < 1024, else 'x.xx MB' (size/1048576); half to even on the exact quotient."""
-    size = size_bytes.cast("long")
+    size = (F.col(size_bytes) if isinstance(size_bytes, str) else size_bytes).cast("long")
     tenths_kb = _round_half_even_div(size * 10, 1024)
     hundredths_mb = _round_half_even_div(size * 100, 1048576)
     return F.when(size < 1024 * 1024, F.concat(_fixed(tenths_kb, 1), F.lit(" KB"))).otherwise(
