@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS
 from sheetfold.operators import consolidate as C
 from sheetfold.operators import schema as S
-from sheetfold.session import DEFAULT_MAX_BROADCAST_ROWS
+from sheetfold.session import DEFAULT_MAX_BROADCAST_ROWS, ensure_checkpoint_dir
 from sheetfold.sources.tables import read_staged
 
 
@@ -34,7 +34,9 @@ class StagedBatches:
         read_markers: tuple[str, ...] = READ_NULL_MARKERS,
         clean_tokens: tuple[str, ...] = CLEAN_NULL_TOKENS,
         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+        materialize_facts: bool = True,
     ):
+        self.materialize_facts = materialize_facts
         self.sheets = sheets
         self.rows = rows
         self.read_markers = read_markers
@@ -61,7 +63,17 @@ class StagedBatches:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return S.sheet_facts(self.sheets, self.histogram)
+        """Per-sheet facts, checkpointed once to the shared checkpoint folder.
+
+        The table has one small row per sheet but needs a scan of the whole row table; every
+        later step (election, gate, ledger, diagnosis) reads it several times, so it is saved
+        once instead of being recomputed by each branch of the plan.
+        """
+        facts = S.sheet_facts(self.sheets, self.histogram)
+        if not self.materialize_facts:
+            return facts
+        ensure_checkpoint_dir(self.sheets.sparkSession)
+        return facts.checkpoint(eager=True)
 
     @cached_property
     def reference(self) -> DataFrame:
