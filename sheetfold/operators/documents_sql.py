@@ -44,7 +44,7 @@ SELECT DISTINCT call_id, provider, {_CLASS} AS error_class FROM model_calls WHER
 """
 
 MODEL_ERROR_RATES_SQL = f"""
-SELECT provider, model, count(*) AS calls, count(error_text) AS failures, count(error_text) / count(*) AS failure_share,
+SELECT provider, model, count(*) AS calls, count(error_text) AS failures, CAST(count(error_text) AS DOUBLE) / count(*) AS failure_share,
   count(*) FILTER (WHERE cls = 'bad_key') AS bad_key, count(*) FILTER (WHERE cls = 'unknown_model') AS unknown_model,
   count(*) FILTER (WHERE cls = 'quota') AS quota, count(*) FILTER (WHERE cls = 'other') AS other,
   count(*) FILTER (WHERE cls = 'unsupported_provider') AS unsupported_provider

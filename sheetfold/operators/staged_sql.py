@@ -244,7 +244,7 @@ FROM files WHERE has_reference
 """
 
 DUPLICATES_BY_FILE_SQL = STAGED_PRELUDE + """
-SELECT batch_id, file_name, rows_in, rows_kept, rows_in - rows_kept AS dropped, (rows_in - rows_kept) / rows_in AS dropped_share FROM (
+SELECT batch_id, file_name, rows_in, rows_kept, rows_in - rows_kept AS dropped, CAST(rows_in - rows_kept AS DOUBLE) / rows_in AS dropped_share FROM (
   SELECT u.batch_id, u.file_name, u.n AS rows_in, coalesce(k.n, 0) AS rows_kept
   FROM (SELECT batch_id, file_name, count(*) AS n FROM union_rows GROUP BY ALL) u
   LEFT JOIN (SELECT batch_id, file_name, count(*) AS n FROM kept GROUP BY ALL) k USING (batch_id, file_name)
@@ -314,7 +314,7 @@ _PROFILE_CTES = """
   SELECT batch_id, count(*) AS n FROM kept GROUP BY 1
 ), profile AS (
   SELECT c.batch_id, c."column", CAST(c.col_ord AS INTEGER) AS col_ord, 'string' AS type, coalesce(s.nulls, 0) AS nulls,
-    100.0 * coalesce(s.nulls, 0) / greatest(coalesce(r.n, 0), 1) AS null_pct, coalesce(s.n_distinct, 0) AS "distinct"
+    CAST(100 * coalesce(s.nulls, 0) AS DOUBLE) / greatest(coalesce(r.n, 0), 1) AS null_pct, coalesce(s.n_distinct, 0) AS "distinct"
   FROM pcols c LEFT JOIN prows r USING (batch_id) LEFT JOIN pstats s USING (batch_id, col_ord)
 )
 """

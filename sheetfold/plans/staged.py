@@ -6,7 +6,6 @@ Each function takes (spark, folder) and returns the job's result as a lazy DataF
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetfold.operators import consolidate as C
 from sheetfold.operators import diagnostics as D

@@ -15,7 +15,7 @@ FROM ({_KEPT})
 
 INPUT_SUMMARY_SQL = f"""
 SELECT batch_id, count(*) AS files, count(*) FILTER (WHERE ext IN ('xlsx', 'xls', 'xlsm')) AS excel,
-  count(*) FILTER (WHERE ext = 'csv') AS csv, sum(size_bytes) / 1048576.0 AS total_mib
+  count(*) FILTER (WHERE ext = 'csv') AS csv, CAST(sum(size_bytes) AS DOUBLE) / 1048576 AS total_mib
 FROM ({_KEPT}) GROUP BY batch_id
 """
 
