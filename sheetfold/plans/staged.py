@@ -213,3 +213,14 @@ def write_error_report(spark: SparkSession, folder: str, output_dir: str | None
     from sheetfold.sinks.csv import write_error_report as write
 
     return write(error_ledger(spark, folder), output_dir or new_run_dir(spark, "write_error_report"))
+
+
+def consolidate(batches: StagedBatches, *, dedup: bool = True, lineage: bool = True) -> DataFrame:
+    """The consolidated table with the two switches of the whole pipeline.
+
+    ``dedup=False`` keeps every stacked row (the union of the admitted sheets); ``lineage=False``
+    drops the file and sheet name columns (the sheet order and row order stay, for ordering).
+    Dedup never looks at lineage, so switching lineage off does not change which rows survive.
+    """
+    table = batches.consolidated if dedup else batches.union
+    return table if lineage else table.drop("__archivo__", "__hoja__")

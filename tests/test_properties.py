@@ -80,3 +80,15 @@ def test_consolidation_matches_brute_force(spark, data):
         got = StagedBatches(sdf, rdf.repartition(parts), materialize_facts=False).consolidated.collect()
         got = sorted(((r["__archivo__"], r["__hoja__"], r["sheet_ord"], r["row_ord"], tuple(r["values"])) for r in got), key=repr)
         assert got == expected
+
+
+def test_consolidate_switches(spark, odd):
+    from sheetfold.plans.staged import consolidate
+
+    b = StagedBatches.from_folder(spark, odd)
+    full = consolidate(b)
+    assert consolidate(b, lineage=False).columns == ["batch_id", "sheet_ord", "row_ord", "values"]
+    assert consolidate(b, lineage=False).count() == full.count()
+    assert consolidate(b, dedup=False).count() == b.union.count() >= full.count()
+    # Dedup is idempotent: the survivors contain no repeated values within a batch.
+    assert full.select("batch_id", "values").distinct().count() == full.count()
