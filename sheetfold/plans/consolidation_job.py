@@ -81,7 +81,8 @@ class ConsolidationJob:
         facts_dir = f"{run_dir}/facts"
         if pending:
             # Per-sheet facts need one scan of the row table; write them once so every wave reuses them.
-            self.batches.facts.where(F.col("batch_id").isin(pending)).write.parquet(facts_dir)
+            facts = S.sheet_facts(self.batches.sheets, self.batches.histogram)
+            facts.where(F.col("batch_id").isin(pending)).write.parquet(facts_dir)
         size = self.batches_per_wave or max(len(pending), 1)
         waves = [pending[i:i + size] for i in range(0, len(pending), size)]
         published: list[int] = []
@@ -98,12 +99,15 @@ class ConsolidationJob:
         facts = self.spark.read.parquet(facts_dir).where(F.col("batch_id").isin(wave))
         reference = S.elect_reference(facts)
         gated = S.gate(facts, reference)
-        bound = gated.where(F.col("outcome") == "admitted").count()
+        admitted = gated.where(F.col("outcome") == "admitted").select("sheet_uid")
+        sheet_uids = [r.sheet_uid for r in admitted.limit(MAX_PUSHED_SHEET_IDS + 1).collect()]
         rows = b.rows
-        if bound <= MAX_PUSHED_SHEET_IDS:
+        if len(sheet_uids) <= MAX_PUSHED_SHEET_IDS:
             # A short id list is pushed into the Parquet scan, so row groups of other batches are skipped.
-            sheet_uids = [r.sheet_uid for r in gated.where(F.col("outcome") == "admitted").select("sheet_uid").collect()]
+            bound = len(sheet_uids)
             rows = rows.where(F.col("sheet_uid").isin(sheet_uids))
+        else:
+            bound = admitted.count()
         aligned = C.aligned_rows(rows, gated, sheets_bound=bound, read_markers=b.read_markers, tokens=b.clean_tokens,
                                  max_broadcast_rows=b.max_broadcast_rows)
         consolidated = C.with_lineage(C.survivors(aligned), gated, sheets_bound=bound, max_broadcast_rows=b.max_broadcast_rows)
@@ -116,7 +120,10 @@ class ConsolidationJob:
 
     @staticmethod
     def _write(df: DataFrame, path: str) -> None:
-        df.withColumn("batch_key", F.col("batch_id")).write.partitionBy("batch_key").parquet(path)
+        # Rebalance on the batch so each batch is written by few tasks (adaptive execution splits a
+        # large batch and merges small ones); without it every task would open a file per batch.
+        keyed = df.withColumn("batch_key", F.col("batch_id")).hint("rebalance", "batch_key")
+        keyed.write.partitionBy("batch_key").parquet(path)
 
     def _publish(self, wave: list[int], wave_dir: str) -> list[int]:
         published = []
