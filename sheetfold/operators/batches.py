@@ -134,3 +134,6 @@ class StagedBatches:
 
     def alignment(self) -> DataFrame:
         return self.gated.where(F.col("outcome") == "admitted").select("sheet_uid", "batch_id", "positions")
+
+    def duplicate_groups(self) -> DataFrame:
+        return C.duplicate_groups(C.union_sheets(self.aligned), self.gated, sheets_bound=self.sheets_bound, max_broadcast_rows=self.max_broadcast_rows)

@@ -119,3 +119,25 @@ def duplicates_removed(stacked: DataFrame, kept: DataFrame) -> DataFrame:
         .select("batch_id", "rows_before", F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"))
         .withColumn("removed", F.col("rows_before") - F.col("rows_after"))
     )
+
+
+def duplicate_groups(stacked: DataFrame, gated: DataFrame, *, sheets_bound: int, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Every values group of a batch that occurs more than once, with what dedup did to it.
+
+    ``stacked``: union_sheets output without names (batch_id, sheet_seq, row_ord, values).
+    One row per repeated group: batch_id, values, copies, files (distinct source files), and the
+    surviving row's lineage. Summed over a batch, copies - 1 equals the rows dedup removed.
+    """
+    files = lineage(gated).select("batch_id", "sheet_seq", "__archivo__")
+    with_file = join_small(stacked, files, ["batch_id", "sheet_seq"], small_rows_bound=sheets_bound, max_broadcast_rows=max_broadcast_rows)
+    groups = with_file.groupBy("batch_id", "values").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("__archivo__").alias("files"),
+        F.min(source_position(F.col("sheet_seq"), F.col("row_ord"))).alias("pos"),
+    ).where(F.col("copies") > 1)
+    sheet_seq, row_ord = decode_position("pos")
+    first = groups.select("batch_id", "values", "copies", "files", sheet_seq.alias("sheet_seq"), row_ord.alias("row_ord"))
+    return join_small(first, lineage(gated), ["batch_id", "sheet_seq"], small_rows_bound=sheets_bound, max_broadcast_rows=max_broadcast_rows).select(
+        "batch_id", "values", F.col("copies").cast("long").alias("copies"), F.col("files").cast("long").alias("files"),
+        "__archivo__", "__hoja__", "sheet_ord", "row_ord",
+    )

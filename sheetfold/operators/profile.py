@@ -132,3 +132,27 @@ def approx_distinct_rows(aligned: DataFrame, dedup_input_counts: DataFrame, rsd:
         "batch_id", F.col("rows_before").alias("rows_in"),
         F.when(F.col("rows_before") == 0, F.lit(0.0)).otherwise(F.coalesce("distinct_approx", F.lit(0)).cast("double")).alias("distinct_approx"),
     )
+
+
+# Values listed per column by column_top_values.
+TOP_VALUES = 5
+
+
+def column_top_values(consolidated: DataFrame, reference: DataFrame, k: int = TOP_VALUES) -> DataFrame:
+    """The ``k`` most frequent non-null values of every consolidated column (ties by value).
+
+    Counting is one aggregation by (batch, column, value); the top-k is a row_number window that
+    Spark plans as a partial group limit, so a column with many distinct values never moves whole.
+    """
+    rows = consolidated.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    counts = _unpivot(consolidated).where(F.col("value").isNotNull()).groupBy("batch_id", "pos", "value").agg(F.count(F.lit(1)).alias("rows"))
+    order = Window.partitionBy("batch_id", "pos").orderBy(F.col("rows").desc(), F.col("value"))
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (
+        top.join(_profile_columns(reference), ["batch_id", "pos"])
+        .join(rows, "batch_id")
+        .select(
+            "batch_id", "column", (F.col("pos") + 1).cast("int").alias("col_ord"), F.col("rank").cast("int").alias("rank"),
+            "value", F.col("rows").cast("long").alias("rows"), (F.col("rows") / F.col("batch_rows")).alias("share"),
+        )
+    )

@@ -353,3 +353,21 @@ SELECT batch_id, CAST(preview_ord AS INTEGER) AS preview_ord, file_name AS __arc
 FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY file_name, sheet_ord, row_ord) AS preview_ord FROM kept)
 WHERE preview_ord <= 100
 """
+
+DUPLICATE_GROUPS_SQL = STAGED_PRELUDE + """
+SELECT g.batch_id, g.vals AS "values", g.copies, g.files, k.file_name AS __archivo__, k.sheet_name AS __hoja__, k.sheet_ord, k.row_ord
+FROM (SELECT batch_id, vals, count(*) AS copies, count(DISTINCT file_name) AS files FROM union_rows GROUP BY batch_id, vals HAVING count(*) > 1) g
+JOIN kept k ON k.batch_id = g.batch_id AND k.vals = g.vals
+"""
+
+COLUMN_TOP_VALUES_SQL = STAGED_PRELUDE + _PROFILE_CTES + """
+, counts AS (
+  SELECT batch_id, col_ord, value, count(*) AS rows FROM pcells WHERE value IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, col_ord ORDER BY rows DESC, value) AS rank FROM counts
+)
+SELECT r.batch_id, c."column", CAST(r.col_ord AS INTEGER) AS col_ord, CAST(r.rank AS INTEGER) AS rank, r.value, r.rows,
+  CAST(r.rows AS DOUBLE) / p.n AS share
+FROM ranked r JOIN pcols c USING (batch_id, col_ord) JOIN prows p USING (batch_id)
+WHERE r.rank <= 5
+"""

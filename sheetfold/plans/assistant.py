@@ -25,7 +25,8 @@ MAX_SUMMARY_ROUNDS = 10
 def _materialized_documents(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
     """Register the folder's uploads once and keep the documents table in the run folder."""
     path = f"{run_dir}/documents"
-    D.register_documents(read_table(spark, folder, "doc_uploads")).write.parquet(path)
+    uploads = read_table(spark, folder, "doc_uploads")
+    D.register_documents(uploads, uploads_bound=uploads.count()).write.parquet(path)
     return spark.read.parquet(path)
 
 

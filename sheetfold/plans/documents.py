@@ -21,9 +21,13 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents table registered from the folder's uploads (lazy)."""
+    """The documents table registered from the folder's uploads (lazy).
+
+    The upload count (a metadata-only count) bounds the chosen-id table, so it is broadcast when
+    small and the file contents are never shuffled to pick the uploads to decode.
+    """
     uploads = _uploads(spark, folder)
-    return D.register_documents(uploads)
+    return D.register_documents(uploads, uploads_bound=uploads.count())
 
 
 def register_documents(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -122,7 +126,7 @@ def suggested_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 def collection_overview(spark: SparkSession, folder: str) -> DataFrame:
     uploads = _uploads(spark, folder)
-    docs = D.register_documents(uploads)
+    docs = D.register_documents(uploads, uploads_bound=uploads.count())
     status = D.document_status(docs, read_table(spark, folder, "summary_store"))
     questions, context, budget, history = _question_inputs(spark, folder)
     answerable = I.qa_prompts(questions, context, budget, history).select("collection")

@@ -224,3 +224,14 @@ def consolidate(batches: StagedBatches, *, dedup: bool = True, lineage: bool = T
     """
     table = batches.consolidated if dedup else batches.union
     return table if lineage else table.drop("__archivo__", "__hoja__")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated values group per batch: copies, files involved and the surviving row."""
+    return _batches(spark, folder).duplicate_groups()
+
+
+def column_top_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent values of every consolidated column per batch, with counts and shares."""
+    b = _batches(spark, folder)
+    return P.column_top_values(b.consolidated, b.reference)

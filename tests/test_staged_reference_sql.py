@@ -51,6 +51,8 @@ MORE_CASES = [
     (J.rows_per_file, Q.ROWS_PER_FILE_SQL),
     (J.rows_per_sheet, Q.ROWS_PER_SHEET_SQL),
     (J.preview_rows, Q.PREVIEW_ROWS_SQL),
+    (J.duplicate_groups, Q.DUPLICATE_GROUPS_SQL),
+    (J.column_top_values, Q.COLUMN_TOP_VALUES_SQL),
 ]
 
 
@@ -60,3 +62,11 @@ def test_reports_match_reference_sql(spark, request, folder_name, job, sql):
     folder = request.getfixturevalue(folder_name)
     columns, expected = duck_rows(folder, sql, TABLES)
     assert_same(job(spark, folder), columns, expected)
+
+
+def test_duplicate_groups_account_for_every_removed_row(spark, odd):
+    from pyspark.sql import functions as F
+
+    removed = {r.batch_id: r.removed for r in J.duplicates_removed(spark, odd).collect()}
+    extra = {r.batch_id: r.n for r in J.duplicate_groups(spark, odd).groupBy("batch_id").agg(F.sum(F.col("copies") - 1).alias("n")).collect()}
+    assert {b: n for b, n in removed.items() if n} == extra
