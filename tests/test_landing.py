@@ -92,3 +92,25 @@ def test_workbook_writer_and_reader_round_trip():
     assert [s[1] for s in sheets] == ["Datos1", "Datos2"]
     assert sheets[0][2] == [["h1", "h2", "h3"], ["a ", "<b>&"], ["x_x0001_y", "2", "3"]]
     assert sheets[1][2] == [["h1", "h2", "h3"], ["last", None, "z"]]
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_landing_consolidation_matches_reference_sql_over_decoded_tables(spark, request, folder_name, tmp_path):
+    from sheetfold.operators import staged_sql as SQ
+    from sheetfold.plans.consolidation_job import ConsolidationJob
+
+    folder = request.getfixturevalue(folder_name)
+    decoded = str(tmp_path / "decoded")
+    batches = J.staged_from_landing(spark, folder, decoded)
+    batches.sheets.write.parquet(str(tmp_path / "staged_sheets"))
+    batches.rows.write.parquet(str(tmp_path / "staged_rows"))
+    job = ConsolidationJob(spark, batches, str(tmp_path / "result"))
+    job.run()
+    con = duckdb.connect()
+    for t in ("staged_sheets", "staged_rows"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tmp_path / t}/*.parquet')")
+    for table, sql in (("consolidated", SQ.CONSOLIDATED_ROWS_SQL), ("ledger", SQ.ERROR_LEDGER_SQL)):
+        rel = con.sql(sql)
+        assert_same(job.read(table), rel.columns, rel.fetchall())
+    kinds = {r.kind for r in job.read("ledger").collect()}
+    assert "file_read_error" in kinds
