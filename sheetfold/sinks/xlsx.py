@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.headers import LINEAGE_COLUMNS
-from sheetfold.sinks.partitioned import write_ordered_parts
+from sheetfold.sinks.partitioned import open_output, write_ordered_parts
 
 # Data rows per sheet: the format's 1,048,576 rows minus the header row.
 MAX_DATA_ROWS = 1_048_575
@@ -117,6 +117,12 @@ def export_consolidated_xlsx(
         consolidated.select("batch_id", "__archivo__", "sheet_ord", "row_ord", "__hoja__", "values"),
         ["__archivo__", "sheet_ord", "row_ord"], output_dir, open_part, "xlsx", partitions,
     )
+    written = {r["batch_id"] for r in report.select("batch_id").distinct().collect()}
+    fs, base = open_output(output_dir.rstrip("/"))
+    for batch_id, header in headers.items():
+        if batch_id not in written:
+            fs.create_dir(f"{base}/batch={batch_id}", recursive=True)
+            XlsxPart(fs.open_output_stream(f"{base}/batch={batch_id}/part-000000.xlsx"), header, max_rows).close()
     per_batch = report.groupBy("batch_id").agg(F.sum("rows_written").cast("long").alias("rows_written"))
     return reference.select("batch_id").join(per_batch, "batch_id", "left").select(
         "batch_id", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")

@@ -34,7 +34,7 @@ def number_text(raw: str) -> str:
         value = float(raw)
     except ValueError:
         return raw
-    if value.is_integer() and abs(value) < 1e16:
+    if value.is_integer():
         return str(int(value))
     return repr(value)
 
