@@ -83,6 +83,7 @@ def lineage(gated: DataFrame) -> DataFrame:
 
 
 def with_lineage(df: DataFrame, gated: DataFrame, *, sheets_bound: int, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Replace (batch_id, sheet_seq) by the file name, sheet name and sheet order of the source sheet."""
     return join_small(
         df, lineage(gated), ["batch_id", "sheet_seq"], small_rows_bound=sheets_bound, max_broadcast_rows=max_broadcast_rows
     ).select(*OUTPUT_COLUMNS)

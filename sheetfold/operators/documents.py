@@ -35,6 +35,7 @@ CONTEXT_SEPARATOR = "\n\n"
 
 
 def document_types(uploads: DataFrame) -> DataFrame:
+    """Per upload: pdf, docx or txt from its file name."""
     return uploads.select("upload_id", document_type(F.col("name")).alias("doc_type"))
 
 
@@ -100,10 +101,12 @@ def documents_from(
 
 
 def documents_with_text(documents: DataFrame) -> DataFrame:
+    """Registered documents with extracted text: the only ones usable as question context."""
     return documents.where(F.col("status") == "ok").select("collection", "name", "load_ord")
 
 
 def distinct_summaries(summary_store: DataFrame) -> DataFrame:
+    """The (collection, name) pairs that have a stored summary, each once."""
     return summary_store.select("collection", "name").distinct()
 
 
@@ -124,6 +127,7 @@ def document_status(documents: DataFrame, summary_store: DataFrame) -> DataFrame
 
 
 def preview_text(documents: DataFrame, chars: int = PREVIEW_CHARS) -> DataFrame:
+    """Per document: the first ``chars`` code points, the full length and whether the preview was cut."""
     return documents.select(
         "collection", "name", F.substring("text", 1, chars).alias("preview"), "n_chars", (F.col("n_chars") > chars).alias("truncated")
     )
@@ -168,6 +172,7 @@ def document_context(
 
 
 def context_budget(context: DataFrame, budget: int = CONTEXT_BUDGET) -> DataFrame:
+    """Per collection context: its size and whether it exceeds the character budget."""
     return context.select("collection", "n_docs", "context_chars", (F.col("context_chars") > budget).alias("over_budget"))
 
 

@@ -130,6 +130,7 @@ def recent_history(chat_turns: DataFrame, messages: int = HISTORY_MESSAGES) -> D
 
 
 def queued_questions(question_queue: DataFrame) -> DataFrame:
+    """Queued questions with the text trimmed of white space (q)."""
     return question_queue.select("question_id", "conv_id", "collection", strip_ws("question").alias("q"), "asked_at")
 
 
@@ -194,6 +195,7 @@ def distinct_calls(model_calls: DataFrame) -> DataFrame:
 
 
 def classified_errors(model_calls: DataFrame) -> DataFrame:
+    """Every failed call once, with its error class."""
     calls = distinct_calls(model_calls).where(F.col("error_text").isNotNull())
     return calls.select("call_id", "provider", "model", "requested_at", classify_model_error(F.col("provider"), F.col("error_text")).alias("error_class"))
 

@@ -51,6 +51,7 @@ TABLES = {"consolidated": CONSOLIDATED_SCHEMA, "ledger": LEDGER_SCHEMA, "audit":
 
 @dataclass
 class RunReport:
+    """Batches published by a run and batches found already published."""
     published: list[int]
     skipped: list[int]
 

@@ -39,10 +39,12 @@ def register_documents(spark: SparkSession, folder: str, output_dir: str | None
 
 
 def document_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify every upload as pdf, docx or txt by its file name."""
     return D.document_types(_uploads(spark, folder))
 
 
 def new_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads that must be decoded: the earliest non-empty upload of each name per collection."""
     return D.new_documents(_uploads(spark, folder))
 
 
@@ -51,26 +53,32 @@ def _by_extension(spark: SparkSession, folder: str, exts: tuple[str, ...]) -> Da
 
 
 def extract_txt(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded text of every registered plain-text upload, white space kept."""
     return _by_extension(spark, folder, ("txt",)).select("collection", "name", "text", "n_chars")
 
 
 def extract_docx(spark: SparkSession, folder: str) -> DataFrame:
+    """Body paragraphs of every registered Word upload, or a failure flag."""
     return _by_extension(spark, folder, ("docx", "doc")).select("collection", "name", "text", F.col("error").isNotNull().alias("failed"))
 
 
 def extract_pdf(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every registered PDF from the first backend that yields text, or the error."""
     return _by_extension(spark, folder, ("pdf",)).select("collection", "name", "text", "n_chars", "error")
 
 
 def documents_with_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered documents that have text (usable as question context)."""
     return D.documents_with_text(documents(spark, folder))
 
 
 def document_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every document (error, no text, summarised, pending) and count documents per collection."""
     return D.document_status(documents(spark, folder), read_table(spark, folder, "summary_store"))
 
 
 def preview_text(spark: SparkSession, folder: str) -> DataFrame:
+    """First 10,000 characters of every document, its length and whether it was cut."""
     return D.preview_text(documents(spark, folder))
 
 
@@ -81,24 +89,29 @@ def write_texts(spark: SparkSession, folder: str, output_dir: str | None = None)
 
 
 def pending_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with text that have no stored summary yet."""
     return D.pending_summaries(documents(spark, folder), read_table(spark, folder, "summary_store"))
 
 
 def summary_prompt(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary request of every pending document: excerpt, prompt and token limit."""
     docs = documents(spark, folder)
     pending = D.pending_summaries(docs, read_table(spark, folder, "summary_store"))
     return I.summary_prompts(pending, docs).select("collection", "name", "excerpt", "prompt", "max_tokens")
 
 
 def document_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection, the question context built from its documents in load order."""
     return D.document_context(documents(spark, folder))
 
 
 def collection_context_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection, the context size and whether it exceeds the 200,000-character budget."""
     return D.context_budget(D.document_context(documents(spark, folder)))
 
 
 def recent_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The last six messages of every conversation as labelled lines."""
     return I.recent_history(read_table(spark, folder, "chat_turns"))
 
 
@@ -111,20 +124,24 @@ def _question_inputs(spark: SparkSession, folder: str):
 
 
 def qa_prompt(spark: SparkSession, folder: str) -> DataFrame:
+    """The model request of every answerable queued question."""
     questions, context, budget, history = _question_inputs(spark, folder)
     return I.qa_prompts(questions, context, budget, history).select("question_id", "prompt", "max_tokens")
 
 
 def question_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Queued questions that cannot be sent (blank, no text, over budget) with the reason."""
     questions, _, budget, _ = _question_inputs(spark, folder)
     return I.question_errors(questions, budget)
 
 
 def suggested_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The four starter questions for every collection with text."""
     return I.suggested_questions(D.document_context(documents(spark, folder)))
 
 
 def collection_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection: uploads, registered documents by status, queued and answerable questions."""
     uploads = _uploads(spark, folder)
     docs = D.register_documents(uploads, uploads_bound=uploads.count())
     status = D.document_status(docs, read_table(spark, folder, "summary_store"))
@@ -134,10 +151,12 @@ def collection_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_model_error(spark: SparkSession, folder: str) -> DataFrame:
+    """The error class of every failed model call."""
     return I.classified_errors(read_table(spark, folder, "model_calls")).select("call_id", "provider", "error_class")
 
 
 def model_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rates and error classes per provider and model."""
     return I.model_error_rates(read_table(spark, folder, "model_calls"))
 
 

@@ -20,23 +20,28 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spreadsheet and CSV files of every landing folder in processing order."""
     return L.list_files(_landing(spark, folder))
 
 
 def size_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing file's size as a KB or MB label."""
     files = _landing(spark, folder).select("file_id", "size_bytes").distinct()
     return files.select("file_id", size_label_expr(F.col("size_bytes")).alias("label"))
 
 
 def input_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing folder: files by kind and total size before a run."""
     return L.input_summary(L.list_files(_landing(spark, folder)))
 
 
 def detect_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Charset guess of every listed CSV file from its first 20,000 bytes."""
     return L.csv_dialects(_landing(spark, folder)).select("file_id", "encoding", "confidence")
 
 
 def detect_delimiter(spark: SparkSession, folder: str) -> DataFrame:
+    """Delimiter of every listed CSV file and the four candidate counts."""
     return L.csv_dialects(_landing(spark, folder)).select("file_id", "delimiter", "n_comma", "n_semicolon", "n_tab", "n_pipe")
 
 
@@ -45,14 +50,17 @@ def _scan_distinct(spark: SparkSession, folder: str, exts: tuple[str, ...]) -> D
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed CSV file as raw string rows under its header, or its read error."""
     return _scan_distinct(spark, folder, L.CSV_EXTENSIONS)
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sheet row of every listed workbook, or the file's or sheet's error."""
     return _scan_distinct(spark, folder, ("xlsx", "xlsm"))
 
 
 def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed landing file decoded by the CSV or workbook reader, stacked."""
     return _scan_distinct(spark, folder, L.SPREADSHEET_EXTENSIONS + L.CSV_EXTENSIONS)
 
 

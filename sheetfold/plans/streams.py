@@ -16,6 +16,7 @@ from sheetfold.streaming.staged_stream import StagedRowStream
 
 
 def consolidate_staged_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Consolidate the folder's staged rows as a stream and return the consolidated table."""
     run = output_dir or new_run_dir(spark, "consolidate_staged_stream")
     job = StagedRowStream(spark, read_table(spark, folder, "staged_sheets"), f"{run}/out", f"{run}/checkpoint")
     job.start(table_stream(spark, folder, "staged_rows")).awaitTermination()
@@ -23,6 +24,7 @@ def consolidate_staged_stream(spark: SparkSession, folder: str, output_dir: str
 
 
 def model_error_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the call log and return the running failure counts per provider and class."""
     run = output_dir or new_run_dir(spark, "model_error_stream")
     job = ModelErrorStream(spark, f"{run}/out", f"{run}/checkpoint")
     job.start(table_stream(spark, folder, "model_calls")).awaitTermination()
@@ -30,6 +32,7 @@ def model_error_stream(spark: SparkSession, folder: str, output_dir: str | None
 
 
 def ingest_documents_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the uploads and return the documents table they register."""
     run = output_dir or new_run_dir(spark, "ingest_documents_stream")
     job = DocumentIngestStream(spark, f"{run}/out", f"{run}/checkpoint")
     job.start(table_stream(spark, folder, "doc_uploads")).awaitTermination()

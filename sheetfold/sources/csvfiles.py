@@ -17,6 +17,7 @@ MIN_CHARSET_CONFIDENCE = 0.6
 
 
 class CsvReadError(ValueError):
+    """No dialect gave a usable table (at least one data row and two columns)."""
     pass
 
 
@@ -59,11 +60,13 @@ def decode_for_sniffing(data: bytes) -> str:
 
 
 def delimiter_counts(text: str, sample: int = DELIMITER_SAMPLE_CHARS) -> list[int]:
+    """Counts of comma, semicolon, tab and pipe in the first ``sample`` code points."""
     head = text[:sample]
     return [head.count(d) for d in DELIMITERS]
 
 
 def detect_delimiter(text: str) -> str:
+    """The most frequent candidate; ties and all-zero go to the earliest."""
     counts = delimiter_counts(text)
     return DELIMITERS[counts.index(max(counts))]
 

@@ -70,3 +70,18 @@ def test_duplicate_groups_account_for_every_removed_row(spark, odd):
     removed = {r.batch_id: r.removed for r in J.duplicates_removed(spark, odd).collect()}
     extra = {r.batch_id: r.n for r in J.duplicate_groups(spark, odd).groupBy("batch_id").agg(F.sum(F.col("copies") - 1).alias("n")).collect()}
     assert {b: n for b, n in removed.items() if n} == extra
+
+
+def test_shuffle_join_path_gives_the_same_result(spark, odd):
+    """With broadcasting disabled the joins shuffle (adaptive execution splits hot sheets); same rows."""
+    from sheetfold.operators.batches import StagedBatches
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = StagedBatches.from_folder(spark, odd, max_broadcast_rows=0)
+        plan = b.consolidated._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        columns, expected = duck_rows(odd, Q.CONSOLIDATED_ROWS_SQL, TABLES)
+        assert_same(b.consolidated, columns, expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
