@@ -64,13 +64,19 @@ def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _scan_distinct(spark, folder, L.SPREADSHEET_EXTENSIONS + L.CSV_EXTENSIONS)
 
 
-def staged_from_landing(spark: SparkSession, folder: str, run_dir: str) -> StagedBatches:
-    """Decode every listed file once into ``{run_dir}/scan`` and view it as staged batches."""
-    landing = _landing(spark, folder)
+def staged_from_landing(spark: SparkSession, folder: str, run_dir: str, landing: DataFrame | None = None) -> StagedBatches:
+    """Decode every listed file once into ``{run_dir}/scan`` and view it as staged batches.
+
+    ``landing`` replaces the folder's landing_files table, for example files read from a
+    directory with ``sheetfold.sources.folders.read_landing_folder``.
+    """
+    landing = landing if landing is not None else _landing(spark, folder)
     L.scan(landing).write.parquet(f"{run_dir}/scan")
     sheets, rows = L.staged_tables(spark.read.parquet(f"{run_dir}/scan"), landing)
     sheets.write.parquet(f"{run_dir}/staged_sheets")
-    return StagedBatches(spark.read.parquet(f"{run_dir}/staged_sheets"), rows)
+    written = spark.read.parquet(f"{run_dir}/staged_sheets")
+    L.check_unique_sheets(written)
+    return StagedBatches(written, rows)
 
 
 def consolidate_landing_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -88,3 +94,19 @@ def diagnose_landing_files(spark: SparkSession, folder: str, output_dir: str | N
     b = staged_from_landing(spark, folder, out)
     warnings = D.null_warnings(b.validated, b.facts, S.column_presence(b.summary))
     return D.file_diagnostics(b.facts, b.validated, warnings)
+
+
+def consolidate_folder(spark: SparkSession, files_dir: str, output_dir: str, batch_id: int = 1) -> ConsolidationJob:
+    """Consolidate a directory of delivered CSV and Excel files as one batch; returns the finished job.
+
+    Lock files and other extensions are ignored; read the result, ledger and audit with
+    ``job.read(...)``.
+    """
+    from sheetfold.sources.folders import read_landing_folder
+
+    landing = read_landing_folder(spark, files_dir, batch_id=batch_id)
+    listed = L.list_files(landing).select("file_id")
+    batches = staged_from_landing(spark, "", f"{output_dir}/_decoded", landing.join(listed, "file_id", "left_semi"))
+    job = ConsolidationJob(spark, batches, f"{output_dir}/result")
+    job.run()
+    return job

@@ -47,6 +47,8 @@ def consolidate_landing_stream(spark: SparkSession, folder: str, output_dir: str
     scanned, files = decoder.decoded()
     sheets, rows = L.staged_tables(scanned, files)
     sheets.write.parquet(f"{run}/staged_sheets")
-    job = ConsolidationJob(spark, StagedBatches(spark.read.parquet(f"{run}/staged_sheets"), rows), f"{run}/result")
+    written = spark.read.parquet(f"{run}/staged_sheets")
+    L.check_unique_sheets(written)
+    job = ConsolidationJob(spark, StagedBatches(written, rows), f"{run}/result")
     job.run()
     return job.read("consolidated")

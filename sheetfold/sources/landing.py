@@ -124,8 +124,15 @@ def scan(landing: DataFrame, exts: tuple[str, ...] = SPREADSHEET_EXTENSIONS + CS
 
 
 def sheet_uid(file_id: F.Column, sheet_ord: F.Column) -> F.Column:
-    """A sheet id unique per (file, sheet): file_id * 65536 + sheet_ord + 1 (0 for a whole-file error)."""
-    return file_id * F.lit(65536) + sheet_ord + F.lit(1)
+    """A 64-bit sheet id from (file_id, sheet_ord); any file id works. See check_unique_sheets."""
+    return F.xxhash64(file_id, sheet_ord)
+
+
+def check_unique_sheets(sheets: DataFrame) -> None:
+    """Fail when two different sheets got the same id (a hash collision), instead of merging them."""
+    dupes = sheets.groupBy("sheet_uid").count().where("count > 1").limit(1).collect()
+    if dupes:
+        raise ValueError(f"two sheets share the id {dupes[0]['sheet_uid']}; give the files distinct file_id values")
 
 
 def staged_tables(scanned: DataFrame, landing: DataFrame) -> tuple[DataFrame, DataFrame]:
