@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS
 from sheetfold.operators import consolidate as C
 from sheetfold.operators import schema as S
-from sheetfold.session import DEFAULT_MAX_BROADCAST_ROWS, ensure_checkpoint_dir
+from sheetfold.session import DEFAULT_MAX_BROADCAST_ROWS, ensure_checkpoint_dir, spread
 from sheetfold.sources.tables import read_staged
 
 
@@ -46,7 +46,7 @@ class StagedBatches:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **options) -> "StagedBatches":
         sheets, rows = read_staged(spark, folder)
-        return cls(sheets, rows, **options)
+        return cls(sheets, spread(rows), **options)
 
     @cached_property
     def sheets_bound(self) -> int:

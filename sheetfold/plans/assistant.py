@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetfold.operators import documents as D
 from sheetfold.operators import inference as I
 from sheetfold.operators.inference import ModelClient
-from sheetfold.session import new_run_dir
+from sheetfold.session import new_run_dir, spread
 from sheetfold.sources.tables import read_table
 
 # Upper bound of summary rounds; each round sends every still-pending document once.
@@ -25,7 +25,7 @@ MAX_SUMMARY_ROUNDS = 10
 def _materialized_documents(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
     """Register the folder's uploads once and keep the documents table in the run folder."""
     path = f"{run_dir}/documents"
-    uploads = read_table(spark, folder, "doc_uploads")
+    uploads = spread(read_table(spark, folder, "doc_uploads"))
     D.register_documents(uploads, uploads_bound=uploads.count()).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from sheetfold.functions.labels import file_extension
 from sheetfold.operators import documents as D
 from sheetfold.operators import inference as I
-from sheetfold.session import new_run_dir
+from sheetfold.session import new_run_dir, spread
 from sheetfold.sinks.texts import write_texts as write_text_files
 from sheetfold.sources.tables import read_table
 
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "doc_uploads")
+    return spread(read_table(spark, folder, "doc_uploads"))
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

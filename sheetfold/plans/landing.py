@@ -10,13 +10,13 @@ from sheetfold.operators import diagnostics as D
 from sheetfold.operators import schema as S
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.plans.consolidation_job import ConsolidationJob
-from sheetfold.session import new_run_dir
+from sheetfold.session import new_run_dir, spread
 from sheetfold.sources import landing as L
 from sheetfold.sources.tables import read_table
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landing_files")
+    return spread(read_table(spark, folder, "landing_files"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,3 +115,16 @@ def ship_package(spark: SparkSession) -> None:
         fh.write(buf.getvalue())
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as one small file with one row group is read by one task; the per-row work
+    after it (cleaning, decoding) would then run on one core. Large inputs already have many
+    splits and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
