@@ -112,18 +112,27 @@ class ConsolidationJob:
         aligned = C.aligned_rows(rows, gated, sheets_bound=bound, read_markers=b.read_markers, tokens=b.clean_tokens,
                                  max_broadcast_rows=b.max_broadcast_rows)
         consolidated = C.with_lineage(C.survivors(aligned), gated, sheets_bound=bound, max_broadcast_rows=b.max_broadcast_rows)
-        self._write(consolidated, f"{wave_dir}/consolidated")
+        self._write(consolidated, f"{wave_dir}/consolidated", ["__archivo__", "sheet_ord", "row_ord"])
         written = self.spark.read.parquet(f"{wave_dir}/consolidated").select("batch_id")
         counts = C.duplicates_removed(C.stacked_counts(gated, reference), written)
         self._write(L.error_ledger(gated, counts), f"{wave_dir}/ledger")
         self._write(L.load_audit(gated), f"{wave_dir}/audit")
         return self._publish(wave, wave_dir)
 
-    @staticmethod
-    def _write(df: DataFrame, path: str) -> None:
-        # Rebalance on the batch so each batch is written by few tasks (adaptive execution splits a
-        # large batch and merges small ones); without it every task would open a file per batch.
-        keyed = df.withColumn("batch_key", F.col("batch_id")).hint("rebalance", "batch_key")
+    def _write(self, df: DataFrame, path: str, order: list[str] | None = None) -> None:
+        """Write one folder per batch with few files each.
+
+        With ``order`` the rows are range-partitioned on (batch, order): a large batch spans many
+        tasks, small batches share one, and files hold rows in source order. Without it (small
+        per-batch tables) rows are hash-partitioned on the batch. Either way a task never opens a
+        file for every batch, which would give tasks x batches small files.
+        """
+        keyed = df.withColumn("batch_key", F.col("batch_id"))
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if order:
+            keyed = keyed.repartitionByRange(n, "batch_key", *order).sortWithinPartitions("batch_key", *order)
+        else:
+            keyed = keyed.repartition(n, "batch_key")
         keyed.write.partitionBy("batch_key").parquet(path)
 
     def _publish(self, wave: list[int], wave_dir: str) -> list[int]:
