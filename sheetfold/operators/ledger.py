@@ -46,11 +46,12 @@ def file_outcomes(gated: DataFrame) -> DataFrame:
     )
 
 
-def error_ledger(gated: DataFrame, dedup_counts: DataFrame) -> DataFrame:
+def error_ledger(gated: DataFrame, dedup_counts: DataFrame | None) -> DataFrame:
     """Every rejection and removal as one ledger row, numbered per batch in processing order.
 
     Files in file_name order; within a file its sheet rows by sheet_ord, then its file row;
-    the batch-wide duplicates row last.
+    the batch-wide duplicates row last. Without ``dedup_counts`` the duplicates row is left out
+    (and no dedup is computed).
     """
     sheet_rows = gated.where(~F.col("file_read_failure")).select(
         "batch_id", "file_ord", F.lit(0).alias("level"), "sheet_ord", "file_name", "sheet_name",
@@ -69,18 +70,23 @@ def error_ledger(gated: DataFrame, dedup_counts: DataFrame) -> DataFrame:
         "batch_id", "file_ord", F.lit(1).alias("level"), F.lit(-1).alias("sheet_ord"), "file_name", F.lit("*").alias("sheet_name"),
         F.lit("file_rejected").alias("kind"), F.lit(FILE_REJECTED_DETAIL).alias("detail"),
     )
-    dups = dedup_counts.where(F.col("removed") > 0).select(
-        "batch_id", F.lit(None).cast("int").alias("file_ord"), F.lit(2).alias("level"), F.lit(-1).alias("sheet_ord"),
-        F.lit("GLOBAL").alias("file_name"), F.lit("*").alias("sheet_name"), F.lit("duplicates_removed").alias("kind"),
-        F.col("removed").cast("string").alias("detail"),
-    )
-    events = sheet_rows.unionByName(read_failures).unionByName(rejected).unionByName(dups)
+    events = sheet_rows.unionByName(read_failures).unionByName(rejected)
+    if dedup_counts is not None:
+        events = events.unionByName(_duplicates_row(dedup_counts))
     order = Window.partitionBy("batch_id").orderBy(F.col("file_ord").asc_nulls_last(), "level", "sheet_ord")
     return events.select(
         "batch_id", F.row_number().over(order).cast("long").alias("event_ord"), "file_name", "sheet_name", "kind", "detail"
     )
 
 
+def _duplicates_row(dedup_counts: DataFrame) -> DataFrame:
+    return dedup_counts.where(F.col("removed") > 0).select(
+        "batch_id", F.lit(None).cast("int").alias("file_ord"), F.lit(2).alias("level"), F.lit(-1).alias("sheet_ord"),
+        F.lit("GLOBAL").alias("file_name"), F.lit("*").alias("sheet_name"), F.lit("duplicates_removed").alias("kind"),
+        F.col("removed").cast("string").alias("detail"),
+    )
+
+
 def rejected_files(gated: DataFrame) -> DataFrame:
     """Files in batches with a reference that opened but gave no admitted sheet."""
     files = file_outcomes(gated)
@@ -137,7 +143,10 @@ def compatibility_summary(sheets: DataFrame, validated_files: DataFrame) -> Data
 
 
 def batch_overview(gated: DataFrame, dedup_counts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per batch: files, sheets, admitted, rows_read, blank_rows, duplicates, rows_out, errors."""
+    """One row per batch: files, sheets, admitted, rows_read, blank_rows, duplicates, rows_out, errors.
+
+    ``ledger`` may leave out the duplicates row (it is not counted), so dedup runs once.
+    """
     per_batch = gated.groupBy("batch_id").agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("sheets"),

@@ -36,13 +36,13 @@ def _unpivot(table: DataFrame) -> DataFrame:
 
 
 def _profile(table: DataFrame, reference: DataFrame, distinct: F.Column, distinct_name: str) -> DataFrame:
-    rows = table.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    # One pass over the table: every row contributes once to every (batch, column), so the
+    # per-column count is also the batch's row count and the table is never read twice.
     stats = _unpivot(table).groupBy("batch_id", "pos").agg(
-        F.count_if(F.col("value").isNull()).alias("nulls"), distinct.alias(distinct_name)
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"), distinct.alias(distinct_name)
     )
     p = (
         _profile_columns(reference)
-        .join(rows, "batch_id", "left")
         .join(stats, ["batch_id", "pos"], "left")
         .select(
             "batch_id", "column", (F.col("pos") + 1).cast("int").alias("col_ord"),
@@ -141,18 +141,21 @@ TOP_VALUES = 5
 def column_top_values(consolidated: DataFrame, reference: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     """The ``k`` most frequent non-null values of every consolidated column (ties by value).
 
-    Counting is one aggregation by (batch, column, value); the top-k is a row_number window that
-    Spark plans as a partial group limit, so a column with many distinct values never moves whole.
+    One aggregation by (batch, column, value) over the unpivoted table; each row also emits one
+    marker cell at position -1 whose count is the batch's row count. The top-k is a row_number
+    window that Spark plans as a partial group limit, so a column with many distinct values never
+    moves whole, and the row count is read from the small top-k table.
     """
-    rows = consolidated.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
-    counts = _unpivot(consolidated).where(F.col("value").isNotNull()).groupBy("batch_id", "pos", "value").agg(F.count(F.lit(1)).alias("rows"))
+    cells = F.concat(F.array(F.lit("")), F.array(*[F.col(c) for c in LINEAGE_COLUMNS]), F.col("values"))
+    unpivoted = consolidated.select("batch_id", F.posexplode(cells).alias("pos", "value")).select(
+        "batch_id", (F.col("pos") - 1).alias("pos"), "value"
+    )
+    counts = unpivoted.where(F.col("value").isNotNull()).groupBy("batch_id", "pos", "value").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("batch_id", "pos").orderBy(F.col("rows").desc(), F.col("value"))
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return (
-        top.join(_profile_columns(reference), ["batch_id", "pos"])
-        .join(rows, "batch_id")
-        .select(
-            "batch_id", "column", (F.col("pos") + 1).cast("int").alias("col_ord"), F.col("rank").cast("int").alias("rank"),
-            "value", F.col("rows").cast("long").alias("rows"), (F.col("rows") / F.col("batch_rows")).alias("share"),
-        )
+    batch_rows = F.max(F.when(F.col("pos") == -1, F.col("rows"))).over(Window.partitionBy("batch_id"))
+    top = top.withColumn("batch_rows", batch_rows).where(F.col("pos") >= 0)
+    return top.join(_profile_columns(reference), ["batch_id", "pos"]).select(
+        "batch_id", "column", (F.col("pos") + 1).cast("int").alias("col_ord"), F.col("rank").cast("int").alias("rank"),
+        "value", F.col("rows").cast("long").alias("rows"), (F.col("rows") / F.col("batch_rows")).alias("share"),
     )

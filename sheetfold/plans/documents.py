@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.labels import file_extension
 from sheetfold.operators import documents as D
 from sheetfold.operators import inference as I
-from sheetfold.session import new_run_dir, spread
+from sheetfold.session import ensure_checkpoint_dir, new_run_dir, spread
 from sheetfold.sinks.texts import write_texts as write_text_files
 from sheetfold.sources.tables import read_table
 
@@ -21,13 +21,16 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents table registered from the folder's uploads (lazy).
+    """The documents table registered from the folder's uploads, checkpointed once.
 
-    The upload count (a metadata-only count) bounds the chosen-id table, so it is broadcast when
-    small and the file contents are never shuffled to pick the uploads to decode.
+    Decoding runs in Python on executors and several reports read the table more than once
+    (counts, contexts, statuses), so it is saved to the checkpoint folder instead of being decoded
+    again by each branch. The upload count (a metadata-only count) bounds the chosen-id table, so
+    it is broadcast when small and file contents are never shuffled to pick the uploads to decode.
     """
     uploads = _uploads(spark, folder)
-    return D.register_documents(uploads, uploads_bound=uploads.count())
+    ensure_checkpoint_dir(spark)
+    return D.register_documents(uploads, uploads_bound=uploads.count()).checkpoint(eager=True)
 
 
 def register_documents(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -143,7 +146,7 @@ def suggested_questions(spark: SparkSession, folder: str) -> DataFrame:
 def collection_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection: uploads, registered documents by status, queued and answerable questions."""
     uploads = _uploads(spark, folder)
-    docs = D.register_documents(uploads, uploads_bound=uploads.count())
+    docs = documents(spark, folder)
     status = D.document_status(docs, read_table(spark, folder, "summary_store"))
     questions, context, budget, history = _question_inputs(spark, folder)
     answerable = I.qa_prompts(questions, context, budget, history).select("collection")

@@ -147,7 +147,7 @@ def compatibility_summary(spark: SparkSession, folder: str) -> DataFrame:
 def batch_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row per batch: files, sheets, admitted sheets, row flow and error count."""
     b = _batches(spark, folder)
-    return L.batch_overview(b.gated, b.dedup_counts, L.error_ledger(b.gated, b.dedup_counts))
+    return L.batch_overview(b.gated, b.dedup_counts, L.error_ledger(b.gated, None))
 
 
 def null_warnings(spark: SparkSession, folder: str) -> DataFrame:
