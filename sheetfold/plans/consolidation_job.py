@@ -113,7 +113,8 @@ class ConsolidationJob:
                                  max_broadcast_rows=b.max_broadcast_rows)
         consolidated = C.with_lineage(C.survivors(aligned), gated, sheets_bound=bound, max_broadcast_rows=b.max_broadcast_rows)
         self._write(consolidated, f"{wave_dir}/consolidated", ["__archivo__", "sheet_ord", "row_ord"])
-        written = self.spark.read.parquet(f"{wave_dir}/consolidated").select("batch_id")
+        # An explicit schema also reads a wave that wrote no rows (an empty folder).
+        written = self.spark.read.schema(CONSOLIDATED_SCHEMA).parquet(f"{wave_dir}/consolidated").select("batch_id")
         counts = C.duplicates_removed(C.stacked_counts(gated, reference), written)
         self._write(L.error_ledger(gated, counts), f"{wave_dir}/ledger")
         self._write(L.load_audit(gated), f"{wave_dir}/audit")

@@ -37,3 +37,16 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, odd):
     third = ConsolidationJob(spark, StagedBatches.from_folder(spark, odd), out, batches_per_wave=3).run()
     assert third.published == []
     assert normalize([tuple(r) for r in second.read("ledger").collect()]) == before
+
+
+def test_job_with_no_rows_writes_only_the_ledger(spark, odd, tmp_path):
+    sheets = spark.read.parquet(f"{odd}/staged_sheets.parquet")
+    rows = spark.createDataFrame([], "sheet_uid long, row_ord long, cells array<string>")
+    job = ConsolidationJob(spark, StagedBatches(sheets, rows), str(tmp_path))
+    job.run()
+    assert job.read("consolidated").count() == 0
+    kinds = {r.kind for r in job.read("ledger").collect()}
+    # Without rows every CSV is a read failure and no workbook sheet holds data, so no batch has a
+    # reference and the ledger holds only read errors (here all at file level).
+    assert kinds == {"file_read_error"}
+    assert job.read("audit").count() == 0
