@@ -35,8 +35,12 @@ def write_texts(documents: DataFrame, output_dir: str) -> DataFrame:
                 folder = os.path.join(root, _safe(collection))
                 os.makedirs(folder, exist_ok=True)
                 data = (text or "").encode("utf-8")
-                with open(os.path.join(folder, _safe(name) + TEXT_FILE_SUFFIX), "wb") as fh:
+                final = os.path.join(folder, _safe(name) + TEXT_FILE_SUFFIX)
+                # Write under a hidden name first so a retried attempt never leaves a half-written file.
+                tmp = os.path.join(folder, f".{_safe(name)}{TEXT_FILE_SUFFIX}.{os.getpid()}.tmp")
+                with open(tmp, "wb") as fh:
                     fh.write(data)
+                os.replace(tmp, final)
                 sizes.append(len(data))
             yield pd.DataFrame({
                 "collection": batch["collection"], "name": batch["name"],

@@ -67,3 +67,19 @@ def test_document_context_matches_python(spark, request, folder_name):
         context = "\n\n".join(blocks)
         expected.append((collection, context, len(docs), len(context)))
     assert_same(J.document_context(spark, folder), ["collection", "context", "n_docs", "context_chars"], expected)
+
+
+def test_write_texts_writes_exact_utf8_files(spark, sf001, tmp_path):
+    import os
+
+    out = str(tmp_path / "texts")
+    report = {(r.collection, r.name): r for r in J.write_texts(spark, sf001, out).collect()}
+    docs = {(r.collection, r.name): r.text for r in J.documents(spark, sf001).collect()}
+    assert set(report) == set(docs)
+    for (collection, name), text in docs.items():
+        path = os.path.join(out, collection, name + "_texto.txt")
+        data = open(path, "rb").read()
+        assert data == text.encode("utf-8") and report[(collection, name)].bytes_written == len(data)
+        assert report[(collection, name)].file_name == name + "_texto.txt"
+    leftovers = [f for _, _, files in os.walk(out) for f in files if f.endswith(".tmp")]
+    assert leftovers == []
