@@ -96,17 +96,25 @@ def diagnose_landing_files(spark: SparkSession, folder: str, output_dir: str | N
     return D.file_diagnostics(b.facts, b.validated, warnings)
 
 
-def consolidate_folder(spark: SparkSession, files_dir: str, output_dir: str, batch_id: int = 1) -> ConsolidationJob:
-    """Consolidate a directory of delivered CSV and Excel files as one batch; returns the finished job.
+def consolidate_folder(
+    spark: SparkSession, files_dir: str, output_dir: str, batch_id: int | None = 1, recursive: bool = False
+) -> ConsolidationJob:
+    """Consolidate a directory of delivered CSV and Excel files; returns the finished job.
 
-    Lock files and other extensions are ignored; read the result, ledger and audit with
-    ``job.read(...)``.
+    With ``batch_id`` the whole directory is one batch; with None (and ``recursive``) every
+    sub-folder is its own batch.
+
+    CSV files are read by Spark's CSV reader grouped by dialect where it reproduces them exactly,
+    the rest per file; lock files and other extensions are ignored. Read the result, ledger and
+    audit with ``job.read(...)``.
     """
-    from sheetfold.sources.folders import read_landing_folder
+    from sheetfold.sources.folders import scan_folder
 
-    landing = read_landing_folder(spark, files_dir, batch_id=batch_id)
-    listed = L.list_files(landing).select("file_id")
-    batches = staged_from_landing(spark, "", f"{output_dir}/_decoded", landing.join(listed, "file_id", "left_semi"))
-    job = ConsolidationJob(spark, batches, f"{output_dir}/result")
+    scanned, meta = scan_folder(spark, files_dir, f"{output_dir}/_decoded", batch_id, recursive)
+    sheets, rows = L.staged_tables(scanned, meta)
+    sheets.write.parquet(f"{output_dir}/_decoded/staged_sheets")
+    written = spark.read.parquet(f"{output_dir}/_decoded/staged_sheets")
+    L.check_unique_sheets(written)
+    job = ConsolidationJob(spark, StagedBatches(written, spread(rows)), f"{output_dir}/result")
     job.run()
     return job

@@ -22,7 +22,13 @@ class CsvReadError(ValueError):
 
 
 def detect_encoding(data: bytes, sample: int = ENCODING_SAMPLE_BYTES) -> tuple[str, float]:
-    """(encoding, confidence) from a byte order mark, UTF-8 validity or a statistical guess."""
+    """(encoding, confidence) of a delivered CSV from its first ``sample`` bytes.
+
+    A byte order mark decides first, then valid UTF-8. Other files are taken as Windows-1252 when
+    every byte is defined there (Latin-1 letters read the same), which is what Western European
+    spreadsheet exports use; a statistical guess is consulted only for bytes neither explains,
+    and Latin-1 (which accepts any byte) is the last resort.
+    """
     if data.startswith(UTF8_BOM):
         return "utf-8-sig", 1.0
     if data.startswith(UTF16_BOMS):
@@ -34,6 +40,11 @@ def detect_encoding(data: bytes, sample: int = ENCODING_SAMPLE_BYTES) -> tuple[s
     except UnicodeDecodeError as exc:
         if exc.start >= len(head) - 3 and len(data) > sample:
             return "utf-8", 0.99
+    try:
+        head.decode("cp1252")
+        return "cp1252", 0.8
+    except UnicodeDecodeError:
+        pass
     try:
         from charset_normalizer import from_bytes
 
@@ -44,7 +55,7 @@ def detect_encoding(data: bytes, sample: int = ENCODING_SAMPLE_BYTES) -> tuple[s
                 return best.encoding.replace("_", "-"), confidence
     except ImportError:
         pass
-    return "cp1252", 0.0
+    return "latin-1", 0.5
 
 
 def decode_for_sniffing(data: bytes) -> str:
