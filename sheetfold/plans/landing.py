@@ -110,6 +110,10 @@ def consolidate_folder(
     """
     from sheetfold.sources.folders import scan_folder
 
+    inside = output_dir.rstrip("/") + "/"
+    if inside.startswith(files_dir.rstrip("/") + "/"):
+        # Outputs inside the input folder would be read back as deliveries by the next run.
+        raise ValueError("output_dir must not be inside files_dir")
     scanned, meta = scan_folder(spark, files_dir, f"{output_dir}/_decoded", batch_id, recursive)
     sheets, rows = L.staged_tables(scanned, meta)
     sheets.write.parquet(f"{output_dir}/_decoded/staged_sheets")
