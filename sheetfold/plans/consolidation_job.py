@@ -43,6 +43,9 @@ AUDIT_SCHEMA = StructType([
     StructField("sheets_admitted", LongType()), StructField("blank_rows", LongType()), StructField("rows_kept", LongType()),
     StructField("running_rows", LongType()),
 ])
+# Concurrent file-system calls when publishing a wave's batches.
+PUBLISH_THREADS = 16
+
 # Longest list of sheet ids pushed into the row scan of one wave.
 MAX_PUSHED_SHEET_IDS = 10_000
 
@@ -136,19 +139,23 @@ class ConsolidationJob:
             keyed = keyed.repartition(n, "batch_key")
         keyed.write.partitionBy("batch_key").parquet(path)
 
+    def _publish_one(self, batch_id: int, wave_dir: str) -> int | None:
+        ready = f"{wave_dir}/ready/batch={batch_id}"
+        self.files.mkdirs(ready)
+        for table in TABLES:
+            src = f"{wave_dir}/{table}/batch_key={batch_id}"
+            if self.files.exists(src):
+                self.files.rename(src, f"{ready}/{table}")
+        return batch_id if self.files.rename(ready, f"{self.published_dir}/batch={batch_id}") else None
+
     def _publish(self, wave: list[int], wave_dir: str) -> list[int]:
-        published = []
+        """Publish every batch of the wave; renames are metadata calls, issued from a thread pool."""
+        from concurrent.futures import ThreadPoolExecutor
+
         self.files.mkdirs(self.published_dir)
-        for batch_id in wave:
-            ready = f"{wave_dir}/ready/batch={batch_id}"
-            self.files.mkdirs(ready)
-            for table in TABLES:
-                src = f"{wave_dir}/{table}/batch_key={batch_id}"
-                if self.files.exists(src):
-                    self.files.rename(src, f"{ready}/{table}")
-            if self.files.rename(ready, f"{self.published_dir}/batch={batch_id}"):
-                published.append(batch_id)
-        return published
+        with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+            done = pool.map(lambda b: self._publish_one(b, wave_dir), wave)
+            return [b for b in done if b is not None]
 
     def read(self, table: str) -> DataFrame:
         """One published table across all published batches."""
