@@ -85,3 +85,20 @@ def test_shuffle_join_path_gives_the_same_result(spark, odd):
         assert_same(b.consolidated, columns, expected)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_approximations_stay_within_five_percent(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    exact = {(r.batch_id, r.column): r for r in J.column_profile(spark, folder).collect()}
+    approx = {(r.batch_id, r.column): r for r in J.approx_column_profile(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.nulls, a.null_pct, a.status) == (e.nulls, e.null_pct, e.status)
+        assert (a.distinct_approx == 0) if e.distinct == 0 else abs(a.distinct_approx - e.distinct) <= 0.05 * e.distinct
+    after = {r.batch_id: r for r in J.duplicates_removed(spark, folder).collect()}
+    for r in J.approx_distinct_rows(spark, folder).collect():
+        assert r.rows_in == after[r.batch_id].rows_before
+        target = after[r.batch_id].rows_after
+        assert (r.distinct_approx == 0) if r.rows_in == 0 else abs(r.distinct_approx - target) <= 0.05 * target
