@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from sheetfold.session import local_path, ship_package
+from sheetfold.session import ship_package
 
 TEXT_FILE_SUFFIX = "_texto.txt"
 
@@ -20,27 +19,32 @@ def _safe(part: str) -> str:
 def write_texts(documents: DataFrame, output_dir: str) -> DataFrame:
     """Write ``{output_dir}/{collection}/{name}_texto.txt`` for every document (text exactly, no BOM).
 
-    Files are written by the executors holding the rows. The folder must be on a file system
-    every executor mounts (a shared volume); returns collection, name, file_name, bytes_written.
+    Files are written by the executors holding the rows, through pyarrow's file systems (local
+    paths, hdfs://, s3://...). Each file is written under a hidden name and moved into place, so a
+    retried task never leaves a partial file. Returns collection, name, file_name, bytes_written.
     """
+    from sheetfold.sinks.partitioned import open_output
+
     ship_package(documents.sparkSession)
-    root = local_path(output_dir)
-    if root is None:
-        raise ValueError("write_texts needs a mounted folder path, not a URL")
+    root = output_dir.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        attempt = str(ctx.taskAttemptId()) if ctx else "0"
+        fs, base = open_output(root)
         for batch in batches:
             sizes = []
             for collection, name, text in zip(batch["collection"], batch["name"], batch["text"]):
-                folder = os.path.join(root, _safe(collection))
-                os.makedirs(folder, exist_ok=True)
+                folder = f"{base}/{_safe(collection)}"
+                fs.create_dir(folder, recursive=True)
                 data = (text or "").encode("utf-8")
-                final = os.path.join(folder, _safe(name) + TEXT_FILE_SUFFIX)
-                # Write under a hidden name first so a retried attempt never leaves a half-written file.
-                tmp = os.path.join(folder, f".{_safe(name)}{TEXT_FILE_SUFFIX}.{os.getpid()}.tmp")
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, final)
+                final = f"{folder}/{_safe(name)}{TEXT_FILE_SUFFIX}"
+                tmp = f"{folder}/.{_safe(name)}{TEXT_FILE_SUFFIX}.{attempt}.tmp"
+                with fs.open_output_stream(tmp) as out:
+                    out.write(data)
+                fs.move(tmp, final)
                 sizes.append(len(data))
             yield pd.DataFrame({
                 "collection": batch["collection"], "name": batch["name"],
@@ -51,6 +55,6 @@ def write_texts(documents: DataFrame, output_dir: str) -> DataFrame:
         write, "collection string, name string, file_name string, bytes_written long"
     )
     # Run once and keep the report as a table: the files are a side effect that must not repeat on reuse.
-    report = f"{output_dir.rstrip('/')}/_report"
+    report = f"{root}/_report"
     written.write.parquet(report)
     return documents.sparkSession.read.parquet(report)
