@@ -19,6 +19,7 @@ from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS, clean
 from sheetfold.operators import consolidate as C
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.operators.schema import CSV_SHEET_NAME
+from sheetfold.session import DEFAULT_MAX_BROADCAST_ROWS, join_small
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,7 +48,9 @@ class StagedRowStream:
         checkpoint_dir: str,
         read_markers: tuple[str, ...] = READ_NULL_MARKERS,
         clean_tokens: tuple[str, ...] = CLEAN_NULL_TOKENS,
+        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     ):
+        self.max_broadcast_rows = max_broadcast_rows
         self.spark = spark
         self.sheets = sheets
         self.output_dir = output_dir.rstrip("/")
@@ -58,11 +61,12 @@ class StagedRowStream:
     def start(self, rows: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Start the query over the ``rows`` stream (sheet_uid, row_ord, cells)."""
         self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        info = F.broadcast(stream_sheets(self.sheets).select("sheet_uid", "batch_id", "sheet_seq", "name_set", "perm"))
+        info = stream_sheets(self.sheets).select("sheet_uid", "batch_id", "sheet_seq", "name_set", "perm")
         gathered = F.transform("perm", lambda p: F.try_element_at(F.col("cells"), p + 1))
         values = clean_cells(gathered, self.read_markers, self.clean_tokens)
+        # The sheet table bounds the static side; it is broadcast only when that bound is small.
         keyed = (
-            rows.join(info, "sheet_uid")
+            join_small(rows, info, "sheet_uid", small_rows_bound=self.sheets.count(), max_broadcast_rows=self.max_broadcast_rows)
             .select("batch_id", "name_set", values.alias("values"), C.source_position(F.col("sheet_seq"), F.col("row_ord")).alias("pos"))
             .where(F.exists("values", lambda v: v.isNotNull()))
         )
