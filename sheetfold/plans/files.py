@@ -33,3 +33,12 @@ class HadoopFiles:
     def delete_own(self, path: str) -> None:
         """Remove a folder this run created itself (never call it on user-supplied paths)."""
         self._fs.delete(self._Path(path), True)
+
+    def signature(self, path: str) -> tuple:
+        """(name, size, modification time) of every file under ``path``: changes when the data does."""
+        out = []
+        it = self._fs.listFiles(self._Path(path), True)
+        while it.hasNext():
+            status = it.next()
+            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return tuple(sorted(out))

@@ -14,12 +14,32 @@ from sheetfold.operators import profile as P
 from sheetfold.operators import schema as S
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.plans.consolidation_job import ConsolidationJob
+from sheetfold.plans.files import HadoopFiles
 from sheetfold.session import new_run_dir
 from sheetfold.sources.tables import read_staged
 
 
+# Per-session cache of consolidations, keyed by the folder and a snapshot of its input files.
+_CACHE: dict[tuple, StagedBatches] = {}
+
+
 def _batches(spark: SparkSession, folder: str) -> StagedBatches:
-    return StagedBatches.from_folder(spark, folder)
+    """The consolidation of ``folder``, reused by later reports while its input files are unchanged.
+
+    Reports share the checkpointed per-sheet facts (one scan of the row table) instead of each
+    scanning it again. The key holds every input file's path, size and modification time, so new
+    or rewritten input always builds a fresh consolidation.
+    """
+    files = HadoopFiles(spark, folder)
+    base = folder.rstrip("/")
+    key = (
+        spark.sparkContext.applicationId, base,
+        files.signature(f"{base}/staged_sheets.parquet"), files.signature(f"{base}/staged_rows.parquet"),
+    )
+    if key not in _CACHE:
+        _CACHE.clear()
+        _CACHE[key] = StagedBatches.from_folder(spark, folder)
+    return _CACHE[key]
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
