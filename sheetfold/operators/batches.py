@@ -75,6 +75,10 @@ class StagedBatches:
         ensure_checkpoint_dir(self.sheets.sparkSession)
         return facts.checkpoint(eager=True)
 
+    def facts_if_built(self) -> DataFrame | None:
+        """The per-sheet facts when an earlier step already built them, else None (nothing is computed)."""
+        return self.__dict__.get("facts")
+
     @cached_property
     def reference(self) -> DataFrame:
         return S.elect_reference(self.facts)

@@ -85,7 +85,9 @@ class ConsolidationJob:
         facts_dir = f"{run_dir}/facts"
         if pending:
             # Per-sheet facts need one scan of the row table; write them once so every wave reuses them.
-            facts = S.sheet_facts(self.batches.sheets, self.batches.histogram)
+            facts = self.batches.facts_if_built()
+            if facts is None:
+                facts = S.sheet_facts(self.batches.sheets, self.batches.histogram)
             facts.where(F.col("batch_id").isin(pending)).write.parquet(facts_dir)
         size = self.batches_per_wave or max(len(pending), 1)
         waves = [pending[i:i + size] for i in range(0, len(pending), size)]
@@ -119,8 +121,16 @@ class ConsolidationJob:
         # An explicit schema also reads a wave that wrote no rows (an empty folder).
         written = self.spark.read.schema(CONSOLIDATED_SCHEMA).parquet(f"{wave_dir}/consolidated").select("batch_id")
         counts = C.duplicates_removed(C.stacked_counts(gated, reference), written)
-        self._write(L.error_ledger(gated, counts), f"{wave_dir}/ledger")
-        self._write(L.load_audit(gated), f"{wave_dir}/audit")
+        # The ledger and the audit are small and independent: write them as two concurrent jobs.
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [
+                pool.submit(self._write, L.error_ledger(gated, counts), f"{wave_dir}/ledger"),
+                pool.submit(self._write, L.load_audit(gated), f"{wave_dir}/audit"),
+            ]
+            for job in jobs:
+                job.result()
         return self._publish(wave, wave_dir)
 
     def _write(self, df: DataFrame, path: str, order: list[str] | None = None) -> None:
