@@ -23,7 +23,7 @@ from sheetfold.sources.tables import read_staged
 _CACHE: dict[tuple, StagedBatches] = {}
 
 
-def _batches(spark: SparkSession, folder: str) -> StagedBatches:
+def folder_batches(spark: SparkSession, folder: str) -> StagedBatches:
     """The consolidation of ``folder``, reused by later reports while its input files are unchanged.
 
     Reports share the checkpointed per-sheet facts (one scan of the row table) instead of each
@@ -62,62 +62,62 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per sheet: rows, rows that are blank after cleaning, and rows kept."""
-    return C.drop_blank_rows(_batches(spark, folder).facts)
+    return C.drop_blank_rows(folder_batches(spark, folder).facts)
 
 
 def skip_empty_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook sheets silently skipped for holding no data or fewer than two columns."""
-    return S.skip_empty_sheets(_batches(spark, folder).facts)
+    return S.skip_empty_sheets(folder_batches(spark, folder).facts)
 
 
 def elect_reference_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the reference header: the first eligible sheet's names."""
-    return _batches(spark, folder).reference
+    return folder_batches(spark, folder).reference
 
 
 def schema_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet's outcome: admitted, mismatch, skipped, invalid header, read error or no reference."""
-    return _batches(spark, folder).gate_outcomes()
+    return folder_batches(spark, folder).gate_outcomes()
 
 
 def align_columns(spark: SparkSession, folder: str) -> DataFrame:
     """For every admitted sheet, where each reference column sits in its header."""
-    return _batches(spark, folder).alignment()
+    return folder_batches(spark, folder).alignment()
 
 
 def compare_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable header against its batch reference as sets: missing and extra names."""
-    return _batches(spark, folder).compared
+    return folder_batches(spark, folder).compared
 
 
 def mismatch_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger text of every sheet whose columns differ from the reference."""
-    return S.mismatch_details(_batches(spark, folder).compared)
+    return S.mismatch_details(folder_batches(spark, folder).compared)
 
 
 def union_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned, non-blank rows of all admitted sheets with lineage, before dedup."""
-    return _batches(spark, folder).union
+    return folder_batches(spark, folder).union
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated table: per batch, the earliest copy of each cleaned row."""
-    return _batches(spark, folder).consolidated
+    return folder_batches(spark, folder).consolidated
 
 
 def duplicates_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: rows before dedup, rows after, and rows removed."""
-    return _batches(spark, folder).dedup_counts
+    return folder_batches(spark, folder).dedup_counts
 
 
 def validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet against the first readable sheet of its own file (pre-run check)."""
-    return _batches(spark, folder).validated.select("batch_id", "file_name", "sheet_ord", "sheet_name", "status")
+    return folder_batches(spark, folder).validated.select("batch_id", "file_name", "sheet_ord", "sheet_name", "status")
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable file's own schema against the batch reference."""
-    return _batches(spark, folder).validated_files
+    return folder_batches(spark, folder).validated_files
 
 
 def header_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,13 +128,13 @@ def header_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejection and removal of the consolidation, numbered in processing order."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return L.error_ledger(b.gated, b.dedup_counts)
 
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that opened but gave no admitted sheet."""
-    return L.rejected_files(_batches(spark, folder).gated)
+    return L.rejected_files(folder_batches(spark, folder).gated)
 
 
 def filter_errors(spark: SparkSession, folder: str, kind: str = "schema_mismatch") -> DataFrame:
@@ -149,83 +149,83 @@ def error_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: admitted sheets, blank rows, kept rows and the running total."""
-    return L.load_audit(_batches(spark, folder).gated)
+    return L.load_audit(folder_batches(spark, folder).gated)
 
 
 def duplicates_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: its stacked rows, rows kept by dedup and the share dropped."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return L.duplicates_by_file(b.gated, b.consolidated)
 
 
 def compatibility_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: files compatible with the reference header and the rest."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return L.compatibility_summary(b.sheets, b.validated_files)
 
 
 def batch_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row per batch: files, sheets, admitted sheets, row flow and error count."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return L.batch_overview(b.gated, b.dedup_counts, L.error_ledger(b.gated, None))
 
 
 def null_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Mostly empty columns of each file's first good sheet, before cleaning."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return D.null_warnings(b.validated, b.facts, S.column_presence(b.summary)).drop("pos")
 
 
 def file_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-run verdict of every staged file: good and bad sheets, schema, warnings, rows."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     warnings = D.null_warnings(b.validated, b.facts, S.column_presence(b.summary))
     return D.file_diagnostics(b.facts, b.validated, warnings)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch and column: nulls, null share, exact distinct values and a status."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return P.column_profile(b.consolidated, b.reference)
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """column_profile with sketch-based distinct counts."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return P.approx_column_profile(b.consolidated, b.reference)
 
 
 def table_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch over the stacked rows: rows, columns, null cells and repeated rows."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return P.table_metrics(b.union, b.reference)
 
 
 def rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Surviving rows per source file, largest first."""
-    return P.rows_per_file(_batches(spark, folder).consolidated)
+    return P.rows_per_file(folder_batches(spark, folder).consolidated)
 
 
 def rows_per_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Surviving rows per sheet name pooled across files, largest first."""
-    return P.rows_per_sheet(_batches(spark, folder).consolidated)
+    return P.rows_per_sheet(folder_batches(spark, folder).consolidated)
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 consolidated rows of every batch in source order, nulls blank."""
-    return P.preview_rows(_batches(spark, folder).consolidated)
+    return P.preview_rows(folder_batches(spark, folder).consolidated)
 
 
 def approx_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: stacked rows and a sketch estimate of the rows dedup keeps."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return P.approx_distinct_rows(b.aligned, b.stacked_counts)
 
 
 def consolidate_staged_batches(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Run the resumable consolidation into ``output_dir`` (a fresh folder under the shared work
     folder by default), writing the result, ledger and audit, and return the written result."""
-    job = ConsolidationJob(spark, _batches(spark, folder), output_dir or new_run_dir(spark, "consolidate_staged_batches"))
+    job = ConsolidationJob(spark, folder_batches(spark, folder), output_dir or new_run_dir(spark, "consolidate_staged_batches"))
     job.run()
     return job.read("consolidated")
 
@@ -239,8 +239,8 @@ def resume_consolidation_after_stop(
     uninterrupted run.
     """
     out = output_dir or new_run_dir(spark, "resume_consolidation_after_stop")
-    ConsolidationJob(spark, _batches(spark, folder), out, batches_per_wave=batches_per_wave).run(stop_after_waves=1)
-    job = ConsolidationJob(spark, _batches(spark, folder), out, batches_per_wave=batches_per_wave)
+    ConsolidationJob(spark, folder_batches(spark, folder), out, batches_per_wave=batches_per_wave).run(stop_after_waves=1)
+    job = ConsolidationJob(spark, folder_batches(spark, folder), out, batches_per_wave=batches_per_wave)
     job.run()
     return job.read("consolidated")
 
@@ -249,7 +249,7 @@ def export_consolidated_csv(spark: SparkSession, folder: str, output_dir: str |
     """Write each batch's consolidated table as a UTF-8 CSV with byte order mark, lineage first, in source order."""
     from sheetfold.sinks.csv import export_consolidated_csv as export
 
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return export(b.consolidated, b.reference, output_dir or new_run_dir(spark, "export_consolidated_csv"))
 
 
@@ -257,7 +257,7 @@ def export_consolidated_xlsx(spark: SparkSession, folder: str, output_dir: str |
     """Write each batch's consolidated table as workbooks of at most 1,048,575 data rows per sheet."""
     from sheetfold.sinks.xlsx import export_consolidated_xlsx as export
 
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return export(b.consolidated, b.reference, output_dir or new_run_dir(spark, "export_consolidated_xlsx"))
 
 
@@ -281,10 +281,10 @@ def consolidate(batches: StagedBatches, *, dedup: bool = True, lineage: bool = T
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every repeated values group per batch: copies, files involved and the surviving row."""
-    return _batches(spark, folder).duplicate_groups()
+    return folder_batches(spark, folder).duplicate_groups()
 
 
 def column_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent values of every consolidated column per batch, with counts and shares."""
-    b = _batches(spark, folder)
+    b = folder_batches(spark, folder)
     return P.column_top_values(b.consolidated, b.reference)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetfold.plans.consolidation_job import ConsolidationJob
+from sheetfold.plans.staged import folder_batches
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.session import new_run_dir
 from sheetfold.sources import landing as L
@@ -20,7 +21,9 @@ def consolidate_staged_stream(spark: SparkSession, folder: str, output_dir: str
     run = output_dir or new_run_dir(spark, "consolidate_staged_stream")
     job = StagedRowStream(spark, read_table(spark, folder, "staged_sheets"), f"{run}/out", f"{run}/checkpoint")
     job.start(table_stream(spark, folder, "staged_rows")).awaitTermination()
-    return job.result(read_table(spark, folder, "staged_rows"))
+    # The stream has read the folder's whole row table, whose reference headers the folder's
+    # consolidation (shared with the batch reports) already knows.
+    return job.result(reference=folder_batches(spark, folder).reference)
 
 
 def model_error_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

@@ -80,10 +80,16 @@ class StagedRowStream:
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    def result(self, rows_table: DataFrame) -> DataFrame:
-        """The consolidated table after the stream has read ``rows_table`` (same columns as the batch job)."""
-        batches = StagedBatches(self.sheets, rows_table, read_markers=self.read_markers, clean_tokens=self.clean_tokens)
-        reference = batches.reference.select("batch_id", "header", name_set(F.col("header")).alias("name_set"))
+    def result(self, rows_table: DataFrame | None = None, reference: DataFrame | None = None) -> DataFrame:
+        """The consolidated table after the stream has read ``rows_table`` (same columns as the batch job).
+
+        The reference headers depend on which sheets hold data, so they are elected over the rows
+        read; pass ``reference`` (batch_id, header) when they are already known for those rows.
+        """
+        if reference is None:
+            batches = StagedBatches(self.sheets, rows_table, read_markers=self.read_markers, clean_tokens=self.clean_tokens)
+            reference = batches.reference
+        reference = reference.select("batch_id", "header", name_set(F.col("header")).alias("name_set"))
         try:
             updates = self.spark.read.parquet(f"{self.output_dir}/updates")
         except Exception:
