@@ -19,8 +19,8 @@ def document_type(name: Column) -> Column:
 
 def _round_half_even_div(num: Column, den: int) -> Column:
     """num / den rounded half to even, in exact integer arithmetic (num >= 0)."""
-    q = F.floor(num / F.lit(den)).cast("long")
-    r = num - q * F.lit(den)
+    r = F.pmod(num, F.lit(den))
+    q = ((num - r).cast("decimal(38,0)") / F.lit(den).cast("decimal(38,0)")).cast("long")
     up = (2 * r > den) | ((2 * r == den) & (q % 2 == 1))
     return F.when(up, q + 1).otherwise(q)
 
@@ -42,10 +42,6 @@ def size_label(size_bytes: Column | str) -> Column:
     )
 
 
-# Provider names the model client supports, exactly as written.
-SUPPORTED_PROVIDERS = ("gemini", "anthropic", "openai")
-
-
 def classify_model_error(provider: Column, error_text: Column) -> Column:
     """bad_key, unknown_model, quota, unsupported_provider or other; first matching rule wins."""
     lower = F.lower(error_text)
