@@ -85,31 +85,36 @@ def _cell_text(c: ElementTree.Element, shared: list[str]) -> str | None:
     return number_text(v.text)
 
 
-def _sheet_rows(data: bytes, shared: list[str]) -> list[list[str | None]]:
-    root = ElementTree.fromstring(data)
-    rows: dict[int, dict[int, str]] = {}
-    for row in root.iter(_NS + "row"):
-        r_attr = row.get("r")
-        r = int(r_attr) - 1 if r_attr else (max(rows) + 1 if rows else 0)
+def _sheet_rows(stream, shared: list[str]) -> list[list[str | None]]:
+    """Rows of one sheet, parsed as a stream: each <row> element is read, converted and cleared.
+
+    Memory holds the extracted cell text, never the sheet's XML tree. Rows before the first
+    non-empty one are skipped, inner blank rows are kept as empty lists, trailing ones dropped.
+    """
+    out: list[list[str | None]] = []
+    last_r: int | None = None  # index of the last row with values
+    prev_r = -1  # index of the last row element, for rows written without an index
+    for _, el in ElementTree.iterparse(stream, events=("end",)):
+        if el.tag != _NS + "row":
+            continue
+        r_attr = el.get("r")
+        r = int(r_attr) - 1 if r_attr else prev_r + 1
+        prev_r = r
         cells: dict[int, str] = {}
         next_col = 0
-        for c in row.findall(_NS + "c"):
+        for c in el.findall(_NS + "c"):
             ref = c.get("r")
             col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
             next_col = col + 1
             text = _cell_text(c, shared)
             if text is not None:
                 cells[col] = text
+        el.clear()
         if cells:
-            rows[r] = cells
-    if not rows:
-        return []
-    first, last = min(rows), max(rows)
-    out = []
-    for r in range(first, last + 1):
-        cells = rows.get(r, {})
-        width = max(cells) + 1 if cells else 0
-        out.append([cells.get(i) for i in range(width)])
+            if out:
+                out.extend([] for _ in range(r - last_r - 1))
+            out.append([cells.get(i) for i in range(max(cells) + 1)])
+            last_r = r
     return out
 
 
@@ -124,6 +129,8 @@ def read_workbook(data: bytes) -> Iterator[tuple[int, str, list[list[str | None]
         sheets = _sheet_paths(zf)
         for ordinal, (name, path) in enumerate(sheets):
             try:
-                yield ordinal, name, _sheet_rows(_part(zf, path), shared), None
+                with zf.open(path) as stream:
+                    rows = _sheet_rows(stream, shared)
+                yield ordinal, name, rows, None
             except Exception as exc:
                 yield ordinal, name, None, f"{type(exc).__name__}: {exc}"
