@@ -2,10 +2,13 @@
 
 Layout under the output folder::
 
-    batches/batch=<id>/consolidated/   consolidated rows of the batch (Parquet)
-    batches/batch=<id>/ledger/         its error ledger
-    batches/batch=<id>/audit/          its per-file load audit
-    _staging/<run id>/                 work of one run; hidden from readers by the leading '_'
+    batches/batch=<id>/v=<n>/consolidated/   consolidated rows of the batch (Parquet)
+    batches/batch=<id>/v=<n>/ledger/         its error ledger
+    batches/batch=<id>/v=<n>/audit/          its per-file load audit
+    _staging/<run id>/                       work of one run; hidden from readers by the leading '_'
+
+Readers take the highest version of each batch. A batch is rebuilt only on request (when more of
+its files arrived); the rebuild is published as the next version, so earlier versions stay intact.
 
 Batches are processed in waves; each wave is one distributed job over the wave's batches. A
 wave writes into its own staging folder, then every finished batch is published by one atomic
@@ -68,19 +71,37 @@ class ConsolidationJob:
         self.output_dir = output_dir.rstrip("/")
         self.batches_per_wave = batches_per_wave
         self.files = HadoopFiles(spark, self.output_dir)
+        self._versions: dict[int, int] = {}
 
     @property
     def published_dir(self) -> str:
         return f"{self.output_dir}/batches"
 
+    def published_versions(self) -> dict[int, int]:
+        """Published batches and their highest version."""
+        out: dict[int, int] = {}
+        for name in self.files.children(self.published_dir):
+            if not name.startswith("batch="):
+                continue
+            versions = [int(v.split("=", 1)[1]) for v in self.files.children(f"{self.published_dir}/{name}") if v.startswith("v=")]
+            if versions:
+                out[int(name.split("=", 1)[1])] = max(versions)
+        return out
+
     def published_batches(self) -> set[int]:
-        return {int(name.split("=", 1)[1]) for name in self.files.children(self.published_dir) if name.startswith("batch=")}
+        return set(self.published_versions())
 
-    def run(self, stop_after_waves: int | None = None) -> RunReport:
-        """Process every unpublished batch. ``stop_after_waves`` ends the run early (used to rehearse restarts)."""
-        done = self.published_batches()
+    def run(self, stop_after_waves: int | None = None, rebuild: set[int] | None = None) -> RunReport:
+        """Process every unpublished batch, and the published ones named in ``rebuild``.
+
+        ``stop_after_waves`` ends the run early (used to rehearse restarts).
+        """
+        self._versions = self.published_versions()
+        done = set(self._versions)
+        rebuild = set(rebuild or ())
         all_ids = [r.batch_id for r in self.batches.sheets.select("batch_id").distinct().orderBy("batch_id").collect()]
-        pending = [b for b in all_ids if b not in done]
+        pending = [b for b in all_ids if b not in done or b in rebuild]
+        done -= rebuild
         run_dir = f"{self.output_dir}/_staging/{uuid.uuid4().hex}"
         facts_dir = f"{run_dir}/facts"
         if pending:
@@ -156,7 +177,10 @@ class ConsolidationJob:
             src = f"{wave_dir}/{table}/batch_key={batch_id}"
             if self.files.exists(src):
                 self.files.rename(src, f"{ready}/{table}")
-        return batch_id if self.files.rename(ready, f"{self.published_dir}/batch={batch_id}") else None
+        target = f"{self.published_dir}/batch={batch_id}"
+        self.files.mkdirs(target)
+        version = self._versions.get(batch_id, 0) + 1
+        return batch_id if self.files.rename(ready, f"{target}/v={version}") else None
 
     def _publish(self, wave: list[int], wave_dir: str) -> list[int]:
         """Publish every batch of the wave; renames are metadata calls, issued from a thread pool."""
@@ -168,13 +192,20 @@ class ConsolidationJob:
             return [b for b in done if b is not None]
 
     def read(self, table: str) -> DataFrame:
-        """One published table across all published batches."""
-        schema = TABLES[table]
-        paths = [
-            f"{self.published_dir}/{name}/{table}"
-            for name in sorted(self.files.children(self.published_dir))
-            if self.files.exists(f"{self.published_dir}/{name}/{table}")
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        """One published table across all published batches (the highest version of each)."""
+        return read_published(self.spark, self.output_dir, table)
+
+
+def read_published(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Table ``table`` (consolidated, ledger or audit) of a consolidation output folder, latest versions."""
+    schema = TABLES[table]
+    files = HadoopFiles(spark, output_dir)
+    root = f"{output_dir.rstrip('/')}/batches"
+    paths = []
+    for name in sorted(files.children(root)):
+        versions = [int(v.split("=", 1)[1]) for v in files.children(f"{root}/{name}") if v.startswith("v=")]
+        if versions and files.exists(f"{root}/{name}/v={max(versions)}/{table}"):
+            paths.append(f"{root}/{name}/v={max(versions)}/{table}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

@@ -5,13 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.plans.consolidation_job import ConsolidationJob
 from sheetfold.plans.staged import folder_batches
-from sheetfold.operators.batches import StagedBatches
 from sheetfold.session import new_run_dir
-from sheetfold.sources import landing as L
 from sheetfold.sources.tables import read_table
-from sheetfold.streaming.jobs import DocumentIngestStream, LandingDecodeStream, ModelErrorStream
+from sheetfold.streaming.jobs import DocumentIngestStream, LandingStream, ModelErrorStream
 from sheetfold.streaming.sources import table_stream
 from sheetfold.streaming.staged_stream import StagedRowStream
 
@@ -43,15 +40,8 @@ def ingest_documents_stream(spark: SparkSession, folder: str, output_dir: str |
 
 
 def consolidate_landing_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Decode landing files as a stream, then consolidate every folder not yet published."""
+    """Stream the landing files, consolidating each folder as its files arrive; returns the consolidated table."""
     run = output_dir or new_run_dir(spark, "consolidate_landing_stream")
-    decoder = LandingDecodeStream(spark, f"{run}/decoded", f"{run}/checkpoint")
-    decoder.start(table_stream(spark, folder, "landing_files")).awaitTermination()
-    scanned, files = decoder.decoded()
-    sheets, rows = L.staged_tables(scanned, files)
-    sheets.write.parquet(f"{run}/staged_sheets")
-    written = spark.read.parquet(f"{run}/staged_sheets")
-    L.check_unique_sheets(written)
-    job = ConsolidationJob(spark, StagedBatches(written, rows), f"{run}/result")
-    job.run()
+    job = LandingStream(spark, f"{run}/out", f"{run}/checkpoint")
+    job.start(table_stream(spark, folder, "landing_files")).awaitTermination()
     return job.read("consolidated")

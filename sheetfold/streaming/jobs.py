@@ -95,26 +95,54 @@ class DocumentIngestStream:
         return D.first_by_order(docs, ["collection", "name"], ["load_ord", "epoch"]).select(*D.DOCUMENT_COLUMNS)
 
 
-class LandingDecodeStream:
-    """Decode landing files as they arrive into the sheet-row table the consolidation reads."""
+class LandingStream:
+    """Consolidate landing files as they arrive, folder by folder.
+
+    Each micro-batch decodes its files (overwriting ``epoch=<id>`` folders, so a replay changes
+    nothing), then consolidates every landing folder it touched from all of that folder's files
+    decoded so far, and publishes it as a new version of the batch. A folder whose files arrive over
+    several micro-batches is therefore rebuilt whole each time; readers see its latest version.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, checkpoint_dir: str):
-        self.spark, self.path, self.checkpoint = spark, f"{output_dir.rstrip('/')}/scan", checkpoint_dir
+        root = output_dir.rstrip("/")
+        self.spark, self.checkpoint = spark, checkpoint_dir
+        self.scan_path, self.files_path, self.sheets_path = f"{root}/decoded/scan", f"{root}/decoded/files", f"{root}/decoded/sheets"
+        self.result_dir = f"{root}/result"
 
     def start(self, landing: DataFrame, available_now: bool = True) -> StreamingQuery:
         from sheetfold.sources import landing as L
 
-        def decode(batch: DataFrame, epoch_id: int) -> None:
+        def process(batch: DataFrame, epoch_id: int) -> None:
             batch.persist()
-            L.scan(batch).write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+            L.scan(batch).write.mode("overwrite").parquet(f"{self.scan_path}/epoch={epoch_id}")
             batch.select("file_id", "batch_id", "file_name", "size_bytes", "modified_at").write.mode("overwrite").parquet(
-                f"{self.path}_files/epoch={epoch_id}"
+                f"{self.files_path}/epoch={epoch_id}"
             )
+            touched = {r.batch_id for r in batch.select("batch_id").distinct().collect()}
             batch.unpersist()
+            if touched:
+                self._consolidate(touched, epoch_id)
 
-        writer = landing.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(decode)
+        writer = landing.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(process)
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def decoded(self) -> tuple[DataFrame, DataFrame]:
-        """(scan rows, file metadata) decoded so far."""
-        return self.spark.read.parquet(self.path).drop("epoch"), self.spark.read.parquet(f"{self.path}_files").drop("epoch")
+    def _consolidate(self, touched: set[int], epoch_id: int) -> None:
+        from sheetfold.operators.batches import StagedBatches
+        from sheetfold.plans.consolidation_job import ConsolidationJob
+        from sheetfold.sources import landing as L
+
+        files = self.spark.read.parquet(self.files_path).drop("epoch").where(F.col("batch_id").isin(*touched)).dropDuplicates(["file_id"])
+        scanned = self.spark.read.parquet(self.scan_path).drop("epoch").join(files.select("file_id"), "file_id", "left_semi")
+        sheets, rows = L.staged_tables(scanned, files)
+        path = f"{self.sheets_path}/epoch={epoch_id}"
+        sheets.write.mode("overwrite").parquet(path)
+        written = self.spark.read.parquet(path)
+        L.check_unique_sheets(written)
+        ConsolidationJob(self.spark, StagedBatches(written, rows), self.result_dir).run(rebuild=touched)
+
+    def read(self, table: str) -> DataFrame:
+        """A published table (consolidated, ledger or audit), the latest version of each folder."""
+        from sheetfold.plans.consolidation_job import read_published
+
+        return read_published(self.spark, self.result_dir, table)

@@ -84,3 +84,22 @@ def test_document_stream_equals_batch_registration(spark, odd):
     job = _stream_in_two_runs(spark, os.path.join(odd, "doc_uploads.parquet"), "doc_uploads", lambda: DocumentIngestStream(spark, out, ckpt))
     expected = [tuple(r) for r in J.documents(spark, odd).collect()]
     assert_same(job.result(), list(J.documents(spark, odd).columns), expected)
+
+
+def test_landing_stream_rebuilds_folders_whose_files_arrive_late(spark, sf001, tmp_path):
+    """Files of each landing folder arrive over several micro-batches; the result equals the batch job."""
+    from sheetfold.plans import landing
+    from sheetfold.streaming.jobs import LandingStream
+
+    src = tempfile.mkdtemp(prefix="landing-all-")
+    _split(os.path.join(sf001, "landing_files.parquet"), 5, src, "landing_files")
+    schema = spark.read.parquet(os.path.join(sf001, "landing_files.parquet")).schema
+    job = LandingStream(spark, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    job.start(table_stream_with_schema(spark, src, "landing_files*.parquet", schema, max_files_per_trigger=1)).awaitTermination()
+    expected = [tuple(r) for r in landing.consolidate_landing_files(spark, sf001, str(tmp_path / "batch")).collect()]
+    assert_same(job.read("consolidated"), ["batch_id", "__archivo__", "__hoja__", "sheet_ord", "row_ord", "values"], expected)
+    from sheetfold.plans.consolidation_job import read_published
+
+    ledger = sorted((r.batch_id, r.file_name, r.kind, r.detail) for r in job.read("ledger").collect())
+    batch_ledger = sorted((r.batch_id, r.file_name, r.kind, r.detail) for r in read_published(spark, str(tmp_path / "batch" / "result"), "ledger").collect())
+    assert ledger == batch_ledger
