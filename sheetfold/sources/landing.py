@@ -25,6 +25,9 @@ CSV_EXTENSIONS = ("csv",)
 LOCK_FILE_PREFIX = "~$"
 CSV_SHEET_NAME = "CSV"
 
+# Rows per Arrow batch returned by the per-file decoder.
+SCAN_CHUNK_ROWS = 50_000
+
 SCAN_SCHEMA = "file_id long, sheet_ord int, sheet_name string, row_ord long, cells array<string>, error string"
 
 
@@ -113,12 +116,15 @@ def scan(landing: DataFrame, exts: tuple[str, ...] = SPREADSHEET_EXTENSIONS + CS
     ship_package(landing.sparkSession)
     files = _listed_content(landing, exts)
 
+    columns = ["file_id", "sheet_ord", "sheet_name", "row_ord", "cells", "error"]
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for file_id, name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
-                out.extend(_scan_file(int(file_id), name, bytes(content)))
-            yield pd.DataFrame(out, columns=["file_id", "sheet_ord", "sheet_name", "row_ord", "cells", "error"])
+                rows = _scan_file(int(file_id), name, bytes(content))
+                # Hand rows back in bounded chunks so a large file never becomes one huge Arrow batch.
+                for i in range(0, len(rows), SCAN_CHUNK_ROWS):
+                    yield pd.DataFrame(rows[i:i + SCAN_CHUNK_ROWS], columns=columns)
 
     return files.mapInPandas(decode, SCAN_SCHEMA)
 
