@@ -122,3 +122,12 @@ def consolidate_folder(
     job = ConsolidationJob(spark, StagedBatches(written, spread(rows)), f"{output_dir}/result")
     job.run()
     return job
+
+
+def landing_error_ledger(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """The error ledger of consolidating every landing folder: rejected files and sheets, read errors, duplicates."""
+    out = output_dir or new_run_dir(spark, "landing_error_ledger")
+    batches = staged_from_landing(spark, folder, f"{out}/_decoded")
+    job = ConsolidationJob(spark, batches, f"{out}/result")
+    job.run()
+    return job.read("ledger")
