@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.labels import file_extension
 from sheetfold.operators import documents as D
 from sheetfold.operators import inference as I
+from sheetfold.plans.files import HadoopFiles
 from sheetfold.session import ensure_checkpoint_dir, new_run_dir, spread
 from sheetfold.sinks.texts import write_texts as write_text_files
 from sheetfold.sources.tables import read_table
@@ -20,17 +21,28 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "doc_uploads"))
 
 
+# Per-session cache of registered documents, keyed by the folder and a snapshot of its uploads.
+_CACHE: dict[tuple, DataFrame] = {}
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table registered from the folder's uploads, checkpointed once.
 
     Decoding runs in Python on executors and several reports read the table more than once
     (counts, contexts, statuses), so it is saved to the checkpoint folder instead of being decoded
-    again by each branch. The upload count (a metadata-only count) bounds the chosen-id table, so
-    it is broadcast when small and file contents are never shuffled to pick the uploads to decode.
+    again by each branch, and reused by later reports while the upload files are unchanged (the key
+    holds their paths, sizes and modification times). The upload count (a metadata-only count)
+    bounds the chosen-id table, so it is broadcast when small and file contents are never shuffled
+    to pick the uploads to decode.
     """
-    uploads = _uploads(spark, folder)
-    ensure_checkpoint_dir(spark)
-    return D.register_documents(uploads, uploads_bound=uploads.count()).checkpoint(eager=True)
+    base = folder.rstrip("/")
+    key = (spark.sparkContext.applicationId, base, HadoopFiles(spark, base).signature(f"{base}/doc_uploads.parquet"))
+    if key not in _CACHE:
+        uploads = _uploads(spark, folder)
+        ensure_checkpoint_dir(spark)
+        _CACHE.clear()
+        _CACHE[key] = D.register_documents(uploads, uploads_bound=uploads.count()).checkpoint(eager=True)
+    return _CACHE[key]
 
 
 def register_documents(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
