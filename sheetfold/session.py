@@ -117,14 +117,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+# Most partitions a small, few-split table is spread over.
+MAX_SPREAD_PARTITIONS = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+    """Round-robin a table that its scan reads in very few splits over a few dozen partitions.
 
     A table stored as one small file with one row group is read by one task; the per-row work
-    after it (cleaning, decoding) would then run on one core. Large inputs already have many
-    splits and are returned unchanged, so this never adds a shuffle at scale.
+    after it (cleaning, decoding) would then run on one core. Only scans with fewer splits than
+    min(cores, 64) are spread, to at most that many partitions, so large inputs (which always have
+    many splits) are returned unchanged and never gain a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
