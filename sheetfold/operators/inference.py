@@ -190,8 +190,13 @@ def suggested_questions(context: DataFrame) -> DataFrame:
 
 
 def distinct_calls(model_calls: DataFrame) -> DataFrame:
-    """The call log with repeated deliveries removed (rows equal in call_id are copies)."""
-    return model_calls.dropDuplicates(["call_id"])
+    """The call log with repeated deliveries removed.
+
+    Rows equal in call_id are whole copies, so a distinct over all columns removes them with a hash
+    aggregate (dropping duplicates on call_id alone would keep an arbitrary first value per column,
+    which Spark plans as a sort-based aggregate).
+    """
+    return model_calls.distinct()
 
 
 def classified_errors(model_calls: DataFrame) -> DataFrame:
