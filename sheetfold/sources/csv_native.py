@@ -66,7 +66,8 @@ def read_dialect_group(spark: SparkSession, paths: list[str], charset: str, deli
     """Rows of ``paths`` (one dialect): path, row_ord (increasing in file order), cells, overflow flag.
 
     The schema has one more column than the header: a value there means a row longer than the
-    header, which makes that file fail like any over-long row.
+    header, which makes that file fail like any over-long row. ``overflow`` also flags rows with
+    undecodable bytes; flagged files are read again by the per-file reader.
     """
     fields = [StructField(f"c{i}", StringType()) for i in range(width)] + [StructField(OVERFLOW, StringType())]
     df = (
@@ -82,9 +83,13 @@ def read_dialect_group(spark: SparkSession, paths: list[str], charset: str, deli
         .option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
     )
+    cells = F.array(*[F.col(f"c{i}") for i in range(width)])
+    # Bytes the charset cannot decode (possibly past the probed prefix) come back as U+FFFD; such a
+    # file is re-read per file, whose decoder applies the same fallbacks as any other bad file.
+    undecodable = F.exists(cells, lambda c: F.instr(c, "\ufffd") > 0)
     return df.select(
         F.col("_metadata.file_path").alias("path"),
         F.monotonically_increasing_id().alias("row_ord"),
-        F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells"),
-        F.col(OVERFLOW).isNotNull().alias("overflow"),
+        cells.alias("cells"),
+        (F.col(OVERFLOW).isNotNull() | undecodable).alias("overflow"),
     )
