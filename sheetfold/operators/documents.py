@@ -18,6 +18,10 @@ from sheetfold.sources.decoders import DEFAULT_PDF_BACKENDS, PdfBackend
 from sheetfold.sources.documents import extract_texts
 
 DOCUMENT_COLUMNS = ("collection", "name", "load_ord", "doc_type", "size_bytes", "n_chars", "text", "error", "status")
+DOCUMENT_SCHEMA = (
+    "collection string, name string, load_ord long, doc_type string, size_bytes long, n_chars long, "
+    "text string, error string, status string"
+)
 
 # Characters of a document shown in a preview, sent for a summary and put in a question context.
 PREVIEW_CHARS = 10_000

@@ -91,7 +91,7 @@ class DocumentIngestStream:
         try:
             docs = self.spark.read.parquet(self.path)
         except Exception:
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in D.DOCUMENT_COLUMNS))
+            return self.spark.createDataFrame([], D.DOCUMENT_SCHEMA)
         return D.first_by_order(docs, ["collection", "name"], ["load_ord", "epoch"]).select(*D.DOCUMENT_COLUMNS)
 
 
