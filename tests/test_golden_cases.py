@@ -173,3 +173,34 @@ def test_pdf_backend_order():
 def test_unsupported_extension_is_an_error():
     text, error = decoders.extract_text("notes.md", b"# title")
     assert text == "" and ".md" in error
+
+
+def test_filter_errors_all_and_detail_cut(spark, odd):
+    from sheetfold.operators import ledger as L
+    from sheetfold.plans import staged
+
+    ledger = staged.error_ledger(spark, odd)
+    every = L.filter_errors(ledger, "all", width=10).collect()
+    assert len(every) == ledger.count()
+    full = {(r.batch_id, r.event_ord): r.detail for r in ledger.collect()}
+    assert all(r.detail == full[(r.batch_id, r.event_ord)][:10] for r in every)
+
+
+def test_size_labels_match_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from sheetfold.functions.labels import size_label
+
+    rng = random.Random(7)
+    sizes = [rng.choice([rng.randrange(0, 2048), rng.randrange(0, 1 << 22), rng.randrange(0, 1 << 45)]) for _ in range(2000)]
+    sizes += [1024 * 1024 - 1, 1024 * 1024, 52, 51 * 1024 // 10]
+
+    def expected(n):
+        kb = Decimal(n) / Decimal(1024)
+        if kb < 1024:
+            return f"{kb.quantize(Decimal('0.1'), rounding=ROUND_HALF_EVEN)} KB"
+        return f"{(Decimal(n) / Decimal(1048576)).quantize(Decimal('0.01'), rounding=ROUND_HALF_EVEN)} MB"
+
+    got = spark.createDataFrame([(i, s) for i, s in enumerate(sizes)], "i long, s long").select("i", size_label("s").alias("label")).collect()
+    assert {r.i: r.label for r in got} == {i: expected(s) for i, s in enumerate(sizes)}
