@@ -2,7 +2,8 @@
 
 Dedup keeps the earliest copy of each values array per batch. It is a hash aggregation keyed
 by (batch_id, values) whose only buffer is the minimum source position, packed as one
-decimal(38,0) = sheet_seq * 10^19 + row_ord. Map-side partial aggregation collapses copies before
+decimal(38,0) = sheet_seq * 2^64 + (row_ord + 2^63), which orders like (sheet_seq, row_ord) for any
+64-bit row_ord. Map-side partial aggregation collapses copies before
 the shuffle, so a value repeated millions of times (a resent file) costs one row per map task,
 and no sort of the full data is needed.
 """
@@ -15,19 +16,21 @@ from pyspark.sql import functions as F
 from sheetfold.functions.text import CLEAN_NULL_TOKENS, READ_NULL_MARKERS, clean_cells, clean_parsed_cells, parse_null_cells
 from sheetfold.session import DEFAULT_MAX_BROADCAST_ROWS, join_small
 
-_POS_BASE = "CAST(10000000000000000000 AS DECIMAL(38,0))"
+# 2^64 and 2^63: the packing base and the shift that makes any 64-bit row_ord non-negative.
+_POS_BASE = "CAST(18446744073709551616 AS DECIMAL(38,0))"
+_ROW_SHIFT = "CAST(9223372036854775808 AS DECIMAL(38,0))"
 
 OUTPUT_COLUMNS = ("batch_id", "__archivo__", "__hoja__", "sheet_ord", "row_ord", "values")
 
 
 def source_position(sheet_seq: Column, row_ord: Column) -> Column:
-    """(sheet_seq, row_ord) packed into one orderable decimal; row_ord must lie in [0, 10^19)."""
-    return sheet_seq.cast("decimal(38,0)") * F.expr(_POS_BASE) + row_ord.cast("decimal(38,0)")
+    """(sheet_seq, row_ord) packed into one decimal that orders like the pair (any 64-bit row_ord)."""
+    return sheet_seq.cast("decimal(38,0)") * F.expr(_POS_BASE) + (row_ord.cast("decimal(38,0)") + F.expr(_ROW_SHIFT))
 
 
 def decode_position(pos: str) -> tuple[Column, Column]:
     """Inverse of source_position for the column named ``pos``: (sheet_seq, row_ord)."""
-    row_ord = F.expr(f"pmod({pos}, {_POS_BASE})")
+    row_ord = F.expr(f"pmod({pos}, {_POS_BASE}) - {_ROW_SHIFT}")
     sheet_seq = F.expr(f"({pos} - pmod({pos}, {_POS_BASE})) div {_POS_BASE}")
     return sheet_seq.cast("long"), row_ord.cast("long")
 

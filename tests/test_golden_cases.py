@@ -204,3 +204,13 @@ def test_size_labels_match_exact_decimal_rounding(spark):
 
     got = spark.createDataFrame([(i, s) for i, s in enumerate(sizes)], "i long, s long").select("i", size_label("s").alias("label")).collect()
     assert {r.i: r.label for r in got} == {i: expected(s) for i, s in enumerate(sizes)}
+
+
+def test_keep_first_with_negative_and_extreme_row_ords(spark):
+    headers = [["id", "v"], ["id", "v"]]
+    big, small = 9_000_000_000_000_000_000, -9_000_000_000_000_000_000
+    rows = [(1, big, ["1", "a"]), (1, small, ["2", "b"]), (2, small, ["1", "a"]), (2, 5, ["2", "b"]), (2, -1, ["3", "c"])]
+    b = _batch(spark, headers, rows)
+    got = sorted((r["__archivo__"], r.row_ord, tuple(r["values"])) for r in b.consolidated.collect())
+    # File f0 comes first, so its rows survive whatever their row_ord; f1 keeps only its new row.
+    assert got == sorted([("f0.xlsx", big, ("1", "a")), ("f0.xlsx", small, ("2", "b")), ("f1.xlsx", -1, ("3", "c"))])
