@@ -10,11 +10,11 @@ import numpy as np
 class ChunkTable:
     """Token ids (and, if wanted, decoded text) of the distinct chunks that a task has met.
 
-    ``tokenize`` maps a list of chunks to their id lists. The table is emptied when it holds more than
+    ``tokenize`` maps a list of chunks to all their ids, in order, and the number of ids of each. The table is emptied when it holds more than
     ``max_chunks``, which bounds a task's memory and never changes a result.
     """
 
-    def __init__(self, tokenize: Callable[[list[str]], list[list[int]]], max_chunks: int = 300_000):
+    def __init__(self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_chunks: int = 1_000_000):
         self._tokenize, self._max = tokenize, max_chunks
         self._clear()
 
@@ -32,10 +32,9 @@ class ChunkTable:
             self._clear()
         new = list(set(chunks).difference(self._code))
         if new:
-            found = self._tokenize(new)
+            ids, lengths = self._tokenize(new)
             self._code.update(zip(new, range(len(self._code), len(self._code) + len(new)), strict=True))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.int32)])
+            self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
         return np.fromiter(map(self._code.__getitem__, chunks), np.int64, len(chunks)), new
 

@@ -34,8 +34,15 @@ class WordCodec:
     """Token ids of texts with a tokenizer that drops white space, so that words are tokenised alone."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._table = ChunkTable(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._table = ChunkTable(self._tokenize)
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words as one text, dealt to the words by where each token starts in it."""
+        [found] = self._tokenizer.encode_batch([" ".join(words)], add_special_tokens=False)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        return np.array(found.ids, np.int32), np.diff(np.searchsorted(at, starts))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]

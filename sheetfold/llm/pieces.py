@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,12 +50,13 @@ class PieceCodec:
         self._table = ChunkTable(self._segment)
         self._decoded: list[str] = []
 
-    def _segment(self, words: list[str]) -> list[list[int]]:
+    def _segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self._model.encode(words, num_threads=1)
         if "" in words:  # a last marker with no word after it
             found[words.index("")] = [self._model.piece_to_id(MARKER)]
         self._new = self._model.decode(found, num_threads=1)
-        return found
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, lengths.sum()), lengths
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
         """Of every text: its ids with an end id, and what they decode to."""
