@@ -77,7 +77,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dim: int
     """Fit on texts given as (buckets, shares); every fifth text calibrates the probabilities instead.
 
     Calibration scales the scores so that the held-back texts are most likely, and sets ``least``, the
-    confidence that all but one in a thousand of their right predictions reach.
+    confidence that all but one in a thousand of their right predictions reach, or a half if that is less.
     """
     languages = sorted(set(labels))
     target = np.searchsorted(languages, labels)
@@ -102,10 +102,10 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dim: int
     held = [i for i in range(len(bags)) if i not in set(fitted)] or fitted
     raw = np.array([bags[i][1] @ model.scores[bags[i][0]] + bias for i in held])
     loss = lambda s: -np.log(softmax(raw * s)[np.arange(len(held)), target[held]] + 1e-12).mean()
-    model.sharpness = float(min(np.geomspace(0.25, 8, 26), key=loss))
+    model.sharpness = float(min(np.geomspace(0.25, 2, 16), key=loss))
     sure = softmax(raw * model.sharpness)
     right = sure.argmax(axis=1) == target[held]
-    model.least = float(np.quantile(sure.max(axis=1)[right], 0.001)) if right.any() else 0.0
+    model.least = min(0.5, float(np.quantile(sure.max(axis=1)[right], 0.001))) if right.any() else 0.0
     return model
 
 
