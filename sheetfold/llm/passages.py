@@ -94,6 +94,7 @@ def _known(found: Phrases, triggers: pa.Array, sizes: pa.Array) -> np.ndarray:
 
 
 _MARKS = "array<struct<trigger:long,size:long>>"
+_RANGES = "array<struct<first:long,last:long>>"
 
 
 def _edges(marked: DataFrame, width: int) -> DataFrame:
@@ -120,7 +121,7 @@ def _edges(marked: DataFrame, width: int) -> DataFrame:
 
 
 def _repeats(edges: DataFrame, width: int) -> DataFrame:
-    """Ranges (``node``, ``first``, ``last``) of window starts that occur again among the phrases of a trigger.
+    """Of each phrase, the ranges of window starts that occur again with its trigger: ``node`` and ``ranges``.
 
     Equal windows have their trigger at the same place, so phrases of a very common trigger go to several
     parts, each of which compares the windows of some places only.
@@ -156,16 +157,16 @@ def _repeats(edges: DataFrame, width: int) -> DataFrame:
         new = np.append(True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1))[: len(row)]
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(row))[: len(first)] - 1
-        owners = pa.chunked_array(nodes).take(pa.array(row[first])).combine_chunks()
-        for at in range(0, len(first), 1 << 16):
-            part = slice(at, at + (1 << 16))
-            yield pa.RecordBatch.from_arrays(
-                [owners[part], pa.array(start[first[part]]), pa.array(start[last[part]])], names=["node", "first", "last"]
-            )
+        phrase = np.flatnonzero(np.append(True, row[first][1:] != row[first][:-1])[: len(first)])
+        owners = pa.chunked_array(nodes).take(pa.array(row[first[phrase]])).combine_chunks()
+        ranges = pa.StructArray.from_arrays([pa.array(start[first]), pa.array(start[last])], names=["first", "last"])
+        ranges = pa.ListArray.from_arrays(np.append(phrase, len(first)).astype(np.int32), ranges)
+        for at in range(0, len(phrase), 1 << 16):
+            yield pa.RecordBatch.from_arrays([owners[at : at + (1 << 16)], ranges[at : at + (1 << 16)]], names=["node", "ranges"])
 
     dealt = edges.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     dealt = dealt.repartition("trigger", "part").select("node", "begin", "lead", "content", "parts", "part")
-    return dealt.mapInArrow(run, "node binary, first long, last long")
+    return dealt.mapInArrow(run, f"node binary, ranges {_RANGES}")
 
 
 def _cut(marked: DataFrame, width: int) -> DataFrame:
@@ -220,8 +221,8 @@ def remove_repeats(docs: DataFrame, width: int = 200, text: str = "text") -> Dat
     again = again.where("n > 1").select("trigger", F.when(F.col("low") == F.col("high"), -1).otherwise(F.col("n")).cast("long").alias("size"))
     marks = triggers.select("node", "trigger").join(again, "trigger").groupBy("node").agg(F.collect_list(F.struct("trigger", "size")).alias("marks"))
     marked = texts.join(marks, "node", "left").select("node", "text", "copies", F.coalesce("marks", F.array().cast(_MARKS)).alias("marks"))
-    ranges = _repeats(_edges(marked, width), width).groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    none = F.array().cast("array<struct<first:long,last:long>>")
+    ranges = _repeats(_edges(marked, width), width).groupBy("node").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    none = F.array().cast(_RANGES)
     cut = _cut(marked.join(ranges, "node", "left").withColumn("ranges", F.coalesce("ranges", none)), width)
     rest = docs.drop("n_bytes", "removed", "kept").withColumn(key, digest).drop(text)
     return rest.join(cut.withColumnRenamed("node", key), key).drop(key)
