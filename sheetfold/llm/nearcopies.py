@@ -5,8 +5,9 @@ shingle, on a scale of exponentially growing steps. Similar sets agree in most r
 whole band of them are candidates. The counts of greater, smaller and equal registers give the likelihood of each
 similarity; candidates that it rules out are dropped, and the others are confirmed on their full shingle sets.
 
-Within a band's group, texts are compared with a few chosen members at a time. Those found linked form components,
-and only members of different components are compared further, so large groups of copies don't need all pairs.
+Within a band's group, texts are first compared with one chosen member. That joins most groups of copies into one
+component. Only groups that still span several are compared in full, in blocks, by multiplying the blocks' tables of
+shingles; what leaves a block is one link for each text joined, never all its pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.llm.components import connect
 from sheetfold.llm.textbytes import Block, blocks, follow, map_batches, mix, words
-from sheetfold.session import ensure_checkpoint_dir
+from sheetfold.session import ensure_checkpoint_dir, ship_package
 from sheetfold.sources.tables import read_table
 
 BANDS, BAND_SIZE = 32, 5
@@ -136,7 +137,55 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> D
     return map_batches(pairs.select("a", "b", "text_a", "text_b"), "a binary, b binary", compare)
 
 
-def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "doc_id", text: str = "text", pivots: int = 16) -> DataFrame:
+def _reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a table of links, the first row that links lead to."""
+    first = np.full(len(linked), -1)
+    for row in range(len(linked)):
+        if first[row] < 0:
+            group = edge = linked[row]
+            while edge.any():
+                wider = group | linked[edge].any(axis=0)
+                group, edge = wider, wider & ~group
+            first[group] = row
+    return first
+
+
+def _linked_in_blocks(members: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links between the ``members`` (``band``, ``node``, ``component``, ``blocks``) of each band, compared in full.
+
+    Returns links that join all texts of a block that are similar, directly or through others.
+    """
+    ship_package(members.sparkSession)
+
+    def compare(group: pa.Table) -> pa.Table:
+        column = group["text"].combine_chunks()
+        parts = [(b.first, *shingles(b, size)) for b in blocks(column)]
+        text = np.concatenate([first + text for first, text, _ in parts])
+        _, key, count = np.unique(np.concatenate([key for *_, key in parts]), return_inverse=True, return_counts=True)
+        total = np.bincount(text, minlength=len(column))
+        shared = np.zeros((len(column), len(column)), np.float32)
+        text, key = text[count[key] > 1], (np.cumsum(count > 1) - 1)[key[count[key] > 1]]
+        order = np.argsort(key)
+        text, key = text[order], key[order]
+        for start in range(0, int(key[-1]) + 1 if len(key) else 0, 4096):
+            part = slice(*np.searchsorted(key, [start, start + 4096]))
+            table = np.zeros((len(column), 4096), np.float32)
+            table[text[part], key[part] - start] = 1
+            shared += table @ table.T
+        _, component = np.unique(np.array(group["component"].to_pylist(), object), return_inverse=True)
+        union = total[:, None] + total[None, :] - shared
+        first = _reached((100 * shared >= percent * union) | (component[:, None] == component[None, :]))
+        joined = np.flatnonzero(first != np.arange(len(first)))
+        node = group["node"].combine_chunks()
+        return pa.table({"a": node.take(pa.array(joined)), "b": node.take(pa.array(first[joined]))})
+
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("band", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return dealt.join(texts, "node").groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary")
+
+
+def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "doc_id", text: str = "text", block: int = 512) -> DataFrame:
     """Link documents whose sets of ``size``-word shingles overlap by ``percent`` of their union, and group them.
 
     Returns ``key``, ``n_shingles``, ``component_id`` (the least key that links lead to), ``node`` (a digest of the
@@ -144,8 +193,8 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "d
     linked. Texts that are null, empty or white space are linked with nothing, so a row's own key is its
     component. Rows with null keys take part, but only a key that isn't null can name a component.
 
-    Texts of a band's group are compared with one chosen member, then, where the group still spans several
-    components, with up to ``pivots`` members at a time, until each pair is linked, compared or in one component.
+    Texts of a band's group are compared with one chosen member. Where the group then still spans several
+    components, its texts meet in blocks of about ``block``, every block with every other, which settles all pairs.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     node = F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("node")
@@ -155,27 +204,17 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "d
     shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("band")
     open_ = members.join(shared, "band").checkpoint()
     texts = texts.join(open_.select("node").distinct(), "node", "left_semi").checkpoint()
-    links, groups, step = None, None, 0
-    while not open_.isEmpty():
-        labelled = open_.withColumn("component", F.col("node"))
-        if groups is not None:
-            labelled = open_.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            labelled = labelled.join(split.where("low != high").select("band"), "band").checkpoint()
-        part = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(pivots if step else 1))
-        chosen = labelled.groupBy("band", part.alias("part")).agg(F.min(F.struct("node", "component")).alias("pivot"))
-        chosen = chosen.select("band", F.col("pivot.node").alias("pivot"), F.col("pivot.component").alias("of"))
-        pairs = labelled.join(chosen, "band").where("component != of")
-        pairs = pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
-        found = _confirmed(_likely(pairs, sketches, percent / 100), texts, percent, size).checkpoint()
-        links = found if links is None else links.union(found)
-        groups = connect(links)
-        done = chosen.select("band", F.col("pivot").alias("node"))
-        open_ = labelled.select("band", "node").join(done, ["band", "node"], "left_anti").checkpoint()
-        step += 1
+    chosen = open_.groupBy("band").agg(F.min("node").alias("b"))
+    pairs = open_.join(chosen, "band").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    links = _confirmed(_likely(pairs, sketches, percent / 100), texts, percent, size).checkpoint()
+    found = connect(links)
+    named = open_.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    blocks_ = F.ceil(F.col("members") / block)
+    unsure = named.join(split.where("low != high").select("band", blocks_.alias("blocks")), "band")
+    groups = connect(links.union(_linked_in_blocks(unsure, texts, percent, size).checkpoint()))
     rows = docs.select(key, node).join(sketches.select("node", "n_shingles"), "node")
-    rows = rows.join(groups, "node", "left") if groups is not None else rows.withColumn("component", F.lit(None).cast("binary"))
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
+    rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Texts without words stand alone, so their rows need no group.
     first = rows.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct(F.col(key).isNull(), key, "node")).alias("first"))
     alone = F.col("n_shingles") == 0
