@@ -27,7 +27,9 @@ def connect(links: DataFrame) -> DataFrame:
         stars = larger.where("a != b").distinct()
         smaller = handed(stars)
         kept = stars.groupBy("a").agg(F.min("b").alias("b"))
-        edges = smaller.select("a", "b").union(kept).where("a > b").distinct().checkpoint()
+        # Few links need few tasks; otherwise every exchange of a step writes a file for each of them.
+        parts = 1 + (before[0] if before else 1 << 20) // 100_000
+        edges = smaller.select("a", "b").union(kept).where("a > b").distinct().coalesce(parts).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

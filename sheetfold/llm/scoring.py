@@ -132,7 +132,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             at, token = tokens(block)
             known = table(token, 0.0)
             hit = known > 0
-            base = np.bincount(at[hit], np.log10((known[hit] + 0.5) / denominator), n)
+            base = np.bincount(at, np.where(hit, np.log10((known + 0.5) / denominator), 0), n)
             place, code = sequences(block)
             natural = np.bincount(place, tree.log_chances(code), n)
             rare = np.array(sorted(zip(at[~hit].tolist(), token[~hit].view(np.int64).tolist(), strict=True)), np.int64).reshape(-1, 2)

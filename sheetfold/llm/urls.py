@@ -56,7 +56,7 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[Rule]) -> Column:
 
 
 class Segmenter:
-    """Splits names into words by their frequencies; letters that no word covers stand alone."""
+    """Splits names into words by their frequencies; letters that no word covers stay together."""
 
     def __init__(self, counts: dict[str, int]):
         total = sum(counts.values()) + 1
@@ -73,10 +73,15 @@ class Segmenter:
                 if cost is not None:
                     choices.append((best[start][0] + cost, start))
             best.append(min(choices))
-        words, end = [], len(name)
+        words, end, joined = [], len(name), False
         while end:
-            words.append(name[best[end][1] : end])
-            end = best[end][1]
+            word = name[best[end][1] : end]
+            unknown = word not in self._cost
+            if unknown and joined:
+                words[-1] = word + words[-1]
+            else:
+                words.append(word)
+            end, joined = best[end][1], unknown
         return words[::-1]
 
     def __reduce__(self):

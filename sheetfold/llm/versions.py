@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sheetfold.sources.tables import read_table
 
 # Cells of the table in a fingerprint, and of those tried after it; each a multiple of three.
-SIZES = (30, 120, 480, 1920)
+SIZES = (30, 60, 120, 240, 480, 960, 1920)
 ROUNDS = 12
 # A paragraph is a line, cut after every fourth sentence.
 PARAGRAPH = r"[^\n.]+(?:\.+[^\n.]+){0,3}"
@@ -69,12 +69,13 @@ def fingerprint(table: str) -> Column:
 def differing(mine: str, theirs: str) -> Column:
     """The digests that only one of two columns of digests has: a struct of ``mine`` and ``theirs``.
 
-    Tries tables of growing size. Digests that even the largest can't tell apart are compared as they are.
+    Tries tables of growing size, from the first with a cell for every other paragraph. Digests that even the largest can't tell apart are compared as they are.
     """
     tries = []
     for size in SIZES:
         tables = {name: _CELLS.format(digests=name, size=size) for name in (mine, theirs)}
-        tries.append(_DIFFERENCE.format(rounds=ROUNDS, mine=tables[mine], theirs=tables[theirs], peel=_PEEL.format(size=size)))
+        found = _DIFFERENCE.format(rounds=ROUNDS, mine=tables[mine], theirs=tables[theirs], peel=_PEEL.format(size=size))
+        tries.append(f"IF(size({mine}) + size({theirs}) <= 2 * {size}, {found}, NULL)")
     tries.append(f"named_struct('mine', array_except({mine}, {theirs}), 'theirs', array_except({theirs}, {mine}))")
     return F.expr(f"coalesce({', '.join(tries)})")
 
