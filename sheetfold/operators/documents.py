@@ -29,8 +29,6 @@ SUMMARY_EXCERPT_CHARS = 8_000
 CONTEXT_EXCERPT_CHARS = 4_000
 # Default character budget of one collection's question context.
 CONTEXT_BUDGET = 200_000
-# Contexts longer than this are reported by size only and never assembled into one value.
-CONTEXT_ASSEMBLY_LIMIT = 2_000_000
 
 # Banner that opens each document's block in a question context.
 CONTEXT_BANNER_OPEN = "=== DOCUMENTO: "
@@ -150,13 +148,10 @@ def _block(name: F.Column, text: F.Column, chars: int) -> F.Column:
     return F.concat(F.lit(CONTEXT_BANNER_OPEN), name, F.lit(CONTEXT_BANNER_CLOSE + "\n"), F.substring(text, 1, chars))
 
 
-def document_context(
-    documents: DataFrame, chars: int = CONTEXT_EXCERPT_CHARS, assembly_limit: int = CONTEXT_ASSEMBLY_LIMIT
-) -> DataFrame:
+def document_context(documents: DataFrame, chars: int = CONTEXT_EXCERPT_CHARS) -> DataFrame:
     """Per collection with text: the question context (document blocks in load order), n_docs, context_chars.
 
-    context_chars is computed from block lengths first; only collections whose context fits the
-    assembly limit are concatenated, so one collection never builds an unbounded value.
+    context_chars is computed from block lengths, so size reports never assemble the text.
     """
     docs = documents.where(F.col("status") == "ok").select(
         "collection", "load_ord", "name", "text",
@@ -167,8 +162,7 @@ def document_context(
         F.count(F.lit(1)).alias("n_docs"),
         (F.sum("block_chars") + F.lit(len(CONTEXT_SEPARATOR)) * (F.count(F.lit(1)) - 1)).cast("long").alias("context_chars"),
     )
-    small = sizes.where(F.col("context_chars") <= assembly_limit).select("collection")
-    blocks = docs.join(small, "collection", "left_semi").select("collection", "load_ord", "name", _block(F.col("name"), F.col("text"), chars).alias("block"))
+    blocks = docs.select("collection", "load_ord", "name", _block(F.col("name"), F.col("text"), chars).alias("block"))
     assembled = blocks.groupBy("collection").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("load_ord", "name", "block"))), lambda x: x["block"]), CONTEXT_SEPARATOR).alias("context")
     )

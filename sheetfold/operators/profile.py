@@ -127,7 +127,9 @@ def approx_distinct_rows(aligned: DataFrame, dedup_input_counts: DataFrame, rsd:
     The estimate merges HyperLogLog sketches of the values arrays per batch; only sketches cross
     the network, not the rows.
     """
-    est = aligned.groupBy("batch_id").agg(F.approx_count_distinct("values", rsd).alias("distinct_approx"))
+    # The sketch's hash skips nulls; a character that cleaned cells can't hold keeps their places.
+    marked = F.transform("values", lambda value: F.coalesce(value, F.lit("\0")))
+    est = aligned.groupBy("batch_id").agg(F.approx_count_distinct(marked, rsd).alias("distinct_approx"))
     return dedup_input_counts.join(est, "batch_id", "left").select(
         "batch_id", F.col("rows_before").alias("rows_in"),
         F.when(F.col("rows_before") == 0, F.lit(0.0)).otherwise(F.coalesce("distinct_approx", F.lit(0)).cast("double")).alias("distinct_approx"),

@@ -8,6 +8,7 @@ what is still pending.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from sheetfold.operators.inference import ModelClient
 from sheetfold.session import new_run_dir, spread
 from sheetfold.sources.tables import read_table
 
-# Upper bound of summary rounds; each round sends every still-pending document once.
-MAX_SUMMARY_ROUNDS = 10
-
 
 def _materialized_documents(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
     """Register the folder's uploads once and keep the documents table in the run folder."""
@@ -69,25 +67,28 @@ def summarize_until_done(
     folder: str,
     client_factory: Callable[[], ModelClient],
     output_dir: str | None = None,
-    max_rounds: int = MAX_SUMMARY_ROUNDS,
+    max_rounds: int | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Repeat summary rounds until nothing is pending; each round's successes are stored first.
 
     Returns one row per document pending at the start: collection, name, attempts (the attempt
-    that succeeded), summary. Documents already in the store are never sent.
+    that succeeded), summary. Documents already in the store are never sent. With ``max_rounds``, raises
+    when documents are still pending after so many; their successes stay stored.
     """
     run = output_dir or new_run_dir(spark, "summarize_until_done")
     docs = _materialized_documents(spark, folder, run)
     store = read_table(spark, folder, "summary_store").select("collection", "name")
     stored_path = f"{run}/summaries"
-    for attempt in range(1, max_rounds + 1):
+    for attempt in count(1):
         known = store
         if attempt > 1:
             known = known.unionByName(spark.read.parquet(stored_path).select("collection", "name"))
         pending = D.pending_summaries(docs, known)
         if pending.isEmpty():
             break
+        if max_rounds is not None and attempt > max_rounds:
+            raise RuntimeError(f"{pending.count()} documents are still without a summary after {max_rounds} rounds")
         round_path = f"{run}/round={attempt}"
         _summary_round(pending, docs, client_factory, attempt, partitions).write.parquet(round_path)
         spark.read.parquet(round_path).where(F.col("error").isNull()).select(

@@ -170,17 +170,19 @@ class ConsolidationJob:
             keyed = keyed.repartition(n, "batch_key")
         keyed.write.partitionBy("batch_key").parquet(path)
 
-    def _publish_one(self, batch_id: int, wave_dir: str) -> int | None:
+    def _publish_one(self, batch_id: int, wave_dir: str) -> int:
         ready = f"{wave_dir}/ready/batch={batch_id}"
         self.files.mkdirs(ready)
         for table in TABLES:
             src = f"{wave_dir}/{table}/batch_key={batch_id}"
-            if self.files.exists(src):
-                self.files.rename(src, f"{ready}/{table}")
+            if self.files.exists(src) and not self.files.rename(src, f"{ready}/{table}"):
+                raise OSError(f"could not move {src} to {ready}/{table}; the staged data is kept")
         target = f"{self.published_dir}/batch={batch_id}"
         self.files.mkdirs(target)
         version = self._versions.get(batch_id, 0) + 1
-        return batch_id if self.files.rename(ready, f"{target}/v={version}") else None
+        if not self.files.rename(ready, f"{target}/v={version}"):
+            raise OSError(f"could not publish {ready} as {target}/v={version}; the staged data is kept")
+        return batch_id
 
     def _publish(self, wave: list[int], wave_dir: str) -> list[int]:
         """Publish every batch of the wave; renames are metadata calls, issued from a thread pool."""
@@ -188,8 +190,7 @@ class ConsolidationJob:
 
         self.files.mkdirs(self.published_dir)
         with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            done = pool.map(lambda b: self._publish_one(b, wave_dir), wave)
-            return [b for b in done if b is not None]
+            return list(pool.map(lambda b: self._publish_one(b, wave_dir), wave))
 
     def read(self, table: str) -> DataFrame:
         """One published table across all published batches (the highest version of each)."""

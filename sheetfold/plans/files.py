@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class HadoopFiles:
@@ -42,3 +42,8 @@ class HadoopFiles:
             status = it.next()
             out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
         return tuple(sorted(out))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything was written there; other failures are raised."""
+    return spark.read.parquet(path) if HadoopFiles(spark, path).exists(path) else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -13,7 +14,10 @@ TEXT_FILE_SUFFIX = "_texto.txt"
 
 
 def _safe(part: str) -> str:
-    return part.replace("/", "_").replace("\\", "_") or "_"
+    """A file name for any text, different for different texts: separators and the like percent-encoded."""
+    if part in (".", ".."):
+        return part.replace(".", "%2E")
+    return re.sub(r"[%/\\\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", part) or "%"
 
 
 def write_texts(documents: DataFrame, output_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def _cell_xml(text) -> str:
     if text is None:
         return "<c/>"
     clean = _ILLEGAL_XML.sub(lambda m: "_x%04X_" % ord(m.group(0)), str(text))
-    return f'<c t="inlineStr"><is><t xml:space="preserve">{escape(clean)}</t></is></c>'
+    # XML readers turn a plain carriage return into a line feed.
+    clean = escape(clean, {"\r": "&#13;"})
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{clean}</t></is></c>'
 
 
 def _row_xml(values) -> str:

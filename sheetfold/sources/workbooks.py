@@ -30,6 +30,8 @@ def _column_index(letters: str) -> int:
 
 def number_text(raw: str) -> str:
     """Shortest decimal form of a stored number; whole numbers lose the fraction."""
+    if re.fullmatch(r"-?\d+", raw):
+        return str(int(raw))
     try:
         value = float(raw)
     except ValueError:
@@ -50,7 +52,12 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     root = ElementTree.fromstring(_part(zf, "xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(_NS + "t")) for si in root.findall(_NS + "si")]
+    return [_rich_text(si) for si in root.findall(_NS + "si")]
+
+
+def _rich_text(item: ElementTree.Element) -> str:
+    """The text of a string item: its own and that of its runs, without phonetic hints."""
+    return "".join(t.text or "" for part in item if part.tag != _NS + "rPh" for t in part.iter(_NS + "t"))
 
 
 def _sheet_paths(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -70,7 +77,7 @@ def _cell_text(c: ElementTree.Element, shared: list[str]) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         node = c.find(_NS + "is")
-        return None if node is None else "".join(t.text or "" for t in node.iter(_NS + "t"))
+        return None if node is None else _rich_text(node)
     v = c.find(_NS + "v")
     if v is None or v.text is None:
         return None

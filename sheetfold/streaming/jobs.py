@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetfold.functions.labels import classify_model_error
 from sheetfold.operators import documents as D
+from sheetfold.plans.files import read_if_present
 from sheetfold.streaming.staged_stream import ROCKSDB_PROVIDER
 
 
@@ -23,10 +24,8 @@ def _epoch_writer(path: str):
 
 
 def _read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", epoch int")
+    found = read_if_present(spark, path)
+    return spark.createDataFrame([], schema + ", epoch int") if found is None else found
 
 
 class ModelErrorStream:
@@ -67,17 +66,17 @@ class DocumentIngestStream:
     def __init__(self, spark: SparkSession, output_dir: str, checkpoint_dir: str):
         self.spark, self.path, self.checkpoint = spark, f"{output_dir.rstrip('/')}/documents", checkpoint_dir
 
-    def _known(self) -> DataFrame | None:
-        try:
-            docs = self.spark.read.parquet(self.path)
-        except Exception:
+    def _known(self, epoch_id: int) -> DataFrame | None:
+        """Names registered by earlier micro-batches; what a replayed one wrote before doesn't count."""
+        docs = read_if_present(self.spark, self.path)
+        if docs is None:
             return None
-        return docs.groupBy("collection", "name").agg(F.min("load_ord").alias("known_ord"))
+        return docs.where(F.col("epoch") < epoch_id).groupBy("collection", "name").agg(F.min("load_ord").alias("known_ord"))
 
     def start(self, uploads: DataFrame, available_now: bool = True) -> StreamingQuery:
         def register(batch: DataFrame, epoch_id: int) -> None:
             new = D.new_documents(batch)
-            known = self._known()
+            known = self._known(epoch_id)
             if known is not None:
                 new = new.join(known, ["collection", "name"], "left").where(
                     F.col("known_ord").isNull() | (F.col("upload_ord") < F.col("known_ord"))

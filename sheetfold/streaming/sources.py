@@ -13,7 +13,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 def table_stream_with_schema(spark: SparkSession, folder: str, pattern: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the files matching ``pattern`` in ``folder``, read with ``schema``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # The pattern is part of the path, so it also finds tables that are folders of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
