@@ -10,12 +10,18 @@ import numpy as np
 class ChunkTable:
     """Token ids (and, if wanted, decoded text) of the distinct chunks that a task has met.
 
-    ``tokenize`` maps a list of chunks to all their ids, in order, and the number of ids of each. The table is emptied when it holds more than
-    ``max_chunks``, which bounds a task's memory and never changes a result.
+    ``tokenize`` maps a list of chunks to all their ids, in order, and the number of ids of each; ``order`` is the
+    key by which the list is sorted, if at all. The table is emptied when it holds more than ``max_chunks``, which
+    bounds a task's memory and never changes a result.
     """
 
-    def __init__(self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_chunks: int = 1_000_000):
-        self._tokenize, self._max = tokenize, max_chunks
+    def __init__(
+        self,
+        tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        max_chunks: int = 1_000_000,
+        order: Callable[[str], bool] | None = None,
+    ):
+        self._tokenize, self._max, self._order = tokenize, max_chunks, order
         self._clear()
 
     def _clear(self) -> None:
@@ -32,6 +38,8 @@ class ChunkTable:
             self._clear()
         new = list(set(chunks).difference(self._code))
         if new:
+            if self._order:
+                new.sort(key=self._order)
             ids, lengths = self._tokenize(new)
             self._code.update(zip(new, range(len(self._code), len(self._code) + len(new)), strict=True))
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])

@@ -8,11 +8,15 @@ and how often each occurs; every piece then finds its place from its rank among
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
@@ -26,29 +30,65 @@ from sheetfold.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Texts are split into chunks in runs of about this many characters.
-_RUN_CHARS = 1 << 20
+# Texts are split into words in runs of about this many bytes.
+_RUN_BYTES = 1 << 21
 
 
 class WordCodec:
-    """Token ids of texts with a tokenizer that drops white space, so that words are tokenised alone."""
+    """Token ids of texts with a tokenizer that drops white space, so that words are tokenised alone.
+
+    A word of letters before punctuation is two parts, which the tokenizer never joins and which occur in many
+    words; A-Z in it count as a-z, as they do for the tokenizer. Any other word is one part.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._table = ChunkTable(self._tokenize)
-
-    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words as one text, dealt to the words by where each token starts in it."""
-        [found] = self._tokenizer.encode_batch([" ".join(words)], add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        vocabulary = self._tokenizer.get_vocab()
+        self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._words, self._parts = ChunkTable(self._split), ChunkTable(self._tokenize, order=str.isalpha)
+
+    def _tokenize(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, those of letters alone last, and the number of ids of each."""
+        letters = bisect_left(parts, True, key=str.isalpha)
+        found = [self._any_parts(parts[:letters]), self._letter_parts(parts[letters:])]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _letter_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each part gives at least one closing token, so if there are as many as parts, each closes its part."""
+        [found] = self._tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)
+        ids = np.array(found.ids, np.int32)
+        last = np.flatnonzero(self._closes[ids])
+        return (ids, np.diff(last, prepend=-1)) if len(last) == len(parts) else self._any_parts(parts)
+
+    def _any_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts as one text, dealt to the parts by where each token starts in it."""
+        [found] = self._tokenizer.encode_batch([" ".join(parts)], add_special_tokens=False)
+        starts = np.cumsum([0, *(len(part) + 1 for part in parts)])
         at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
         return np.array(found.ids, np.int32), np.diff(np.searchsorted(at, starts))
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        codes, _ = self._table.codes([word for words in split for word in words])
-        ids, ends = self._table.join(codes)
-        bounds = np.append(0, ends)[np.cumsum([0, *map(len, split)])]
+    def _split(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, in order, and the number of ids of each."""
+        parts = []
+        for word in words:
+            stem = word.rstrip(punctuation)
+            # A few letters become a letter and a mark for the tokenizer, which would join the punctuation.
+            if stem.isalpha() and (stem.isascii() or normalize("NFC", stem).lower().isalpha()):
+                parts.append(stem.lower() if stem.isascii() else stem)
+                parts.append(word[len(stem) :])
+            else:
+                parts.append(word)
+                parts.append("")
+        ids, ends = self._parts.join(self._parts.codes(parts)[0])
+        return ids, np.diff(ends[1::2], prepend=0)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        distinct = split.flatten().dictionary_encode()
+        codes, _ = self._words.codes(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, ends = self._words.join(codes[distinct.indices.to_numpy()])
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))]
         for start, end in zip(bounds[:-1], bounds[1:], strict=True):
             yield ids[start:end]
 
@@ -83,20 +123,17 @@ def token_pieces(
         schema = schema.add("ids", ArrayType(IntegerType(), False))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        codec, rows, out, run, chars = _codec(definition), [], [], [], 0
-        texts = [x or "" for x in batch.column(1).to_pylist()]
-        for row, text in enumerate(texts):
-            run.append(text)
-            chars += len(text)
-            if chars < _RUN_CHARS and row + 1 < len(texts):
-                continue
-            for at, ids in enumerate(codec.encode(run), row + 1 - len(run)):
+        codec, rows, out = _codec(definition), [], []
+        texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
+        size = np.cumsum(pc.binary_length(texts).to_numpy()) // _RUN_BYTES
+        runs = [0, *(np.flatnonzero(np.diff(size)) + 1), len(texts)]
+        for first, stop in zip(runs[:-1], runs[1:], strict=True):
+            for at, ids in enumerate(codec.encode(texts[first:stop]), first):
                 ids = np.append(ids, end_id).astype("<i4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     rows.append(at)
                     out.append((piece, start, len(part), zlib.crc32(part.tobytes()), *([part] if with_ids else [])))
-            run, chars = [], 0
         columns = [pa.array(x, pa.list_(pa.int32()) if i == 4 else pa.int64()) for i, x in enumerate(zip(*out, strict=True))]
         columns[0] = columns[0].cast(pa.int32())
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns], names=schema.names)

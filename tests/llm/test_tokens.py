@@ -5,10 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from sheetfold.llm.packing import best_two_fit, pack_documents, token_pieces
+from sheetfold.llm.packing import WordCodec, best_two_fit, pack_documents, token_pieces
 from sheetfold.llm.pieces import PieceCodec, encode_pieces
 from sheetfold.llm.tokenfiles import tokenizer_file
 from tests.llm.conftest import by_key
@@ -56,6 +57,17 @@ def test_packing_places_every_piece_once_without_gaps(texts):
     assert pack_documents(texts([])).count() == 0
 
 
+def test_word_parts_give_the_ids_of_whole_texts():
+    path = tokenizer_file("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        codec = WordCodec(file.read())
+    draw = random.Random(3)
+    marks = ["<|endoftext|>", "<|ENDOFTEXT|>b,", "it's", "don't'", "H\u0331a", "İ.", "ΑΣ.", "\u0958,", "École!", "a),", "12,3", "...", "x_", "\ty\r", "日本語。", "", "\n"]
+    texts = ["", *marks, *("".join(draw.choice([*marks, " ", "a", "."]) for _ in range(draw.randint(0, 9))) for _ in range(2000))]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in codec.encode(pa.array(texts, pa.large_string()))] == expected
+
+
 def test_two_smaller_documents_replace_the_smallest_one():
     counts = np.zeros(11, int)
     counts[[6, 3, 2]] = 1, 1, 2  # greedy: 6 + 3, and a gap of 1 that 6 + 2 + 2 fills
