@@ -151,9 +151,12 @@ def _reached(linked: np.ndarray) -> np.ndarray:
 
 
 def _linked_in_blocks(members: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """Links between the ``members`` (``band``, ``node``, ``component``, ``blocks``) of each band, compared in full.
+    """Links between the members of each band that are in different components, compared in full.
 
-    Returns links that join all texts of a block that are similar, directly or through others.
+    ``members`` has ``band``, ``node`` and ``component``, the band's ``largest`` component, and the number of
+    ``blocks`` for that one and of ``other_blocks`` for the rest. Blocks of the largest component meet only those
+    of the rest, as its own members are joined already. Returns links that join all texts of two blocks that are
+    similar, directly or through others.
     """
     ship_package(members.sparkSession)
 
@@ -179,8 +182,10 @@ def _linked_in_blocks(members: DataFrame, texts: DataFrame, percent: int, size:
         node = group["node"].combine_chunks()
         return pa.table({"a": node.take(pa.array(joined)), "b": node.take(pa.array(first[joined]))})
 
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    joined, key = F.col("component") == F.col("largest"), F.xxhash64("node")
+    own = F.when(joined, F.col("other_blocks") + F.pmod(key, "blocks")).otherwise(F.pmod(key, "other_blocks"))
+    last = F.col("other_blocks") - 1 + F.when(joined, 0).otherwise(F.col("blocks"))
+    dealt = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
     dealt = dealt.select("band", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     return dealt.join(texts, "node").groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary")
 
@@ -194,7 +199,7 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "d
     component. Rows with null keys take part, but only a key that isn't null can name a component.
 
     Texts of a band's group are compared with one chosen member. Where the group then still spans several
-    components, its texts meet in blocks of about ``block``, every block with every other, which settles all pairs.
+    components, its texts meet in blocks of about ``block``, which settles all pairs not yet in one component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     node = F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("node")
@@ -209,9 +214,10 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "d
     links = _confirmed(_likely(pairs, sketches, percent / 100), texts, percent, size).checkpoint()
     found = connect(links)
     named = open_.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    blocks_ = F.ceil(F.col("members") / block)
-    unsure = named.join(split.where("low != high").select("band", blocks_.alias("blocks")), "band")
+    sizes = named.groupBy("band", "component").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("members")).where("members > top.n")
+    blocks_, others = F.ceil(F.col("top.n") / block), F.ceil((F.col("members") - F.col("top.n")) / block)
+    unsure = named.join(split.select("band", F.col("top.component").alias("largest"), blocks_.alias("blocks"), others.alias("other_blocks")), "band")
     groups = connect(links.union(_linked_in_blocks(unsure, texts, percent, size).checkpoint()))
     rows = docs.select(key, node).join(sketches.select("node", "n_shingles"), "node")
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
