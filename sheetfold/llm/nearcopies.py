@@ -153,8 +153,8 @@ def _reached(linked: np.ndarray) -> np.ndarray:
 def _linked_in_blocks(members: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """Links between the members of each band that are in different components, compared in full.
 
-    ``members`` has ``band``, ``node`` and ``component``, the band's ``largest`` component, and the number of
-    ``blocks`` for that one and of ``other_blocks`` for the rest. Blocks of the largest component meet only those
+    ``members`` has ``band``, ``node`` and ``component``, the band's ``largest`` component or null, and the number
+    of ``blocks`` for that one and of ``other_blocks`` for the rest. Blocks of the largest component meet only those
     of the rest, as its own members are joined already. Returns links that join all texts of two blocks that are
     similar, directly or through others.
     """
@@ -182,8 +182,8 @@ def _linked_in_blocks(members: DataFrame, texts: DataFrame, percent: int, size:
         node = group["node"].combine_chunks()
         return pa.table({"a": node.take(pa.array(joined)), "b": node.take(pa.array(first[joined]))})
 
-    joined, key = F.col("component") == F.col("largest"), F.xxhash64("node")
-    own = F.when(joined, F.col("other_blocks") + F.pmod(key, "blocks")).otherwise(F.pmod(key, "other_blocks"))
+    joined, key = F.col("component").eqNullSafe(F.col("largest")), F.xxhash64("node")
+    own = F.when(joined, F.col("other_blocks") + F.pmod(key, F.greatest("blocks", F.lit(1)))).otherwise(F.pmod(key, "other_blocks"))
     last = F.col("other_blocks") - 1 + F.when(joined, 0).otherwise(F.col("blocks"))
     dealt = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
     dealt = dealt.select("band", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -216,8 +216,13 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "d
     named = open_.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = named.groupBy("band", "component").agg(F.count("*").alias("n"))
     split = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("members")).where("members > top.n")
-    blocks_, others = F.ceil(F.col("top.n") / block), F.ceil((F.col("members") - F.col("top.n")) / block)
-    unsure = named.join(split.select("band", F.col("top.component").alias("largest"), blocks_.alias("blocks"), others.alias("other_blocks")), "band")
+    # A group that fits one block is compared there as a whole, without a largest component of its own.
+    apart = F.when(F.col("members") > block, F.col("top.n")).otherwise(0)
+    split = split.select(
+        "band", F.when(apart > 0, F.col("top.component")).alias("largest"),
+        F.ceil(apart / block).alias("blocks"), F.ceil((F.col("members") - apart) / block).alias("other_blocks"),
+    )
+    unsure = named.join(split, "band")
     groups = connect(links.union(_linked_in_blocks(unsure, texts, percent, size).checkpoint()))
     rows = docs.select(key, node).join(sketches.select("node", "n_shingles"), "node")
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
