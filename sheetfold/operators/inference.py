@@ -210,7 +210,8 @@ ERROR_CLASSES = ("bad_key", "unknown_model", "quota", "other", "unsupported_prov
 
 def model_error_rates(model_calls: DataFrame) -> DataFrame:
     """Per (provider, model): calls, failures, failure share and failures per error class."""
-    calls = distinct_calls(model_calls).select(
+    # Only these columns are shuffled, not the replies; call_id keeps different calls apart.
+    calls = distinct_calls(model_calls.select("call_id", "provider", "model", "error_text")).select(
         "provider", "model", "error_text",
         F.when(F.col("error_text").isNotNull(), classify_model_error(F.col("provider"), F.col("error_text"))).alias("error_class"),
     )
