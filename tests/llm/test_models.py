@@ -47,6 +47,22 @@ def test_base_scores_follow_word_counts_with_and_without_the_table(texts):
     assert score_texts(texts(docs), texts([])).count() == 4
 
 
+def test_tree_scores_use_all_sequences_whatever_tasks_hold(texts):
+    draw = random.Random(4)
+    make = lambda n: ["".join(draw.choice(["the ", "cat", "é", "\n", "Sat "]) for _ in range(draw.randint(0, 30))) for _ in range(n)]
+    train, docs = make(60), [*make(20), "never seen: xyz", None]
+    [block] = blocks(pa.array(train))
+    codes, counts = zip(*(np.unique(sequences(block)[1] & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(6)), strict=True)
+    tree = ContextTree(list(codes), list(counts))
+    for most in (1 << 20, 50, 0):
+        found = by_key(score_texts(texts(list(enumerate(docs))), texts(list(enumerate(train))), max_sequences=most))
+        for key, text in enumerate(docs):
+            [block] = blocks(pa.array([text], pa.string()))
+            expected = tree.log_chances(sequences(block)[1]).sum()
+            assert found[key]["score"] == pytest.approx(expected / math.log(10), rel=1e-5)
+            assert found[key]["bits_per_byte"] == pytest.approx(-expected / math.log(2) / (len((text or "").encode()) + 1), rel=1e-5)
+
+
 def test_languages_are_told_apart_on_new_texts(spark, texts):
     draw = random.Random(2)
     words = {"en": ["the", "house", "with", "water"], "de": ["das", "haus", "mit", "wasser"]}
