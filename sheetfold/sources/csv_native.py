@@ -1,6 +1,6 @@
 """Read folders of CSV files with Spark's own CSV reader, grouped by dialect.
 
-Each file's first bytes are probed on executors (charset, delimiter, header). Files sharing a
+Each file's start is probed on executors (charset, delimiter, and the header to its end). Files sharing a
 dialect are read by one ``spark.read.csv`` with an all-string schema, so large files are parsed by
 the JVM reader as a stream instead of being held whole in a Python task. Files the native reader
 cannot reproduce exactly (a charset it refuses, rows longer than the header, no data rows) are
@@ -9,6 +9,7 @@ returned for the per-file Python reader, which also produces their read errors.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 from collections.abc import Iterator
@@ -21,11 +22,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sheetfold.session import ship_package
 from sheetfold.sources import csvfiles
 
-# Bytes read from the start of each file to learn its dialect.
+# Bytes read from the start of each file to learn its charset and delimiter; the header may be longer.
 PROBE_BYTES = 64 * 1024
 # Charsets the JVM CSV reader accepts, by the names the probe reports.
 NATIVE_CHARSETS = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "utf-16": "UTF-16", "latin-1": "ISO-8859-1", "iso8859-1": "ISO-8859-1"}
 OVERFLOW = "_overflow"
+# Columns that a row may have beyond its header before the JVM reader gives up on the whole read.
+SPARE_COLUMNS = 20_480
 
 PROBE_SCHEMA = "path string, encoding string, delimiter string, header array<string>, native boolean"
 
@@ -36,9 +39,9 @@ def _probe_one(path: str, fs, local: str) -> tuple:
     encoding, _ = csvfiles.detect_encoding(head)
     charset = NATIVE_CHARSETS.get(encoding)
     try:
-        text = csvfiles.decode_for_sniffing(head)
-        delimiter = csvfiles.detect_delimiter(text)
-        first = next(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"', doublequote=True, strict=True), None)
+        delimiter = csvfiles.detect_delimiter(codecs.getincrementaldecoder(encoding)("replace").decode(head))
+        with fs.open_input_stream(local) as fh, io.TextIOWrapper(fh, encoding, newline="") as text:
+            first = next(csv.reader(text, delimiter=delimiter, quotechar='"', doublequote=True, strict=True), None)
     except (csv.Error, UnicodeDecodeError):
         return path, encoding, None, None, False
     native = charset is not None and first is not None and len(first) >= 2
@@ -78,6 +81,7 @@ def read_dialect_group(spark: SparkSession, paths: list[str], charset: str, deli
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("maxColumns", width + SPARE_COLUMNS)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

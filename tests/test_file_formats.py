@@ -6,6 +6,7 @@ from xml.etree import ElementTree
 from sheetfold.operators.profile import approx_distinct_rows
 from sheetfold.sinks.texts import write_texts
 from sheetfold.sinks.xlsx import _cell_xml
+from sheetfold.sources.csv_native import read_dialect_group, probe_csv_files
 from sheetfold.sources.decoders import _paragraph_text, text_layer_pages
 from sheetfold.sources.workbooks import _rich_text, number_text
 from sheetfold.streaming.jobs import DocumentIngestStream
@@ -26,6 +27,20 @@ def test_pdf_strings_hold_balanced_parentheses():
     assert text_layer_pages(data) == ["Total (neto (2)) 2024\na (b)c)"]
 
 
+def test_csv_headers_are_read_whole_whatever_their_length(spark, tmp_path):
+    wide = [f"año {i} " + "x" * 90 for i in range(800)]
+    # The 65,536th byte of the second file is the first half of a character.
+    files = {"wide.csv": ",".join(wide) + "\n" + ",".join("1" for _ in wide) + "\n", "split.csv": "año,b\n" + "x" * 65_528 + "é,2\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert files["split.csv"].encode()[65_535:65_537] == "é".encode()
+    found = {os.path.basename(r["path"]): r for r in probe_csv_files(spark.createDataFrame([(f"{tmp_path}/{name}",) for name in files], "path string")).collect()}
+    assert found["wide.csv"]["header"] == wide and found["split.csv"]["header"] == ["año", "b"]
+    assert all(r["native"] and r["encoding"] == "utf-8" for r in found.values())
+    [row] = read_dialect_group(spark, [f"{tmp_path}/wide.csv"], "UTF-8", ",", len(wide)).collect()
+    assert row["cells"] == ["1"] * len(wide) and not row["overflow"]
+
+
 def test_whole_numbers_keep_all_digits():
     assert [number_text(x) for x in ("9007199254740993", "-5", "2.50", "3.0", "x")] == ["9007199254740993", "-5", "2.5", "3", "x"]
 
