@@ -13,8 +13,6 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-from sheetfold.sources.decoders import MAX_PART_BYTES
-
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -41,18 +39,18 @@ def number_text(raw: str) -> str:
     return repr(value)
 
 
-def _part(zf: zipfile.ZipFile, name: str) -> bytes:
-    info = zf.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise ValueError(f"{name} is larger than {MAX_PART_BYTES} bytes uncompressed")
-    return zf.read(name)
-
-
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    root = ElementTree.fromstring(_part(zf, "xl/sharedStrings.xml"))
-    return [_rich_text(si) for si in root.findall(_NS + "si")]
+    out: list[str] = []
+    with zf.open("xl/sharedStrings.xml") as stream:
+        events = ElementTree.iterparse(stream, events=("start", "end"))
+        _, root = next(events)
+        for event, el in events:
+            if event == "end" and el.tag == _NS + "si":
+                out.append(_rich_text(el))
+                root.clear()
+    return out
 
 
 def _rich_text(item: ElementTree.Element) -> str:
@@ -62,8 +60,8 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 def _sheet_paths(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(sheet name, part path) in workbook order."""
-    wb = ElementTree.fromstring(_part(zf, "xl/workbook.xml"))
-    rels = ElementTree.fromstring(_part(zf, "xl/_rels/workbook.xml.rels"))
+    wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.findall(_PKG_REL + "Relationship")}
     out = []
     for sheet in wb.iter(_NS + "sheet"):

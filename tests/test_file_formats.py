@@ -1,14 +1,16 @@
 """Hand-written files with hand-written expected text."""
 
+import io
 import os
+import zipfile
 from xml.etree import ElementTree
 
 from sheetfold.operators.profile import approx_distinct_rows
 from sheetfold.sinks.texts import write_texts
 from sheetfold.sinks.xlsx import _cell_xml
 from sheetfold.sources.csv_native import read_dialect_group, probe_csv_files
-from sheetfold.sources.decoders import _paragraph_text, text_layer_pages
-from sheetfold.sources.workbooks import _rich_text, number_text
+from sheetfold.sources.decoders import _paragraph_text, docx_text, text_layer_pages
+from sheetfold.sources.workbooks import _rich_text, _shared_strings, number_text
 from sheetfold.streaming.jobs import DocumentIngestStream
 from sheetfold.streaming.sources import table_stream
 
@@ -27,6 +29,28 @@ def test_pdf_strings_hold_balanced_parentheses():
     assert text_layer_pages(data) == ["Total (neto (2)) 2024\na (b)c)"]
 
 
+def large_package(part, start, end):
+    """A zip package with one part of over 512 MiB, most of it comments."""
+    data, comment = io.BytesIO(), b"<!--" + b" " * 8185 + b"-->"
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as zf, zf.open(part, "w", force_zip64=True) as stream:
+        stream.write(start.encode())
+        for _ in range(66):
+            stream.write(comment * 1000)
+        stream.write(end.encode())
+    return data.getvalue()
+
+
+def test_large_word_documents_are_read():
+    start = f"<w:document {W}><w:body><w:p><w:r><w:t>Uno</w:t></w:r></w:p><w:tbl><w:tr><w:tc><w:p><w:r><w:t>celda</w:t></w:r></w:p></w:tc></w:tr></w:tbl>"
+    assert docx_text(large_package("word/document.xml", start, "<w:p><w:r><w:t>Dos</w:t></w:r></w:p></w:body></w:document>")) == "Uno\nDos"
+
+
+def test_large_shared_strings_are_read():
+    data = large_package("xl/sharedStrings.xml", f"<sst {S}><si><t>uno</t></si>", "<si><r><t>d</t></r><r><t>os</t></r></si></sst>")
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        assert _shared_strings(zf) == ["uno", "dos"]
+
+
 def test_csv_headers_are_read_whole_whatever_their_length(spark, tmp_path):
     wide = [f"año {i} " + "x" * 90 for i in range(800)]
     # The 65,536th byte of the second file is the first half of a character.
