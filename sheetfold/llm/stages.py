@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline: each takes documents and returns those that go on, with the same columns.
 
-Documents without text have no language, so the first stage drops them. Columns that a table has beside the usual
+Documents without letters have no language, so the first stage drops them. Columns that a table has beside the usual
 ones pass through, whatever their names.
 """
 
@@ -33,13 +33,16 @@ def _keep(docs: DataFrame, wanted: Callable[[Block], np.ndarray]) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those whose language is less sure than the calibrated threshold."""
+    """Drop documents without letters, and those whose language is less sure than the calibrated threshold.
+
+    When no document with text names its language, there is no model, and all documents with letters stay.
+    """
     model = fit_languages(docs)
 
     def sure(block: Block) -> np.ndarray:
         return model.probabilities(block).max(axis=1) >= model.least
 
-    return _keep(docs, sure) if model else docs.limit(0)
+    return _keep(docs, sure) if model else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

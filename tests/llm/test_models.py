@@ -12,6 +12,7 @@ from sheetfold.llm.contexttree import ContextTree, sequences
 from sheetfold.llm.grades import fit_grades, grade_documents
 from sheetfold.llm.languages import fit_languages, predict_languages
 from sheetfold.llm.scoring import score_texts
+from sheetfold.llm.stages import keep_identified
 from sheetfold.llm.textbytes import blocks
 from sheetfold.llm.urls import ALLOW, BLOCK, Rule, Segmenter, judge_urls
 from tests.llm.conftest import by_key
@@ -74,6 +75,11 @@ def test_languages_are_told_apart_on_new_texts(spark, texts):
     assert by_key(predict_languages(texts([(1, "a")]), None))[1]["lang_pred"] == "und"
 
 
+def test_documents_stay_when_none_names_its_language(spark):
+    docs = spark.createDataFrame([(1, "a house", None), (2, "12 !", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert [row["doc_id"] for row in keep_identified(spark, docs, "").collect()] == [1]
+
+
 def test_grades_order_new_texts(spark, texts):
     draw = random.Random(3)
     # Made-up ratings: "vile" marks the worst grade, shouting the middle one.
