@@ -1,6 +1,7 @@
 """Language, quality, language-model and URL models on small made-up corpora."""
 
 import collections
+import itertools
 import math
 import random
 
@@ -14,7 +15,7 @@ from sheetfold.llm.languages import fit_languages, predict_languages
 from sheetfold.llm.scoring import score_texts
 from sheetfold.llm.stages import keep_identified
 from sheetfold.llm.textbytes import blocks
-from sheetfold.llm.urls import ALLOW, BLOCK, Rule, Segmenter, judge_urls
+from sheetfold.llm.urls import ALLOW, BLOCK, Rule, Segmenter, judge_urls, page_words
 from tests.llm.conftest import by_key
 
 
@@ -104,3 +105,14 @@ def test_longest_url_rule_wins_and_words_judge_the_rest(spark):
     assert [found[i]["rule"] for i in range(8)] == ["org/", "bad.org/x/", "org/", "spam.com/", None, None, None, None]
     assert [found[i]["verdict"] for i in range(5)] == [ALLOW, BLOCK, ALLOW, BLOCK, BLOCK]
     assert (found[0]["host"], found[0]["path"], found[5]["host"], found[6]["path"]) == ("a.org", "/p", "", "")
+
+
+def test_rare_words_split_hosts_and_judge_urls(spark):
+    names = ["".join(x) for x in itertools.islice(itertools.product("bcdfghjk", repeat=6), 50_000)]
+    pages = spark.createDataFrame([(" ".join([*names, *names, "<b>zebra</b> quagga"]),)], "html string")
+    rules = (Rule(ALLOW, "fine.org/"), Rule(BLOCK, "quagga.org/"))
+    urls = spark.createDataFrame(list(enumerate(["http://fine.org/", "http://quagga.org/", "http://zebraquagga.org/", "http://zebra.org/"])), "page_id long, url string")
+    for most in (50_000, 1):
+        found = {r["page_id"]: r for r in judge_urls(urls, rules, page_words(pages), max_words=most).collect()}
+        assert [found[i]["verdict"] for i in range(4)] == [ALLOW, BLOCK, BLOCK, ALLOW]
+        assert found[2]["score"] == pytest.approx(math.log(1 / 2))
