@@ -16,8 +16,9 @@ from sheetfold.sources.tables import read_table
 # Cells of the table in a fingerprint, and of those tried after it; each a multiple of three.
 SIZES = (30, 60, 120, 240, 480, 960, 1920)
 ROUNDS = 12
-# A paragraph is a line, cut after every fourth sentence.
-PARAGRAPH = r"[^\n.]+(?:\.+[^\n.]+){0,3}"
+# A paragraph is one sentence of a line. From its hundredth character on, a sentence is cut after each word of five
+# characters, or after a character from the first part of the CJK ideographs: places that an edit elsewhere leaves alone.
+PARAGRAPH = r"[^\s.!?。！？][^\n.!?。！？]{0,99}(?:(?![^\n.!?。！？])|[^\n.!?。！？]*?(?:(?<=\s\S{5}\s)|(?<=[\u4e00-\u51ff])|(?![^\n.!?。！？])))"
 
 _CELLS = """
 transform(sequence(0L, {size} - 1L), at -> aggregate(

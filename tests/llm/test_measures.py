@@ -48,6 +48,18 @@ def test_sketches_recover_which_paragraphs_differ(spark):
         assert row["near"] == (len(a & b) / len(a | b) if a | b else 1)
 
 
+def test_versions_of_short_and_unpunctuated_texts_share_paragraphs(spark):
+    draw = random.Random(8)
+    run = lambda n: " ".join("".join(draw.choice("abcdefg") for _ in range(draw.randint(1, 9))) for _ in range(n))
+    ideographs = lambda n: "".join(chr(draw.randrange(0x4E00, 0x6000)) for _ in range(n))
+    same, more, far = run(300), ideographs(600), run(300)
+    rows = [("One cat. Two dogs. Three", "One cat. Two birds"), (f"{same} {run(200)}", f"{same} {run(200)}"), (f"{run(90)} {same}", f"{run(70)} {same}"), (more + ideographs(300), more + ideographs(300)), (same, far), ("A b. ", "C d. ")]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id int, a string, b string")
+    frame = frame.select("id", paragraph_digests(frame.a).alias("x"), paragraph_digests(frame.b).alias("y")).select("*", differing("x", "y").alias("d"))
+    near = {row["id"]: row["near"] for row in frame.select("id", likeness("x", "d").alias("near")).collect()}
+    assert all(near[i] > 0.2 for i in range(4)) and near[4] == near[5] == 0
+
+
 def test_next_text_follows_the_key_and_wraps_around(texts):
     keys = [5, 90, 7, 1000, 6, 12]
     found = {r["doc_id"]: r["next_text"] for r in with_next(texts([(k, f"t{k}") for k in keys]), ["text"]).collect()}
