@@ -20,11 +20,15 @@ ROUNDS = 12
 # characters, or after a character from the first part of the CJK ideographs: places that an edit elsewhere leaves alone.
 PARAGRAPH = r"[^\s.!?。！？][^\n.!?。！？]{0,99}(?:(?![^\n.!?。！？])|[^\n.!?。！？]*?(?:(?<=\s\S{5}\s)|(?<=[\u4e00-\u51ff])|(?![^\n.!?。！？])))"
 
+# Each digest is hashed once, whatever the number of cells.
 _CELLS = """
-transform(sequence(0L, {size} - 1L), at -> aggregate(
-  filter({digests}, d -> pmod(xxhash64(d, at % 3), {size} div 3) = at div 3),
-  named_struct('n', 0L, 'key', 0L, 'check', 0L),
-  (cell, d) -> named_struct('n', cell.n + 1L, 'key', cell.key ^ d, 'check', cell.check ^ xxhash64(d))))"""
+transform(
+  array(transform({digests}, d -> named_struct('key', d, 'check', xxhash64(d), 'rows', array(
+    pmod(xxhash64(d, 0L), {size} div 3), pmod(xxhash64(d, 1L), {size} div 3), pmod(xxhash64(d, 2L), {size} div 3))))),
+  items -> transform(sequence(0, {size} - 1), at -> aggregate(
+    filter(items, i -> i.rows[at % 3] = at div 3),
+    named_struct('n', 0L, 'key', 0L, 'check', 0L),
+    (cell, i) -> named_struct('n', cell.n + 1L, 'key', cell.key ^ i.key, 'check', cell.check ^ i.check))))[0]"""
 
 # One round: take every paragraph that is alone in a cell out of all its cells, and count it for its version.
 _PEEL = """
