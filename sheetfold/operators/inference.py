@@ -12,13 +12,13 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sheetfold.functions.labels import classify_model_error
 from sheetfold.functions.text import strip_ws
-from sheetfold.operators.documents import SUMMARY_EXCERPT_CHARS, first_by_order
+from sheetfold.operators.documents import SUMMARY_EXCERPT_CHARS
 from sheetfold.session import ship_package
 
 SUMMARY_MAX_TOKENS = 1200
@@ -116,17 +116,32 @@ def distinct_turns(chat_turns: DataFrame) -> DataFrame:
     return chat_turns.select("conv_id", "turn", "role", "text").distinct()
 
 
+def last_turns(turns: Column, messages: int = HISTORY_MESSAGES) -> Column:
+    """The last few of an array of turns in order."""
+    return F.slice(turns, F.greatest(F.size(turns) - (messages - 1), F.lit(1)), messages)
+
+
+def rendered(turns: str) -> Column:
+    """An array of turns as 'label: text' lines; '' for none."""
+
+    def line(turn: Column) -> Column:
+        label = F.when(turn["role"] == "user", USER_LABEL).otherwise(ASSISTANT_LABEL)
+        return F.concat(label, F.lit(": "), turn["text"], F.lit("\n"))
+
+    return F.array_join(F.transform(turns, line), "")
+
+
+def recent_turns(chat_turns: DataFrame, messages: int = HISTORY_MESSAGES) -> DataFrame:
+    """Per conversation its last ``messages`` turns, oldest first, as the array ``ends``."""
+    latest_first = Window.partitionBy("conv_id").orderBy(F.col("turn").desc())
+    ranked = distinct_turns(chat_turns).withColumn("_rn", F.row_number().over(latest_first)).where(F.col("_rn") <= messages)
+    return ranked.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("ends"))
+
+
 def recent_history(chat_turns: DataFrame, messages: int = HISTORY_MESSAGES) -> DataFrame:
     """Per conversation the last ``messages`` turns, oldest first, as 'label: text' lines."""
-    turns = distinct_turns(chat_turns)
-    latest_first = Window.partitionBy("conv_id").orderBy(F.col("turn").desc())
-    ranked = turns.withColumn("_rn", F.row_number().over(latest_first)).where(F.col("_rn") <= messages)
-    label = F.when(F.col("role") == "user", F.lit(USER_LABEL)).otherwise(F.lit(ASSISTANT_LABEL))
-    line = F.concat(label, F.lit(": "), F.col("text"), F.lit("\n"))
-    return ranked.groupBy("conv_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("turn", line.alias("line")))), lambda x: x["line"]), "").alias("history"),
-        F.count(F.lit(1)).cast("int").alias("messages"),
-    )
+    ends = recent_turns(chat_turns, messages)
+    return ends.select("conv_id", rendered("ends").alias("history"), F.size("ends").alias("messages"))
 
 
 def queued_questions(question_queue: DataFrame) -> DataFrame:
@@ -145,42 +160,41 @@ def question_errors(questions: DataFrame, budget: DataFrame) -> DataFrame:
     return q.select("question_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def qa_prompts(questions: DataFrame, context: DataFrame, budget: DataFrame, history: DataFrame) -> DataFrame:
-    """Per answerable question: the prompt of documents, recent history and the question."""
-    ok = budget.where(~F.col("over_budget")).select("collection")
-    q = (
-        questions.where(F.col("q") != "")
-        .join(ok, "collection", "left_semi")
-        .join(context.select("collection", "context"), "collection")
-        .join(history.select("conv_id", "history"), "conv_id", "left")
-    )
+def answerable(questions: DataFrame, budget: DataFrame) -> DataFrame:
+    """Questions that can be sent: not blank, about a collection with text within its budget."""
+    return questions.where(F.col("q") != "").join(budget.where(~F.col("over_budget")).select("collection"), "collection", "left_semi")
+
+
+def with_prompts(questions: DataFrame, context: DataFrame) -> DataFrame:
+    """Add prompt, system and max_tokens to questions that have q, collection and history (null for none)."""
     prompt = F.concat(
         F.lit(QA_DOCUMENTS_HEADING + "\n"), F.col("context"), F.lit("\n\n"),
         F.lit(QA_HISTORY_HEADING + "\n"), F.coalesce("history", F.lit("")), F.lit("\n"),
         F.lit(QA_QUESTION_HEADING), F.col("q"),
     )
-    return q.select(
-        "question_id", "conv_id", "collection", "q", "asked_at", prompt.alias("prompt"), F.lit(ANSWER_MAX_TOKENS).alias("max_tokens")
-    )
+    return questions.join(context.select("collection", "context"), "collection").withColumns(
+        {"prompt": prompt, "system": F.lit(QA_SYSTEM_PROMPT), "max_tokens": F.lit(ANSWER_MAX_TOKENS)}
+    ).drop("context")
 
 
-def next_question_per_conversation(prompts: DataFrame) -> DataFrame:
-    """One question per conversation and run: the earliest asked, ties by question_id."""
-    return first_by_order(prompts, ["conv_id"], ["asked_at", "question_id"])
+def qa_prompts(questions: DataFrame, context: DataFrame, budget: DataFrame, history: DataFrame) -> DataFrame:
+    """Per answerable question: the prompt of documents, recent history and the question."""
+    known = answerable(questions, budget).join(history.select("conv_id", "history"), "conv_id", "left")
+    return with_prompts(known, context).select("question_id", "conv_id", "collection", "q", "asked_at", "prompt", "max_tokens")
 
 
-def append_chat_turns(chat_turns: DataFrame, answered: DataFrame) -> DataFrame:
-    """Rows to append after successful answers: (conv_id, m+1, 'user', q), (conv_id, m+2, 'assistant', answer).
+def places_in_line(questions: DataFrame) -> DataFrame:
+    """Number each conversation's questions from 1, the earliest asked first, ties by question_id (``place``)."""
+    line = Window.partitionBy("conv_id").orderBy("asked_at", "question_id")
+    return questions.select("question_id", "conv_id", "collection", "q", F.row_number().over(line).alias("place"))
 
-    ``answered`` has conv_id, q and answer; m is the conversation's highest turn (0 without turns).
-    """
-    last = distinct_turns(chat_turns).groupBy("conv_id").agg(F.max("turn").alias("m"))
-    a = answered.join(last, "conv_id", "left").withColumn("m", F.coalesce("m", F.lit(0)).cast("long"))
-    pair = F.array(
-        F.struct((F.col("m") + 1).alias("turn"), F.lit("user").alias("role"), F.col("q").alias("text")),
-        F.struct((F.col("m") + 2).alias("turn"), F.lit("assistant").alias("role"), F.col("answer").alias("text")),
+
+def answer_turns(turns: Column, question: Column, answer: Column) -> Column:
+    """The two turns that an answer adds to a conversation whose highest turn is ``turns``."""
+    return F.array(
+        F.struct((turns + 1).alias("turn"), F.lit("user").alias("role"), question.alias("text")),
+        F.struct((turns + 2).alias("turn"), F.lit("assistant").alias("role"), answer.alias("text")),
     )
-    return a.select("conv_id", F.explode(pair).alias("t")).select("conv_id", "t.turn", "t.role", "t.text")
 
 
 def suggested_questions(context: DataFrame) -> DataFrame:

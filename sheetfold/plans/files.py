@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetfold.session import local_path
+
 
 class HadoopFiles:
     """Existence checks, listing, mkdirs and atomic renames through the session's Hadoop config."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
+        self._jvm = jvm = spark.sparkContext._jvm
+        self._gateway, self._conf = spark.sparkContext._gateway, spark.sparkContext._jsc.hadoopConfiguration()
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -30,6 +37,50 @@ class HadoopFiles:
         """Atomic on HDFS and local file systems; False when the target exists or the move fails."""
         return bool(self._fs.rename(self._Path(src), self._Path(dst)))
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_new(self, path: str, text: str) -> bool:
+        """Create a small file with its whole content at once; False when ``path`` exists already.
+
+        Of several writers at the same time exactly one gets True, on local file systems and on those whose renames
+        are atomic (HDFS). Object stores without such renames need one writer at a time.
+        """
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        out = self._fs.create(self._Path(draft), False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+        try:
+            if local := local_path(path):
+                os.link(local_path(draft), local)
+            else:
+                self._move_new(draft, path)
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._fs.delete(self._Path(draft), False)
+
+    def _move_new(self, src: str, dst: str) -> None:
+        """Rename a file; FileExistsError when the target exists."""
+        source, target = self._Path(src), self._Path(dst)
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), self._conf)
+        no_options = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            context.rename(source, target, no_options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                raise FileExistsError(dst) from error
+            raise
+
     def delete_own(self, path: str) -> None:
         """Remove a folder this run created itself (never call it on user-supplied paths)."""
         self._fs.delete(self._Path(path), True)

@@ -8,6 +8,8 @@ from pyspark import cloudpickle
 
 from sheetfold.plans import assistant
 from sheetfold.plans import documents as J
+from sheetfold.plans.library import DocumentLibrary
+from sheetfold.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,8 +37,12 @@ def test_summaries_store_only_successes(spark, sf001, tmp_path):
             assert rows[key].summary is None and rows[key].error == FakeModel.ERRORS[digest[0]] and not rows[key].stored
         else:
             assert rows[key].summary == digest and rows[key].error is None and rows[key].stored
-    stored = {(r.collection, r.name) for r in spark.read.parquet(str(tmp_path / "summaries")).collect()}
-    assert stored == {k for k, r in rows.items() if r.stored}
+    before = {(r.collection, r.name) for r in read_table(spark, sf001, "summary_store").collect()}
+    stored = {(r.collection, r.name): r.summary for r in DocumentLibrary(spark, str(tmp_path)).summaries().collect()}
+    assert {k: v for k, v in stored.items() if k not in before} == {k: r.summary for k, r in rows.items() if r.stored}
+    # The next run sends only what failed.
+    again = assistant.summarize_pending_documents(spark, sf001, FakeModel, str(tmp_path)).collect()
+    assert {(r.collection, r.name) for r in again} == {k for k, r in rows.items() if not r.stored}
 
 
 def test_answers_append_turns_only_for_successes(spark, sf001, tmp_path):
