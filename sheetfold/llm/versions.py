@@ -2,68 +2,108 @@
 
 Each paragraph's digest is added to three cells of a small table that keeps counts and exclusive-or sums. The
 difference of two versions' tables holds only the paragraphs that differ. Cells with a single one give its digest,
-which is taken out of its other cells, and so on until all are known. When a table is too small for that, a larger
-one is tried. Everything is built from SQL functions, so it runs inside the scan or shuffle that delivers the texts.
+which is taken out of its other cells, and so on until all are known. The counts also tell how many paragraphs differ.
+When they are too many for one table, digests are dealt to groups of a few differences each, with a table for every
+group, so the work grows little faster than the text. Everything is built from SQL functions, so it runs inside the
+scan or shuffle that delivers the texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetfold.sources.tables import read_table
-
-# Cells of the table in a fingerprint, and of those tried after it; each a multiple of three.
-SIZES = (30, 60, 120, 240, 480, 960, 1920)
-ROUNDS = 12
+# Cells of the table in a fingerprint, and of those tried one after another for a group; each a multiple of three.
+SIZE = 30
+GROUP_SIZES = (15, 30, 60, 120)
+ROUNDS = 10
+# Differences that a group should have, and the most that are left to the fingerprints' tables alone.
+GROUP = 4
+FEW = 15
 # A paragraph is one sentence of a line. From its hundredth character on, a sentence is cut after each word of five
 # characters, or after a character from the first part of the CJK ideographs: places that an edit elsewhere leaves alone.
-PARAGRAPH = r"[^\s.!?。！？][^\n.!?。！？]{0,99}(?:(?![^\n.!?。！？])|[^\n.!?。！？]*?(?:(?<=\s\S{5}\s)|(?<=[\u4e00-\u51ff])|(?![^\n.!?。！？])))"
+SENTENCE_ENDS = r"[\n.!?。！？]+"
+LONGEST = 100
+PARAGRAPH = r"\S.{0,99}(?:$|.*?(?:(?<=\s\S{5}\s)|(?<=[\u4e00-\u51ff])|$))"
+
+# The cells of a digest d, one in each third of a table: cell i of the third r is number 3 * i + r.
+_ROWS = "array(pmod(xxhash64(d, 0L), {size} div 3), pmod(xxhash64(d, 1L), {size} div 3), pmod(xxhash64(d, 2L), {size} div 3))"
+
+# Digests of one version, each hashed once whatever the number of cells; {n} is 1, or -1 to subtract them.
+_ITEMS = "transform({digests}, d -> named_struct('n', {n}, 'key', d, 'check', xxhash64(d), 'rows', {rows}))"
 
-# Each digest is hashed once, whatever the number of cells.
 _CELLS = """
 transform(
-  array(transform({digests}, d -> named_struct('key', d, 'check', xxhash64(d), 'rows', array(
-    pmod(xxhash64(d, 0L), {size} div 3), pmod(xxhash64(d, 1L), {size} div 3), pmod(xxhash64(d, 2L), {size} div 3))))),
+  array({items}),
   items -> transform(sequence(0, {size} - 1), at -> aggregate(
     filter(items, i -> i.rows[at % 3] = at div 3),
     named_struct('n', 0L, 'key', 0L, 'check', 0L),
-    (cell, i) -> named_struct('n', cell.n + 1L, 'key', cell.key ^ i.key, 'check', cell.check ^ i.check))))[0]"""
+    (cell, i) -> named_struct('n', cell.n + i.n, 'key', cell.key ^ i.key, 'check', cell.check ^ i.check))))[0]"""
 
 # One round: take every paragraph that is alone in a cell out of all its cells, and count it for its version.
 _PEEL = """
 transform(
-  array(array_distinct(transform(
-    filter(state.cells, c -> abs(c.n) = 1 AND c.check = xxhash64(c.key)), c -> named_struct('n', c.n, 'key', c.key)))),
-  found -> named_struct(
-    'cells', transform(state.cells, (cell, at) -> aggregate(
-      filter(found, f -> pmod(xxhash64(f.key, CAST(at % 3 AS BIGINT)), {size} div 3) = at div 3),
-      cell,
-      (c, f) -> named_struct('n', c.n - f.n, 'key', c.key ^ f.key, 'check', c.check ^ xxhash64(f.key)))),
-    'mine', state.mine || transform(filter(found, f -> f.n > 0), f -> f.key),
-    'theirs', state.theirs || transform(filter(found, f -> f.n < 0), f -> f.key)))[0]"""
-
-_DIFFERENCE = """
+  array(transform(
+    array(filter(state.cells, c -> abs(c.n) = 1 AND c.check = xxhash64(c.key))),
+    alone -> named_struct(
+      'mine', array_distinct(transform(filter(alone, c -> c.n = 1), c -> c.key)),
+      'theirs', array_distinct(transform(filter(alone, c -> c.n = -1), c -> c.key))))[0]),
+  new -> transform(
+    array({items}),
+    found -> named_struct(
+      'cells', transform(state.cells, (cell, at) -> aggregate(
+        filter(found, f -> f.rows[at % 3] = at div 3),
+        cell,
+        (c, f) -> named_struct('n', c.n - f.n, 'key', c.key ^ f.key, 'check', c.check ^ f.check))),
+      'mine', state.mine || new.mine, 'theirs', state.theirs || new.theirs))[0])[0]"""
+
+_EMPTY = "forall(state.cells, c -> c.n = 0 AND c.key = 0)"
+
+# The paragraphs that a difference of two tables holds; null when it doesn't give them all.
+_RECOVERED = """
 aggregate(
   sequence(1, {rounds}),
-  named_struct(
-    'cells', zip_with({mine}, {theirs},
-      (a, b) -> named_struct('n', a.n - b.n, 'key', a.key ^ b.key, 'check', a.check ^ b.check)),
-    'mine', CAST(array() AS ARRAY<BIGINT>), 'theirs', CAST(array() AS ARRAY<BIGINT>)),
-  (state, i) -> {peel},
-  state -> IF(forall(state.cells, c -> c.n = 0 AND c.key = 0),
-    named_struct('mine', state.mine, 'theirs', state.theirs), NULL))"""
+  named_struct('cells', {cells}, 'mine', CAST(array() AS ARRAY<BIGINT>), 'theirs', CAST(array() AS ARRAY<BIGINT>)),
+  (state, i) -> IF({empty}, state, {peel}),
+  state -> IF({empty}, named_struct('mine', state.mine, 'theirs', state.theirs), NULL))"""
+
+_SUBTRACTED = "zip_with({mine}, {theirs}, (a, b) -> named_struct('n', a.n - b.n, 'key', a.key ^ b.key, 'check', a.check ^ b.check))"
+
+# A differing paragraph changes a cell's count by one in {row} cases; the spread of the counts shows how many did.
+_ESTIMATE = """
+aggregate({cells}, 0.0D, (sum, c) -> sum + pow(c.n - (size({mine}) - size({theirs})) / {row}D, 2),
+  sum -> sum / (3 * (1 - 1 / {row}D)))"""
+
+# Deal both versions' digests to {ways} groups by some of their bits.
+_DEALT = """
+transform(sequence(0, {ways} - 1), g -> named_struct(
+  'mine', filter({pair}.mine, d -> pmod({bits}, {ways}) = g), 'theirs', filter({pair}.theirs, d -> pmod({bits}, {ways}) = g)))"""
 
 
 def paragraph_digests(text: Column) -> Column:
     """Digests of a text's distinct paragraphs, in order; none for a null or empty text."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(F.trim(p))))
+
+    def cut(sentence: Column) -> Column:
+        long = F.regexp_extract_all(sentence, F.lit(f"(?s){PARAGRAPH}"), F.lit(0))
+        return F.when(F.length(sentence) > LONGEST, long).otherwise(F.array(sentence))
+
+    found = F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_ENDS), cut))
+    whole = F.transform(found, lambda p: F.trim(p, F.lit(" \t\r\f\v")))
+    return F.array_distinct(F.transform(F.filter(whole, lambda p: p != ""), lambda p: F.xxhash64(p)))
+
+
+def _items(digests: str, size: int, sign: str = "1L") -> str:
+    return _ITEMS.format(digests=digests, n=sign, rows=_ROWS.format(size=size))
 
 
-def cells(digests: str, size: int = SIZES[0]) -> Column:
+def _difference_of(pair: str, size: int) -> str:
+    """The digests of ``pair.mine`` added and those of ``pair.theirs`` subtracted."""
+    return f"{_items(f'{pair}.mine', size)} || {_items(f'{pair}.theirs', size, '-1L')}"
+
+
+def cells(digests: str, size: int = SIZE) -> Column:
     """The lookup table of ``size`` cells for a column of paragraph digests."""
-    return F.expr(_CELLS.format(digests=digests, size=size))
+    return F.expr(_CELLS.format(items=_items(digests, size), size=size))
 
 
 def fingerprint(table: str) -> Column:
@@ -71,18 +111,37 @@ def fingerprint(table: str) -> Column:
     return F.expr(f"array_join(transform({table}, c -> concat(hex(c.n), '.', hex(c.key), '.', hex(c.check))), ' ')")
 
 
-def differing(mine: str, theirs: str) -> Column:
+def _recovered(cells: str, size: int) -> str:
+    return _RECOVERED.format(cells=cells, rounds=ROUNDS, empty=_EMPTY, peel=_PEEL.format(items=_difference_of("new", size)))
+
+
+def _group_difference() -> str:
+    """The differing digests of the group ``part``: larger tables are tried until one gives them all.
+
+    Digests that even the largest can't tell apart are compared as they are.
+    """
+    tries = [_recovered(_CELLS.format(items=_difference_of("part", size), size=size), size) for size in GROUP_SIZES]
+    tries.append("named_struct('mine', array_except(part.mine, part.theirs), 'theirs', array_except(part.theirs, part.mine))")
+    return f"coalesce({', '.join(tries)})"
+
+
+def differing(mine: str, theirs: str, my_cells: str, their_cells: str) -> Column:
     """The digests that only one of two columns of digests has: a struct of ``mine`` and ``theirs``.
 
-    Tries tables of growing size, from the first with a cell for every other paragraph. Digests that even the largest can't tell apart are compared as they are.
+    ``my_cells`` and ``their_cells`` are the columns' tables of the first size. They settle a few differences, whatever
+    the number of paragraphs. Otherwise digests are dealt to groups in two steps, each into as many ways as the square
+    root of the groups needed.
     """
-    tries = []
-    for size in SIZES:
-        tables = {name: _CELLS.format(digests=name, size=size) for name in (mine, theirs)}
-        found = _DIFFERENCE.format(rounds=ROUNDS, mine=tables[mine], theirs=tables[theirs], peel=_PEEL.format(size=size))
-        tries.append(f"IF(size({mine}) + size({theirs}) <= 2 * {size}, {found}, NULL)")
-    tries.append(f"named_struct('mine', array_except({mine}, {theirs}), 'theirs', array_except({theirs}, {mine}))")
-    return F.expr(f"coalesce({', '.join(tries)})")
+    table = _SUBTRACTED.format(mine=my_cells, theirs=their_cells)
+    estimate = _ESTIMATE.format(cells="table", mine=mine, theirs=theirs, row=SIZE // 3)
+    first = _DEALT.format(pair="whole", bits="d", ways="ways")
+    second = _DEALT.format(pair="half", bits="shiftrightunsigned(d, 32)", ways="ways")
+    groups = f"transform(flatten(transform({first}, half -> {second})), part -> {_group_difference()})"
+    joined = f"transform(array({groups}), found -> named_struct('mine', flatten(found.mine), 'theirs', flatten(found.theirs)))[0]"
+    whole = f"named_struct('mine', {mine}, 'theirs', {theirs}, 'ways', CAST(greatest(1, round(sqrt(estimate / {GROUP}))) AS INT))"
+    dealt = f"transform(array({whole}), whole -> {joined.replace('ways', 'whole.ways')})[0]"
+    small = f"IF(estimate <= {FEW}, {_recovered('table', SIZE)}, NULL)"
+    return F.expr(f"transform(array({table}), table -> transform(array({estimate}), estimate -> coalesce({small}, {dealt}))[0])[0]")
 
 
 def likeness(mine: str, difference: str) -> Column:
@@ -120,24 +179,20 @@ def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id") -> DataF
     return rows.select(*docs.columns, *[F.when(F.col("ends"), F.col(f"head_{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}") for c in columns])
 
 
-def compared_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, with their likeness.
+def compare_versions(docs: DataFrame, others: list[str], text: str = "text") -> DataFrame:
+    """Add fingerprints of ``text`` and of every column in ``others``, and how alike they are to ``text``.
 
-    The edited version replaces the second half of a document by as much of the next document's beginning. The
-    next document's own likeness is given for comparison. Null texts count as empty.
+    Columns: ``text_fingerprint``, and for each other column x ``x_fingerprint``, ``x_likeness`` (the share of common
+    paragraphs) and ``x_difference`` (digests of the paragraphs that only one of them has). Null texts count as empty.
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
-    rows = with_next(docs, ["text"]).select(
-        "doc_id", n.cast("long").alias("n_chars"),
-        F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half)).alias("edited"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("next_text")).alias("following"),
-    )
-    rows = rows.withColumn("changed", paragraph_digests(F.col("edited")))
-    rows = rows.select("*", differing("own", "changed").alias("edit"), differing("own", "following").alias("step"))
-    rows = rows.select("*", cells("own").alias("own_cells"), cells("changed").alias("changed_cells"))
+    columns = {"text": text} | {name: name for name in others}
+    rows = docs.withColumns({f"{name} digests": paragraph_digests(F.col(column)) for name, column in columns.items()})
+    rows = rows.withColumns({f"{name} cells": cells(f"`{name} digests`") for name in columns})
+    rows = rows.withColumns({
+        f"{name}_difference": differing("`text digests`", f"`{name} digests`", "`text cells`", f"`{name} cells`") for name in others
+    })
     return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("own_cells").alias("fingerprint"), fingerprint("changed_cells").alias("edited_fingerprint"),
-        likeness("own", "edit").alias("near_edited"), likeness("own", "step").alias("near_next"),
+        *docs.columns, *[fingerprint(f"`{name} cells`").alias(f"{name}_fingerprint") for name in columns],
+        *[likeness("`text digests`", f"{name}_difference").alias(f"{name}_likeness") for name in others],
+        *[f"{name}_difference" for name in others],
     )

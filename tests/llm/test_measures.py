@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from sheetfold.llm.repetition import measure, repetition_rules
 from sheetfold.llm.textbytes import blocks
-from sheetfold.llm.versions import PARAGRAPH, differing, likeness, paragraph_digests, with_next
+from sheetfold.llm.versions import PARAGRAPH, compare_versions, paragraph_digests, with_next
 from tests.llm.conftest import by_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,11 +39,15 @@ def test_texts_that_repeat_a_long_passage_are_dropped(texts):
 
 def test_sketches_recover_which_paragraphs_differ(spark):
     draw = random.Random(6)
-    rows = [(i, *("\n".join(f"p{draw.randrange(size)}" for _ in range(size)) for _ in range(2))) for i, size in enumerate([0, 1, 5, 20, 90])]
+    rows = [(i, *("\n".join(f"p{draw.randrange(size)}" for _ in range(size)) for _ in range(2))) for i, size in enumerate([0, 1, 5, 20, 90, 400, 3000])]
+    # Few changes in a long text.
+    lines = [f"line {i}" for i in range(10_000)]
+    rows.append((8, "\n".join(lines), "\n".join(["new", *lines[:5000], "other", *lines[5001:]])))
     frame = spark.createDataFrame([*rows, (9, None, "a"), (10, "same\nlines", "same\nlines")], "id int, a string, b string")
-    frame = frame.select("*", paragraph_digests(frame.a).alias("x"), paragraph_digests(frame.b).alias("y"))
-    for row in frame.select("*", differing("x", "y").alias("d")).select("*", likeness("x", "d").alias("near")).collect():
+    frame = compare_versions(frame, ["b"], text="a").withColumnsRenamed({"b_difference": "d", "b_likeness": "near"})
+    for row in frame.select("*", paragraph_digests(frame.a).alias("x"), paragraph_digests(frame.b).alias("y")).collect():
         a, b = (set(re.findall(PARAGRAPH, text or "")) for text in (row["a"], row["b"]))
+        assert len(row["d"]["mine"]) + len(row["d"]["theirs"]) == len(set(row["x"]) ^ set(row["y"]))
         assert set(row["d"]["mine"]) == set(row["x"]) - set(row["y"]) and set(row["d"]["theirs"]) == set(row["y"]) - set(row["x"])
         assert row["near"] == (len(a & b) / len(a | b) if a | b else 1)
 
@@ -55,8 +59,7 @@ def test_versions_of_short_and_unpunctuated_texts_share_paragraphs(spark):
     same, more, far = run(300), ideographs(600), run(300)
     rows = [("One cat. Two dogs. Three", "One cat. Two birds"), (f"{same} {run(200)}", f"{same} {run(200)}"), (f"{run(90)} {same}", f"{run(70)} {same}"), (more + ideographs(300), more + ideographs(300)), (same, far), ("A b. ", "C d. ")]
     frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id int, a string, b string")
-    frame = frame.select("id", paragraph_digests(frame.a).alias("x"), paragraph_digests(frame.b).alias("y")).select("*", differing("x", "y").alias("d"))
-    near = {row["id"]: row["near"] for row in frame.select("id", likeness("x", "d").alias("near")).collect()}
+    near = {row["id"]: row["b_likeness"] for row in compare_versions(frame, ["b"], text="a").collect()}
     assert all(near[i] > 0.2 for i in range(4)) and near[4] == near[5] == 0
 
 
