@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from sheetfold.llm.repetition import measure, repetition_rules
 from sheetfold.llm.textbytes import blocks
-from sheetfold.llm.versions import PARAGRAPH, compare_versions, paragraph_digests, with_next
+from sheetfold.llm.versions import SENTENCE_ENDS, compare_versions, paragraph_digests, with_next
 from tests.llm.conftest import by_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -46,7 +46,7 @@ def test_sketches_recover_which_paragraphs_differ(spark):
     frame = spark.createDataFrame([*rows, (9, None, "a"), (10, "same\nlines", "same\nlines")], "id int, a string, b string")
     frame = compare_versions(frame, ["b"], text="a").withColumnsRenamed({"b_difference": "d", "b_likeness": "near"})
     for row in frame.select("*", paragraph_digests(frame.a).alias("x"), paragraph_digests(frame.b).alias("y")).collect():
-        a, b = (set(re.findall(PARAGRAPH, text or "")) for text in (row["a"], row["b"]))
+        a, b = ({p.strip() for p in re.split(SENTENCE_ENDS, text or "")} - {""} for text in (row["a"], row["b"]))
         assert len(row["d"]["mine"]) + len(row["d"]["theirs"]) == len(set(row["x"]) ^ set(row["y"]))
         assert set(row["d"]["mine"]) == set(row["x"]) - set(row["y"]) and set(row["d"]["theirs"]) == set(row["y"]) - set(row["x"])
         assert row["near"] == (len(a & b) / len(a | b) if a | b else 1)
