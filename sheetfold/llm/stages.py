@@ -6,7 +6,7 @@ ones pass through, whatever their names.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,22 @@ from sheetfold.llm.languages import fit_languages
 from sheetfold.llm.nearcopies import near_copies
 from sheetfold.llm.packing import pack_documents
 from sheetfold.llm.passages import remove_repeats
-from sheetfold.llm.textbytes import Block, blocks, map_batches
+from sheetfold.llm.textbytes import Block, blocks
+from sheetfold.session import ship_package
 from sheetfold.sources.tables import read_table
 
 
 def _keep(docs: DataFrame, wanted: Callable[[Block], np.ndarray]) -> DataFrame:
-    """The rows whose text is legible and that ``wanted`` accepts, given a block of texts."""
-    at = docs.columns.index("text")
+    """The rows whose text is legible and that ``wanted`` accepts, given a block of texts.
 
-    def select(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield batch.filter(pa.array(np.concatenate([wanted(block) for block in blocks(batch.column(at))])))
+    Only texts go to Python, and only the verdicts come back.
+    """
+    ship_package(docs.sparkSession)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([wanted(block) for block in blocks(texts)]) if len(texts) else [], pa.bool_())
 
-    return map_batches(docs.where(F.col("text").rlike(r"\p{L}")), docs.schema, select)
+    return docs.where(F.col("text").rlike(r"\p{L}")).where(F.arrow_udf(judge, "boolean")("text"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
