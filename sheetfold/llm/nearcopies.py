@@ -203,12 +203,13 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "d
     """
     ensure_checkpoint_dir(docs.sparkSession)
     node = F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("node")
-    texts = docs.select(node, F.coalesce(text, F.lit("")).alias("text")).dropDuplicates(["node"])
-    sketches = sketch_texts(texts, size).checkpoint()
+    texts = docs.select(node, F.coalesce(text, F.lit("")).alias("text"))
+    # Copies are dropped after sketching: sketches are a fraction of the texts that would be shuffled before it.
+    sketches = sketch_texts(texts, size).dropDuplicates(["node"]).checkpoint()
     members = sketches.select(F.explode("bands").alias("band"), "node")
     shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("band")
     open_ = members.join(shared, "band").checkpoint()
-    texts = texts.join(open_.select("node").distinct(), "node", "left_semi").checkpoint()
+    texts = texts.join(open_.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     chosen = open_.groupBy("band").agg(F.min("node").alias("b"))
     pairs = open_.join(chosen, "band").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     links = _confirmed(_likely(pairs, sketches, percent / 100), texts, percent, size).checkpoint()
