@@ -124,9 +124,9 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: s
     if len(np.unique(grade)) < 2:
         return None
     bags = rows["features"].combine_chunks()
-    text_of = np.repeat(np.arange(len(grade)), np.diff(bags.offsets.to_numpy()))
+    text_of = np.repeat(np.arange(len(grade), dtype=np.int32), np.diff(bags.offsets.to_numpy()))
     values = rows["values"].combine_chunks().flatten().to_numpy()
-    return fit_ordinal(text_of, bags.flatten().to_numpy().astype(np.int64), values, grade)
+    return fit_ordinal(text_of, bags.flatten().to_numpy(), values, grade)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel | None, least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
