@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetfold.operators import documents as D
 from sheetfold.operators import inference as I
 from sheetfold.operators.inference import ModelClient
-from sheetfold.plans.library import ANSWERS, SUMMARY_CALLS, DocumentLibrary, earliest_summaries
+from sheetfold.plans.library import ANSWERS, SUMMARIES, SUMMARY_CALLS, DocumentLibrary, earliest_summaries
 from sheetfold.session import new_run_dir, spread
 from sheetfold.sources.tables import read_table
 
@@ -76,6 +76,19 @@ def summarize_until_done(
     return result
 
 
+def summary_store_compaction(spark: SparkSession, folder: str, library_dir: str | None = None) -> DataFrame:
+    """Take the folder's stored summaries into a library and keep one for each document, the earliest.
+
+    Summaries of documents that are not uploaded any more stay. Returns the stored summaries, all columns.
+    """
+    library = DocumentLibrary(spark, library_dir or new_run_dir(spark, "summary_store_compaction"))
+    if not library.store.version():
+        stored = read_table(spark, folder, "summary_store")
+        library.store.append(summaries=stored.select("collection", "name", "summary", "model", "created_at"))
+    library.compact_summaries()
+    return library.store.read("summaries", SUMMARIES)
+
+
 def monthly_document_intake(
     spark: SparkSession, folder: str, client_factory: ClientFactory, library_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:

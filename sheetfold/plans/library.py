@@ -64,6 +64,14 @@ class DocumentLibrary:
             questions=questions.select("question_id", "conv_id", "collection", "question", "asked_at"),
         )
 
+    def compact_summaries(self) -> None:
+        """Rewrite the stored summaries with one for each document, the earliest, to bound their growth.
+
+        Raises StoreConflict, and changes nothing, when another run stored summaries meanwhile.
+        """
+        since = self.store.version()
+        self.store.replace("summaries", earliest_summaries(self.store.read("summaries", SUMMARIES, since)), since)
+
     def register(self, uploads: DataFrame, on: Column | None = None) -> None:
         """Register uploads whose name is new in their collection, dated ``on`` (today); report those without content."""
         with self.store.lease():

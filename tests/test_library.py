@@ -93,6 +93,12 @@ def test_summary_rounds_stop_at_their_limit_and_go_on_later(spark, folder, tmp_p
     assert [tuple(r) for r in rest] == [("b", "two.txt", 2, "reply 2")]
 
 
+def test_compaction_keeps_the_earliest_summary(spark, folder, tmp_path):
+    for _ in range(2):
+        found = assistant.summary_store_compaction(spark, folder, str(tmp_path / "library")).collect()
+        assert [tuple(row) for row in found] == [("c", "old.txt", "a", "m", datetime(2024, 1, 2))]
+
+
 def test_commits_at_the_same_time_all_count(spark, tmp_path):
     folder = str(tmp_path / "store")
     with ThreadPoolExecutor(8) as pool:
