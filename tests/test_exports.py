@@ -48,6 +48,7 @@ def test_error_report_round_trip(spark, odd):
     out = tempfile.mkdtemp(prefix="ledger-report-")
     report = {r.batch_id: r.rows_written for r in write_error_report(ledger, out).collect()}
     for batch_id, n in report.items():
+        assert len([name for name in os.listdir(os.path.join(out, f"batch={batch_id}")) if name.endswith(".csv") and name[0] != "."]) == 1
         rows = _read_csv_folder(os.path.join(out, f"batch={batch_id}"))
         assert rows[0] == ["file_name", "sheet_name", "kind", "detail"]
         want = [[r.file_name, r.sheet_name, r.kind, r.detail] for r in ledger.where(f"batch_id = {batch_id}").orderBy("event_ord").collect()]
