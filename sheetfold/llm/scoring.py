@@ -2,8 +2,8 @@
 
 Training counts every word and every short byte sequence of all training texts: each task counts its own, and
 the sums are shuffled, so that frequent ones cost no more than rare ones. All sequences form one context tree, which
-tasks weigh in branches. The bounded tables that every task scores with hold only the most frequent words and
-sequences; the others are looked up by a join.
+tasks weigh in branches. The bounded tables that every task scores with hold the words and sequences that make up
+more than a fixed share of all; the others, the same part of any corpus of a kind, are looked up by a join.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from sheetfold.llm.textbytes import Block, blocks, map_batches, words
 from sheetfold.session import ensure_checkpoint_dir, ship_package
 from sheetfold.sources.tables import read_table
 
-# Most distinct sequences and most distinct words that every task holds in memory.
-MAX_SEQUENCES = 1 << 20
-MAX_WORDS = 1 << 20
+# Every task holds the words and the sequences that occur more often than once in so many, so at most that many.
+MAX_SEQUENCES = 1 << 23
+MAX_WORDS = 1 << 23
 # A task sums its counts when it has gathered this many, and hands them on when so many distinct ones are left.
 _GATHER = 1 << 22
 _END_KEY = np.uint64(1)
@@ -81,14 +81,9 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     return counts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _least_held(counts: DataFrame, most: int) -> int:
-    """The least power of two that at most ``most`` rows of ``counts`` reach."""
-    size = F.floor(F.log2("n")).cast("int")
-    by_size = {row[0]: row[1] for row in counts.groupBy(size.alias("size")).count().collect()}
-    least = max(by_size, default=0) + 1
-    while least > 0 and sum(n for s, n in by_size.items() if s >= least - 1) <= most:
-        least -= 1
-    return 1 << least
+def _least_held(total: int, most: int) -> int:
+    """The least count above a share of 1 in ``most``: fewer than ``most`` keys can reach it."""
+    return total // max(most, 1) + 1
 
 
 def _map_branches(rows: DataFrame, schema: str, function: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
@@ -165,17 +160,19 @@ def score_texts(
     ``train_tokens``, ``base_score`` (log10 probability under smoothed word frequencies), ``score`` (log10
     probability under the context tree) and ``bits_per_byte`` (the tree's code length; a text's end counts as a
     byte). Null texts count as empty. Repeated or null keys give a row each; other columns are left out.
-    ``max_words`` and ``max_sequences`` bound what tasks hold in memory and never change a result.
+    Tasks hold words above a share of 1 in ``max_words`` and sequences above 1 in ``max_sequences`` in memory; that
+    bounds the memory and never changes a result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = count_tokens(training, text).checkpoint()
     learnt = counts.where(F.col("kind") == DEPTH).select("key", "n")
     trunk = fit_trunk(learnt)
-    common = sequence_chances(learnt.withColumn("asked", F.col("n") >= _least_held(learnt, max_sequences)), trunk).toArrow()
+    least_sequence = _least_held(learnt.agg(F.sum("n")).first()[0] or 0, max_sequences)
+    common = sequence_chances(learnt.withColumn("asked", F.col("n") >= least_sequence), trunk).toArrow()
     chances = KeyTable(common["key"].to_numpy().astype(np.uint64), common["chance"].to_numpy().astype(np.float32))
     vocabulary = counts.where(F.col("kind") == _WORD).select("key", "n")
     total, distinct = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("n")).first())
-    least = _least_held(vocabulary, max_words)
+    least = _least_held(total, max_words)
     frequent = vocabulary.where(F.col("n") >= least).toArrow()
     table = KeyTable(frequent["key"].to_numpy().astype(np.uint64), frequent["n"].to_numpy().astype(np.float64))
     denominator = total + 0.5 * (distinct + 1)
@@ -205,14 +202,18 @@ def score_texts(
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, n), *columns], names=schema.names)
 
     scored = map_batches(docs.select(key, text), schema, score).checkpoint()
-    # Equal texts have the same rare words and sequences, which are looked up once.
-    rare = scored.select("digest", F.inline("rare")).distinct()
+
+    def listed_once(name: str) -> DataFrame:
+        # Equal texts have the same rare words and sequences, which are looked up once.
+        return scored.where(F.size(name) > 0).select("digest", name).dropDuplicates(["digest"]).select("digest", F.inline(name))
+
+    rare = listed_once("rare")
     seldom = vocabulary.where(F.col("n") < least)
     logs = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(denominator)))
     words_left = rare.join(seldom, "key", "left").select(
         "digest", logs.alias("score"), F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"), F.lit(0.0).alias("natural")
     )
-    unsure = scored.select("digest", F.inline("unsure")).distinct()
+    unsure = listed_once("unsure")
     asked = unsure.select("key", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked")).distinct()
     found = sequence_chances(learnt.withColumn("asked", F.lit(False)).unionByName(asked), trunk)
     sequences_left = unsure.join(found, "key").select(
