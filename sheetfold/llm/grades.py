@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -50,15 +51,23 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class GradeModel:
-    """Shared weights and the ordered thresholds between grades."""
+    """The features with a weight, their shared weights, and the ordered thresholds between grades."""
 
+    used: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The weight of every feature. Tasks build it for themselves, so that only weights in use are sent."""
+        table = np.zeros(FEATURES, np.float32)
+        table[self.used] = self.weights
+        return table
+
     def tails(self, block: Block) -> np.ndarray:
         """Per text: the chance of a grade above 0, above 1, ..."""
         text, feature, value = features(block)
-        score = np.bincount(text, self.weights[feature] * value, len(block.bounds) - 1)
+        score = np.bincount(text, self.table[feature] * value, len(block.bounds) - 1)
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
@@ -67,7 +76,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade:
 
     Words of fewer than one text in 400 get no weight: alone they say little, and together they add noise.
     """
-    common = np.bincount(feature, minlength=FEATURES) * 400 >= len(grade)
+    common = np.bincount(feature, minlength=FEATURES) >= len(grade) / 400
     keep = common[feature]
     text, value, (used, feature) = text[keep], value[keep], np.unique(feature[keep], return_inverse=True)
     levels = int(grade.max()) if len(grade) else 1
@@ -96,9 +105,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade:
         ])
         mean, square = 0.9 * mean + 0.1 * slopes, 0.99 * square + 0.01 * slopes**2
         point = point - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    full = np.zeros(FEATURES, np.float32)
-    full[used] = point[: len(used)]
-    return GradeModel(full, point[len(used)] + np.append(0, np.cumsum(np.exp(point[len(used) + 1 :]))))
+    return GradeModel(used, point[: len(used)].astype(np.float32), point[len(used)] + np.append(0, np.cumsum(np.exp(point[len(used) + 1 :]))))
 
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 8000) -> GradeModel | None:
