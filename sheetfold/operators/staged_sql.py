@@ -154,6 +154,18 @@ CONSOLIDATED_ROWS_SQL = STAGED_PRELUDE + """
 SELECT batch_id, file_name AS __archivo__, sheet_name AS __hoja__, sheet_ord, row_ord, vals AS "values" FROM kept
 """
 
+MASTER_ROWS_SQL = STAGED_PRELUDE + """
+, layout AS (
+  SELECT batch_id, header AS own, list_sort(header) AS names FROM ref
+), placed AS (
+  SELECT l.names, k.batch_id, k.file_name AS __archivo__, k.sheet_name AS __hoja__, k.sheet_ord, k.row_ord,
+    list_transform(l.names, lambda n: k.vals[list_position(l.own, n)]) AS "values"
+  FROM kept k JOIN layout l USING (batch_id)
+)
+SELECT names, batch_id, __archivo__, __hoja__, sheet_ord, row_ord, "values" FROM placed
+QUALIFY row_number() OVER (PARTITION BY names, "values" ORDER BY batch_id, __archivo__, sheet_ord, row_ord) = 1
+"""
+
 DUPLICATES_REMOVED_SQL = STAGED_PRELUDE + """
 SELECT r.batch_id, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after, coalesce(b.n, 0) - coalesce(a.n, 0) AS removed
 FROM ref r

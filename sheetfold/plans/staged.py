@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetfold.operators import consolidate as C
 from sheetfold.operators import diagnostics as D
 from sheetfold.operators import ledger as L
+from sheetfold.operators import master as M
 from sheetfold.operators import profile as P
 from sheetfold.operators import schema as S
 from sheetfold.operators.batches import StagedBatches
@@ -288,3 +289,12 @@ def column_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent values of every consolidated column per batch, with counts and shares."""
     b = folder_batches(spark, folder)
     return P.column_top_values(b.consolidated, b.reference)
+
+
+def merge_consolidated_batches(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write one master table per column set, ``table_id=...`` in ``output_dir``, and return their rows."""
+    b = folder_batches(spark, folder)
+    merged = M.merge_batches(b.consolidated, b.reference, batches_bound=b.sheets_bound, max_broadcast_rows=b.max_broadcast_rows)
+    out = output_dir or new_run_dir(spark, "merge_consolidated_batches")
+    merged.hint("rebalance", "table_id").write.partitionBy("table_id").parquet(out)
+    return spark.read.schema(merged.schema).parquet(out).select(*M.MASTER_COLUMNS)

@@ -53,6 +53,7 @@ MORE_CASES = [
     (J.preview_rows, Q.PREVIEW_ROWS_SQL),
     (J.duplicate_groups, Q.DUPLICATE_GROUPS_SQL),
     (J.column_top_values, Q.COLUMN_TOP_VALUES_SQL),
+    (J.merge_consolidated_batches, Q.MASTER_ROWS_SQL),
 ]
 
 
