@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 SIZES = (1, 2, 3)
 BUCKET_BITS = 16
 _NONE = 1 << BUCKET_BITS
+# Subwords whose scores are looked up at a time, however long a text is.
+_STEP = 1 << 17
 
 # Lower-cased letters; every other ASCII character counts as a space.
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -61,10 +63,13 @@ class LanguageModel:
         filled = np.flatnonzero(np.diff(block.bounds))
         starts = block.bounds[filled]
         for bucket in subwords(block):
-            reach = starts[starts < len(bucket)]
-            if len(reach):
-                sums[filled[: len(reach)]] += np.add.reduceat(self.scores[bucket], reach, axis=0)
-                counts[filled[: len(reach)]] += np.add.reduceat((bucket != _NONE).astype(np.int64), reach)
+            for low in range(0, len(bucket), _STEP):
+                part = bucket[low : low + _STEP]
+                # The texts that have a byte here; the first may have begun earlier.
+                first, last = np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, low + len(part))
+                reach, here = np.maximum(starts[first:last] - low, 0), filled[first:last]
+                sums[here] += np.add.reduceat(self.scores[part], reach, axis=0)
+                counts[here] += np.add.reduceat((part != _NONE).astype(np.int64), reach)
         return softmax((sums / np.maximum(counts, 1)[:, None] + self.bias) * self.sharpness)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sheetfold.llm import languages
 from sheetfold.llm.contexttree import ContextTree, sequences
 from sheetfold.llm.grades import fit_grades, grade_documents
 from sheetfold.llm.languages import fit_languages, predict_languages
@@ -116,3 +117,14 @@ def test_rare_words_split_hosts_and_judge_urls(spark):
         found = {r["page_id"]: r for r in judge_urls(urls, rules, page_words(pages), max_words=most).collect()}
         assert [found[i]["verdict"] for i in range(4)] == [ALLOW, BLOCK, BLOCK, ALLOW]
         assert found[2]["score"] == pytest.approx(math.log(1 / 2))
+
+
+def test_long_texts_are_scored_in_steps_with_the_same_result(monkeypatch):
+    draw = np.random.default_rng(5)
+    model = languages.LanguageModel(["a", "b"], draw.normal(size=((1 << languages.BUCKET_BITS) + 1, 2)).astype(np.float32), np.zeros(2))
+    model.scores[-1] = 0
+    [block] = blocks(pa.array(["", "some words " * 40, "x", None, "é", "other text", ""]))
+    whole = model.probabilities(block)
+    for step in (1, 7, 440):
+        monkeypatch.setattr(languages, "_STEP", step)
+        assert model.probabilities(block) == pytest.approx(whole, abs=1e-5)
