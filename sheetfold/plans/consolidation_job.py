@@ -2,20 +2,21 @@
 
 Layout under the output folder::
 
-    batches/batch=<id>/v=<n>/consolidated/   consolidated rows of the batch (Parquet)
-    batches/batch=<id>/v=<n>/ledger/         its error ledger
-    batches/batch=<id>/v=<n>/audit/          its per-file load audit
-    _staging/<run id>/                       work of one run; hidden from readers by the leading '_'
-
-Readers take the highest version of each batch. A batch is rebuilt only on request (when more of
-its files arrived); the rebuild is published as the next version, so earlier versions stay intact.
-
-Batches are processed in waves; each wave is one distributed job over the wave's batches. A
-wave writes into its own staging folder, then every finished batch is published by one atomic
-directory rename into ``batches/``. A batch folder therefore exists only when complete: a stop
-at any point leaves finished batches untouched and no partial batch visible, and a restart
-skips every published batch. Dedup always sees whole batches, so the survivor is the earliest
-row of the whole batch.
+    waves/wave=<n>/consolidated/   consolidated rows of the wave's batches (Parquet)
+    waves/wave=<n>/ledger/         their error ledger
+    waves/wave=<n>/audit/          their per-file load audit
+    waves/wave=<n>/batches/        the ids of the batches
+    _staging/<run id>/             work of one run; hidden from readers by the leading '_'
+
+Readers take each batch from the last wave that holds it. A batch is rebuilt only on request (when
+more of its files arrived); the rebuild is published in a later wave, so earlier ones stay intact.
+
+Batches are processed in waves; each wave is one distributed job over the wave's batches. A wave
+writes into its own staging folder, which one atomic directory rename then moves into ``waves/``. A
+stop at any point leaves finished batches untouched and no partial batch visible, and a restart
+skips every published batch. Files and renames grow with the rows and the waves, not with the
+number of batches. Dedup always sees whole batches, so the survivor is the earliest row of the whole
+batch.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -32,6 +33,7 @@ from sheetfold.operators import ledger as L
 from sheetfold.operators import schema as S
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.plans.files import HadoopFiles
+from sheetfold.session import join_small
 
 CONSOLIDATED_SCHEMA = StructType([
     StructField("batch_id", LongType()), StructField("__archivo__", StringType()), StructField("__hoja__", StringType()),
@@ -46,13 +48,10 @@ AUDIT_SCHEMA = StructType([
     StructField("sheets_admitted", LongType()), StructField("blank_rows", LongType()), StructField("rows_kept", LongType()),
     StructField("running_rows", LongType()),
 ])
-# Concurrent file-system calls when publishing a wave's batches.
-PUBLISH_THREADS = 16
-
-# Longest list of sheet ids pushed into the row scan of one wave.
-MAX_PUSHED_SHEET_IDS = 10_000
-
-TABLES = {"consolidated": CONSOLIDATED_SCHEMA, "ledger": LEDGER_SCHEMA, "audit": AUDIT_SCHEMA}
+TABLES = {
+    "consolidated": CONSOLIDATED_SCHEMA, "ledger": LEDGER_SCHEMA, "audit": AUDIT_SCHEMA,
+    "batches": StructType([StructField("batch_id", LongType())]),
+}
 
 
 @dataclass
@@ -71,37 +70,29 @@ class ConsolidationJob:
         self.output_dir = output_dir.rstrip("/")
         self.batches_per_wave = batches_per_wave
         self.files = HadoopFiles(spark, self.output_dir)
-        self._versions: dict[int, int] = {}
-
-    @property
-    def published_dir(self) -> str:
-        return f"{self.output_dir}/batches"
-
-    def published_versions(self) -> dict[int, int]:
-        """Published batches and their highest version."""
-        out: dict[int, int] = {}
-        for name in self.files.children(self.published_dir):
-            if not name.startswith("batch="):
-                continue
-            versions = [int(v.split("=", 1)[1]) for v in self.files.children(f"{self.published_dir}/{name}") if v.startswith("v=")]
-            if versions:
-                out[int(name.split("=", 1)[1])] = max(versions)
-        return out
 
     def published_batches(self) -> set[int]:
-        return set(self.published_versions())
+        waves = _published_waves(self.files, self.output_dir)
+        return {r.batch_id for r in _read_waves(self.spark, self.output_dir, waves, "batches").select("batch_id").distinct().collect()} if waves else set()
+
+    def _waves(self, pending: list[int]) -> list[list[int]]:
+        waves, start = [], 0
+        while start < len(pending):
+            size = self.batches_per_wave or len(pending)
+            waves.append(pending[start:start + size])
+            start += len(waves[-1])
+        return waves
 
     def run(self, stop_after_waves: int | None = None, rebuild: set[int] | None = None) -> RunReport:
         """Process every unpublished batch, and the published ones named in ``rebuild``.
 
         ``stop_after_waves`` ends the run early (used to rehearse restarts).
         """
-        self._versions = self.published_versions()
-        done = set(self._versions)
+        done = self.published_batches()
         rebuild = set(rebuild or ())
         all_ids = [r.batch_id for r in self.batches.sheets.select("batch_id").distinct().orderBy("batch_id").collect()]
         pending = [b for b in all_ids if b not in done or b in rebuild]
-        done -= rebuild
+        waves = self._waves(pending)
         run_dir = f"{self.output_dir}/_staging/{uuid.uuid4().hex}"
         facts_dir = f"{run_dir}/facts"
         if pending:
@@ -109,104 +100,82 @@ class ConsolidationJob:
             facts = self.batches.facts_if_built()
             if facts is None:
                 facts = S.sheet_facts(self.batches.sheets, self.batches.histogram)
-            facts.where(F.col("batch_id").isin(pending)).write.parquet(facts_dir)
-        size = self.batches_per_wave or max(len(pending), 1)
-        waves = [pending[i:i + size] for i in range(0, len(pending), size)]
+            if len(pending) < len(all_ids):
+                ids = self.spark.createDataFrame([(b,) for b in pending], "batch_id long")
+                facts = join_small(facts, ids, "batch_id", "left_semi", small_rows_bound=len(pending), max_broadcast_rows=self.batches.max_broadcast_rows)
+            facts.write.parquet(facts_dir)
         published: list[int] = []
         for n, wave in enumerate(waves):
             if stop_after_waves is not None and n >= stop_after_waves:
                 break
-            published += self._run_wave(wave, f"{run_dir}/wave-{n}", facts_dir)
+            self._run_wave(wave, f"{run_dir}/wave-{n}", facts_dir)
+            published += wave
         if stop_after_waves is None or stop_after_waves >= len(waves):
             self.files.delete_own(run_dir)
-        return RunReport(published=published, skipped=sorted(done))
+        return RunReport(published=published, skipped=sorted(done - rebuild))
 
-    def _run_wave(self, wave: list[int], wave_dir: str, facts_dir: str) -> list[int]:
+    def _run_wave(self, wave: list[int], wave_dir: str, facts_dir: str) -> None:
         b = self.batches
-        facts = self.spark.read.parquet(facts_dir).where(F.col("batch_id").isin(wave))
+        # The facts hold pending batches only, and a wave takes the next of them in order.
+        facts = self.spark.read.parquet(facts_dir).where(F.col("batch_id").between(wave[0], wave[-1]))
         reference = S.elect_reference(facts)
         gated = S.gate(facts, reference)
-        admitted = gated.where(F.col("outcome") == "admitted").select("sheet_uid")
-        sheet_uids = [r.sheet_uid for r in admitted.limit(MAX_PUSHED_SHEET_IDS + 1).collect()]
-        rows = b.rows
-        if len(sheet_uids) <= MAX_PUSHED_SHEET_IDS:
-            # A short id list is pushed into the Parquet scan, so row groups of other batches are skipped.
-            bound = len(sheet_uids)
-            rows = rows.where(F.col("sheet_uid").isin(sheet_uids))
-        else:
-            bound = admitted.count()
+        admitted = gated.where(F.col("outcome") == "admitted")
+        first, last, bound = admitted.agg(F.min("sheet_uid"), F.max("sheet_uid"), F.count("sheet_uid")).first()
+        # The range is pushed into the Parquet scan, which skips row groups that hold only other sheets.
+        rows = b.rows.where(F.col("sheet_uid").between(first, last))
         aligned = C.aligned_rows(rows, gated, sheets_bound=bound, read_markers=b.read_markers, tokens=b.clean_tokens,
                                  max_broadcast_rows=b.max_broadcast_rows)
         consolidated = C.with_lineage(C.survivors(aligned), gated, sheets_bound=bound, max_broadcast_rows=b.max_broadcast_rows)
-        self._write(consolidated, f"{wave_dir}/consolidated", ["__archivo__", "sheet_ord", "row_ord"])
+        # A large batch spans many tasks, small ones share a file, and files hold rows in source order.
+        consolidated.orderBy("batch_id", "__archivo__", "sheet_ord", "row_ord").write.parquet(f"{wave_dir}/consolidated")
         # An explicit schema also reads a wave that wrote no rows (an empty folder).
         written = self.spark.read.schema(CONSOLIDATED_SCHEMA).parquet(f"{wave_dir}/consolidated").select("batch_id")
         counts = C.duplicates_removed(C.stacked_counts(gated, reference), written)
-        # The ledger and the audit are small and independent: write them as two concurrent jobs.
+        # The other tables are small and independent: write them as concurrent jobs.
         from concurrent.futures import ThreadPoolExecutor
 
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            jobs = [
-                pool.submit(self._write, L.error_ledger(gated, counts), f"{wave_dir}/ledger"),
-                pool.submit(self._write, L.load_audit(gated), f"{wave_dir}/audit"),
-            ]
-            for job in jobs:
+        small = {"ledger": L.error_ledger(gated, counts), "audit": L.load_audit(gated), "batches": facts.select("batch_id").distinct()}
+        with ThreadPoolExecutor(max_workers=len(small)) as pool:
+            for job in [pool.submit(table.write.parquet, f"{wave_dir}/{name}") for name, table in small.items()]:
                 job.result()
-        return self._publish(wave, wave_dir)
+        self._publish(wave_dir)
 
-    def _write(self, df: DataFrame, path: str, order: list[str] | None = None) -> None:
-        """Write one folder per batch with few files each.
-
-        With ``order`` the rows are range-partitioned on (batch, order): a large batch spans many
-        tasks, small batches share one, and files hold rows in source order. Without it (small
-        per-batch tables) rows are hash-partitioned on the batch. Either way a task never opens a
-        file for every batch, which would give tasks x batches small files.
-        """
-        keyed = df.withColumn("batch_key", F.col("batch_id"))
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if order:
-            keyed = keyed.repartitionByRange(n, "batch_key", *order).sortWithinPartitions("batch_key", *order)
-        else:
-            keyed = keyed.repartition(n, "batch_key")
-        keyed.write.partitionBy("batch_key").parquet(path)
-
-    def _publish_one(self, batch_id: int, wave_dir: str) -> int:
-        ready = f"{wave_dir}/ready/batch={batch_id}"
-        self.files.mkdirs(ready)
-        for table in TABLES:
-            src = f"{wave_dir}/{table}/batch_key={batch_id}"
-            if self.files.exists(src) and not self.files.rename(src, f"{ready}/{table}"):
-                raise OSError(f"could not move {src} to {ready}/{table}; the staged data is kept")
-        target = f"{self.published_dir}/batch={batch_id}"
-        self.files.mkdirs(target)
-        version = self._versions.get(batch_id, 0) + 1
-        if not self.files.rename(ready, f"{target}/v={version}"):
-            raise OSError(f"could not publish {ready} as {target}/v={version}; the staged data is kept")
-        return batch_id
-
-    def _publish(self, wave: list[int], wave_dir: str) -> list[int]:
-        """Publish every batch of the wave; renames are metadata calls, issued from a thread pool."""
-        from concurrent.futures import ThreadPoolExecutor
-
-        self.files.mkdirs(self.published_dir)
-        with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            return list(pool.map(lambda b: self._publish_one(b, wave_dir), wave))
+    def _publish(self, wave_dir: str) -> None:
+        root = f"{self.output_dir}/waves"
+        self.files.mkdirs(root)
+        target = f"{root}/wave={max(_published_waves(self.files, self.output_dir), default=0) + 1}"
+        if self.files.exists(target) or not self.files.rename(wave_dir, target):
+            raise OSError(f"could not publish {wave_dir} as {target}; the staged data is kept")
 
     def read(self, table: str) -> DataFrame:
-        """One published table across all published batches (the highest version of each)."""
+        """One published table across all published batches (the latest of each)."""
         return read_published(self.spark, self.output_dir, table)
 
 
+def _published_waves(files: HadoopFiles, output_dir: str) -> list[int]:
+    names = files.children(f"{output_dir.rstrip('/')}/waves")
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("wave="))
+
+
+def _read_waves(spark: SparkSession, output_dir: str, waves: list[int], table: str) -> DataFrame:
+    """One table of all waves, with the number of the ``wave``."""
+    root = f"{output_dir.rstrip('/')}/waves"
+    schema = StructType([*TABLES[table].fields, StructField("wave", IntegerType())])
+    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/wave={n}/{table}" for n in waves])
+
+
 def read_published(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """Table ``table`` (consolidated, ledger or audit) of a consolidation output folder, latest versions."""
+    """Table ``table`` (consolidated, ledger or audit) of a consolidation output folder, the latest of each batch."""
     schema = TABLES[table]
-    files = HadoopFiles(spark, output_dir)
-    root = f"{output_dir.rstrip('/')}/batches"
-    paths = []
-    for name in sorted(files.children(root)):
-        versions = [int(v.split("=", 1)[1]) for v in files.children(f"{root}/{name}") if v.startswith("v=")]
-        if versions and files.exists(f"{root}/{name}/v={max(versions)}/{table}"):
-            paths.append(f"{root}/{name}/v={max(versions)}/{table}")
-    if not paths:
+    waves = _published_waves(HadoopFiles(spark, output_dir), output_dir)
+    if not waves:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    rows = _read_waves(spark, output_dir, waves, table)
+    if len(waves) > 1:
+        batches = _read_waves(spark, output_dir, waves, "batches")
+        latest = F.max("wave").over(Window.partitionBy("batch_id"))
+        replaced = batches.withColumn("latest", latest).where("wave < latest").select("batch_id", "wave")
+        if bound := replaced.count():
+            rows = join_small(rows, replaced, ["batch_id", "wave"], "left_anti", small_rows_bound=bound)
+    return rows.select(*schema.fieldNames())
