@@ -62,7 +62,11 @@ class RunReport:
 
 
 class ConsolidationJob:
-    """Consolidate staged batches into ``output_dir``; safe to stop and start again."""
+    """Consolidate staged batches into ``output_dir``; safe to stop and start again.
+
+    With ``batches_per_wave`` the first wave has so many batches, and each later one as many as are published by
+    then. A stop thus never loses more than half of the work, and the waves stay few however many batches there are.
+    """
 
     def __init__(self, spark: SparkSession, batches: StagedBatches, output_dir: str, *, batches_per_wave: int | None = None):
         self.spark = spark
@@ -75,10 +79,10 @@ class ConsolidationJob:
         waves = _published_waves(self.files, self.output_dir)
         return {r.batch_id for r in _read_waves(self.spark, self.output_dir, waves, "batches").select("batch_id").distinct().collect()} if waves else set()
 
-    def _waves(self, pending: list[int]) -> list[list[int]]:
+    def _waves(self, pending: list[int], published: int) -> list[list[int]]:
         waves, start = [], 0
         while start < len(pending):
-            size = self.batches_per_wave or len(pending)
+            size = max(self.batches_per_wave, published + start) if self.batches_per_wave else len(pending)
             waves.append(pending[start:start + size])
             start += len(waves[-1])
         return waves
@@ -92,7 +96,7 @@ class ConsolidationJob:
         rebuild = set(rebuild or ())
         all_ids = [r.batch_id for r in self.batches.sheets.select("batch_id").distinct().orderBy("batch_id").collect()]
         pending = [b for b in all_ids if b not in done or b in rebuild]
-        waves = self._waves(pending)
+        waves = self._waves(pending, len(done))
         run_dir = f"{self.output_dir}/_staging/{uuid.uuid4().hex}"
         facts_dir = f"{run_dir}/facts"
         if pending:

@@ -3,7 +3,9 @@
 import datetime
 import glob
 
+from sheetfold.operators.batches import StagedBatches
 from sheetfold.plans import landing
+from sheetfold.plans.consolidation_job import ConsolidationJob
 
 MANY = 40
 AT = datetime.datetime(2024, 1, 1)
@@ -26,3 +28,25 @@ def test_landing_folders_share_files(spark, tmp_path):
     rows = landing.consolidate_landing_files(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert sorted((r.batch_id, r["values"]) for r in rows) == [(i, ["1", "2"]) for i in range(1, MANY + 1)]
     assert 0 < written_files(tmp_path) < MANY
+
+
+def staged_tables(spark):
+    sheets = [(i, i, "a.csv", 0, "CSV", ["a", "b"], None, 9, AT) for i in range(1, MANY + 1)]
+    rows = [(i, row, ["1", "2"]) for i in range(1, MANY + 1) for row in (1, 2)]
+    return (
+        spark.createDataFrame(
+            sheets, "sheet_uid long, batch_id long, file_name string, sheet_ord int, sheet_name string, header array<string>, "
+            "read_error string, size_bytes long, staged_at timestamp_ntz",
+        ),
+        spark.createDataFrame(rows, "sheet_uid long, row_ord long, cells array<string>"),
+    )
+
+
+def test_waves_grow_with_what_is_published(spark, tmp_path):
+    job = ConsolidationJob(spark, StagedBatches(*staged_tables(spark)), str(tmp_path), batches_per_wave=4)
+    assert job.run(stop_after_waves=1).published == [1, 2, 3, 4]
+    assert job.run().published == list(range(5, MANY + 1))
+    assert len(glob.glob(f"{tmp_path}/waves/*")) == 5
+    assert sorted(r.batch_id for r in job.read("consolidated").collect()) == list(range(1, MANY + 1))
+    assert job.run(rebuild={2, 30}).published == [2, 30]
+    assert sorted(r.batch_id for r in job.read("ledger").collect()) == list(range(1, MANY + 1))
