@@ -50,3 +50,10 @@ def test_waves_grow_with_what_is_published(spark, tmp_path):
     assert sorted(r.batch_id for r in job.read("consolidated").collect()) == list(range(1, MANY + 1))
     assert job.run(rebuild={2, 30}).published == [2, 30]
     assert sorted(r.batch_id for r in job.read("ledger").collect()) == list(range(1, MANY + 1))
+
+
+def test_ledgers_of_landing_folders_share_files(spark, tmp_path):
+    landing_files(spark).coalesce(1).write.parquet(f"{tmp_path}/landing_files.parquet")
+    rows = landing.landing_error_ledger(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted((r.batch_id, r.kind, r.detail) for r in rows) == [(i, "duplicates_removed", "1") for i in range(1, MANY + 1)]
+    assert 0 < written_files(tmp_path) < MANY
