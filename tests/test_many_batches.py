@@ -4,7 +4,7 @@ import datetime
 import glob
 
 from sheetfold.operators.batches import StagedBatches
-from sheetfold.plans import landing
+from sheetfold.plans import landing, staged
 from sheetfold.plans.consolidation_job import ConsolidationJob
 
 MANY = 40
@@ -57,3 +57,11 @@ def test_ledgers_of_landing_folders_share_files(spark, tmp_path):
     rows = landing.landing_error_ledger(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert sorted((r.batch_id, r.kind, r.detail) for r in rows) == [(i, "duplicates_removed", "1") for i in range(1, MANY + 1)]
     assert 0 < written_files(tmp_path) < MANY
+
+
+def test_staged_batches_share_files(spark, tmp_path):
+    for name, table in zip(("staged_sheets", "staged_rows"), staged_tables(spark), strict=True):
+        table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = staged.consolidate_staged_batches(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted((r.batch_id, r.row_ord) for r in rows) == [(i, 1) for i in range(1, MANY + 1)]
+    assert 0 < written_files(tmp_path) < MANY
