@@ -65,3 +65,12 @@ def test_staged_batches_share_files(spark, tmp_path):
     rows = staged.consolidate_staged_batches(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert sorted((r.batch_id, r.row_ord) for r in rows) == [(i, 1) for i in range(1, MANY + 1)]
     assert 0 < written_files(tmp_path) < MANY
+
+
+def test_folders_of_files_share_files(spark, tmp_path):
+    for i in range(MANY):
+        (tmp_path / "in" / str(i)).mkdir(parents=True)
+        (tmp_path / "in" / str(i) / "a.csv").write_text("a,b\n1,2\n1,2\n")
+    job = landing.consolidate_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", batch_id=None, recursive=True)
+    assert job.read("consolidated").count() == MANY
+    assert 0 < written_files(tmp_path) < MANY
