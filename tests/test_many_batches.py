@@ -6,6 +6,7 @@ import glob
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.plans import landing, staged
 from sheetfold.plans.consolidation_job import ConsolidationJob
+from sheetfold.streaming.jobs import LandingStream
 
 MANY = 40
 AT = datetime.datetime(2024, 1, 1)
@@ -74,3 +75,12 @@ def test_folders_of_files_share_files(spark, tmp_path):
     job = landing.consolidate_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", batch_id=None, recursive=True)
     assert job.read("consolidated").count() == MANY
     assert 0 < written_files(tmp_path) < MANY
+
+
+def test_streamed_folders_share_files(spark, tmp_path):
+    files = landing_files(spark)
+    files.coalesce(1).write.parquet(f"{tmp_path}/in")
+    stream = LandingStream(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    stream.start(spark.readStream.schema(files.schema).parquet(f"{tmp_path}/in")).awaitTermination()
+    assert stream.read("consolidated").count() == MANY
+    assert 0 < written_files(tmp_path) < MANY
