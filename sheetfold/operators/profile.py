@@ -7,6 +7,8 @@ pass covers every column of every batch; exact distinct counts add one shuffle k
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ OK_BELOW = 10
 SKETCH_RSD = 0.01
 
 
+def _sketched_distinct(value: F.Column, rsd: float) -> F.Column:
+    """Estimated number of distinct non-null values.
+
+    These sketches grow with the values they have seen, so that thousands of small batches don't each take the
+    memory of a full one.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(math.ceil(2 * math.log2(1.04 / rsd)))))
+
+
 def _status(null_pct: F.Column) -> F.Column:
     return F.when(null_pct > ALERT_ABOVE, "alert").when(null_pct < OK_BELOW, "ok").otherwise("review")
 
@@ -66,7 +77,7 @@ def column_profile(consolidated: DataFrame, reference: DataFrame) -> DataFrame:
 
 def approx_column_profile(consolidated: DataFrame, reference: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """column_profile with a HyperLogLog estimate of the distinct count (one aggregation, no value shuffle)."""
-    p = _profile(consolidated, reference, F.approx_count_distinct("value", rsd), "distinct_approx")
+    p = _profile(consolidated, reference, _sketched_distinct(F.col("value"), rsd), "distinct_approx")
     return p.select("batch_id", "column", "nulls", "null_pct", F.col("distinct_approx").cast("double").alias("distinct_approx"), "status")
 
 
@@ -127,9 +138,9 @@ def approx_distinct_rows(aligned: DataFrame, dedup_input_counts: DataFrame, rsd:
     The estimate merges HyperLogLog sketches of the values arrays per batch; only sketches cross
     the network, not the rows.
     """
-    # The sketch's hash skips nulls; a character that cleaned cells can't hold keeps their places.
+    # The hash skips nulls; a character that cleaned cells can't hold keeps their places.
     marked = F.transform("values", lambda value: F.coalesce(value, F.lit("\0")))
-    est = aligned.groupBy("batch_id").agg(F.approx_count_distinct(marked, rsd).alias("distinct_approx"))
+    est = aligned.groupBy("batch_id").agg(_sketched_distinct(F.xxhash64(marked), rsd).alias("distinct_approx"))
     return dedup_input_counts.join(est, "batch_id", "left").select(
         "batch_id", F.col("rows_before").alias("rows_in"),
         F.when(F.col("rows_before") == 0, F.lit(0.0)).otherwise(F.coalesce("distinct_approx", F.lit(0)).cast("double")).alias("distinct_approx"),

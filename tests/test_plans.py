@@ -38,3 +38,10 @@ def test_row_scan_reads_only_needed_columns(spark, sf001):
 def test_preview_limits_before_the_shuffle(spark, sf001):
     plan = _plan(J.preview_rows(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_profile_sketches_grow_with_their_values(spark, sf0001):
+    # Sketches of a fixed size would take their full memory for every column of every small batch.
+    for job in (J.approx_column_profile, J.approx_distinct_rows):
+        plan = job(spark, sf0001)._jdf.queryExecution().toString()
+        assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
