@@ -30,6 +30,8 @@ from sheetfold.sources.tables import read_table
 TRIGGER_BYTES = 64
 # Phrases of one trigger that a task compares in all positions at once; more are split by position.
 _CROWD = 100_000
+# A task sorts the windows of about so many phrases at once, and more only where one trigger has more.
+_SORTED = 50_000
 
 
 class Phrases(NamedTuple):
@@ -120,6 +122,26 @@ def _edges(marked: DataFrame, width: int) -> DataFrame:
     return map_batches(marked, "node binary, trigger long, parts long, begin long, lead long, content binary", run)
 
 
+def _whole_triggers(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Divide rows sorted by ``trigger`` and ``part`` into lists of about ``rows`` rows; equal ones stay together."""
+    held, count, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in ("trigger", "part")])
+        if count >= rows:
+            before = np.column_stack([last, keys[:, :-1]])
+            new = np.flatnonzero((keys != before).any(axis=0))
+            if len(new):
+                yield [*held, batch.slice(0, new[0])]
+                held, count, batch = [], 0, batch.slice(new[0])
+        held.append(batch)
+        count += batch.num_rows
+        last = keys[:, -1]
+    if held:
+        yield held
+
+
 def _repeats(edges: DataFrame, width: int) -> DataFrame:
     """Of each phrase, the ranges of window starts that occur again with its trigger: ``node`` and ``ranges``.
 
@@ -128,7 +150,7 @@ def _repeats(edges: DataFrame, width: int) -> DataFrame:
     """
     ship_package(edges.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, rows, starts, keys, count = [], [], [], [], 0
         for batch in batches:
             begin, lead, parts, part = (batch.column(i).to_numpy() for i in (1, 2, 4, 5))
@@ -146,8 +168,6 @@ def _repeats(edges: DataFrame, width: int) -> DataFrame:
                 keys.append(SubstringKeys(data).windows(width)[mine])
             nodes.append(batch.column(0))
             count += len(texts)
-        if not count:
-            return
         row, start, key = (np.concatenate(x) for x in (rows, starts, keys))
         order = np.argsort(key)
         same = key[order][1:] == key[order][:-1]
@@ -164,8 +184,13 @@ def _repeats(edges: DataFrame, width: int) -> DataFrame:
         for at in range(0, len(phrase), 1 << 16):
             yield pa.RecordBatch.from_arrays([owners[at : at + (1 << 16)], ranges[at : at + (1 << 16)]], names=["node", "ranges"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_triggers(batches, _SORTED):
+            yield from compare(group)
+
     dealt = edges.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    dealt = dealt.repartition("trigger", "part").select("node", "begin", "lead", "content", "parts", "part")
+    dealt = dealt.repartition("trigger", "part").sortWithinPartitions("trigger", "part")
+    dealt = dealt.select("node", "begin", "lead", "content", "parts", "part", "trigger")
     return dealt.mapInArrow(run, f"node binary, ranges {_RANGES}")
 
 

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
+
 from sheetfold.llm.components import connect
 from sheetfold.llm.nearcopies import near_copies
-from sheetfold.llm.passages import remove_repeats
+from sheetfold.llm.passages import _whole_triggers, remove_repeats
 
 
 def components(nodes, links):
@@ -71,3 +73,12 @@ def test_repeated_passages_equal_brute_force(texts):
         assert bytes(found[key]["kept"]) == kept
         assert found[key]["n_bytes"] - sum(s["end"] - s["start"] for s in found[key]["removed"]) == len(kept)
     assert remove_repeats(texts([])).count() == 0
+
+
+def test_phrases_are_compared_in_bounded_lists():
+    triggers, parts = [1] * 5 + [2] * 30 + [2] * 30 + [3] * 4 + [4] * 40, [0] * 35 + [1] * 30 + [0] * 44
+    rows = pa.RecordBatch.from_pydict({"trigger": triggers, "part": parts})
+    lists = list(_whole_triggers((rows.slice(at, 7) for at in range(0, len(rows), 7)), 10))
+    found = [[tuple(row.values()) for batch in one for row in batch.to_pylist()] for one in lists]
+    assert [row for one in found for row in one] == list(zip(triggers, parts, strict=True))
+    assert [sorted(set(one)) for one in found] == [[(1, 0), (2, 0)], [(2, 1)], [(3, 0), (4, 0)]]
