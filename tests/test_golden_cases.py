@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetfold.functions.text import clean_cells, parse_null_cells
+from sheetfold.operators import consolidate as C
 from sheetfold.operators import diagnostics as D
 from sheetfold.operators import profile as P
 from sheetfold.operators import schema as S
@@ -214,3 +215,17 @@ def test_keep_first_with_negative_and_extreme_row_ords(spark):
     got = sorted((r["__archivo__"], r.row_ord, tuple(r["values"])) for r in b.consolidated.collect())
     # File f0 comes first, so its rows survive whatever their row_ord; f1 keeps only its new row.
     assert got == sorted([("f0.xlsx", big, ("1", "a")), ("f0.xlsx", small, ("2", "b")), ("f1.xlsx", -1, ("3", "c"))])
+
+
+def test_usual_positions_need_no_decimals(spark):
+    lowest, highest = -(1 << 63), (1 << 63) - 1
+    rows = [
+        ("usual", 5, 7), ("usual", 4, 9), ("both", 3, 1), ("both", 2, highest), ("both later", 3, highest), ("both later", 2, 5),
+        ("same sheet", 5, 2), ("same sheet", 5, -3), ("far", 2, lowest), ("far", 2, 1 << 40), ("many sheets", 1 << 30, 5),
+    ]
+    aligned = spark.createDataFrame([(1, *row) for row in rows], "batch_id long, values string, sheet_seq long, row_ord long")
+    assert {r["values"]: (r.sheet_seq, r.row_ord) for r in C.survivors(aligned).collect()} == {
+        "usual": (4, 9), "both": (2, highest), "both later": (2, 5), "same sheet": (5, -3), "far": (2, lowest), "many sheets": (1 << 30, 5),
+    }
+    packed = aligned.where("values = 'usual'").agg(*C.earliest_position()).first()
+    assert packed.near is not None and packed.far is None
