@@ -45,3 +45,9 @@ def test_profile_sketches_grow_with_their_values(spark, sf0001):
     for job in (J.approx_column_profile, J.approx_distinct_rows):
         plan = job(spark, sf0001)._jdf.queryExecution().toString()
         assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_rows_are_cleaned_once(spark, sf0001):
+    # A filter on the cleaned values would be evaluated below them, cleaning every cell a second time.
+    filters = [line for line in _plan(J.dedup_keep_first(spark, sf0001)).split("\n") if "Filter " in line]
+    assert not any("trim(" in line for line in filters), filters
