@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sheetfold.sources.decoders import DEFAULT_PDF_BACKENDS, PdfBackend, extract_text
@@ -13,23 +13,30 @@ from sheetfold.session import ship_package
 EXTRACTED_SCHEMA = "upload_id long, text string, error string"
 
 
+# Files decoded before their texts are handed on. A text can be many times as large as its compressed file.
+FILES_AT_ONCE = 16
+
+
+def text_decoder(backends: tuple[tuple[str, PdfBackend], ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of upload_id, name and content to batches of upload_id, text and error."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, FILES_AT_ONCE):
+                ids, names, contents = batch.slice(start, FILES_AT_ONCE).columns
+                out = [extract_text(name, content, backends) for name, content in zip(names.to_pylist(), contents.to_pylist(), strict=True)]
+                texts, errors = (pa.array(column, pa.string()) for column in zip(*out, strict=True))
+                yield pa.RecordBatch.from_arrays([ids, texts, errors], names=["upload_id", "text", "error"])
+
+    return decode
+
+
 def extract_texts(
     uploads: DataFrame, pdf_backends: Sequence[tuple[str, PdfBackend]] = DEFAULT_PDF_BACKENDS
 ) -> DataFrame:
     """(upload_id, text, error) for every row of ``uploads`` (upload_id, name, content).
 
-    Files are decoded where they are read, one Arrow batch at a time; only the text comes back.
+    Files are decoded where they are read, a few at a time; only the text comes back.
     """
     ship_package(uploads.sparkSession)
-    backends = tuple(pdf_backends)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = [extract_text(name, bytes(content), backends) for name, content in zip(batch["name"], batch["content"])]
-            yield pd.DataFrame({
-                "upload_id": batch["upload_id"].astype("int64"),
-                "text": [t for t, _ in out],
-                "error": [e for _, e in out],
-            })
-
-    return uploads.select("upload_id", "name", "content").mapInPandas(decode, EXTRACTED_SCHEMA)
+    return uploads.select("upload_id", "name", "content").mapInArrow(text_decoder(tuple(pdf_backends)), EXTRACTED_SCHEMA)

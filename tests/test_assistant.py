@@ -3,12 +3,14 @@
 import hashlib
 import sys
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 from sheetfold.plans import assistant
 from sheetfold.plans import documents as J
 from sheetfold.plans.library import DocumentLibrary
+from sheetfold.sources.documents import text_decoder
 from sheetfold.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,3 +73,11 @@ def test_landing_stream_equals_batch(spark, request, folder_name, tmp_path):
     from tests.compare import assert_same
 
     assert_same(streamed, ["batch_id", "__archivo__", "__hoja__", "sheet_ord", "row_ord", "values"], batch)
+
+
+def test_texts_of_large_batches_are_handed_on_in_parts():
+    # Texts made up for the test.
+    files = pa.RecordBatch.from_pydict({"upload_id": range(100), "name": ["a.txt"] * 100, "content": [b"text %d" % i for i in range(100)]})
+    texts = list(text_decoder(())(iter([files])))
+    assert max(part.num_rows for part in texts) <= 16
+    assert [row for part in texts for row in part.to_pylist()] == [{"upload_id": i, "text": f"text {i}", "error": None} for i in range(100)]
