@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,6 +24,8 @@ from sheetfold.session import ship_package
 SUMMARY_MAX_TOKENS = 1200
 ANSWER_MAX_TOKENS = 1500
 HISTORY_MESSAGES = 6
+# Requests unpacked at a time. Prompts hold whole contexts, and a batch from Spark thousands of them.
+REQUESTS_AT_ONCE = 16
 
 # Labels of chat roles in a rendered history: the user, and everyone else (assistant, system).
 USER_LABEL = "Usuario"
@@ -61,6 +63,28 @@ class ModelClient(Protocol):
     def complete(self, request: dict) -> str: ...
 
 
+def model_caller(client_factory: Callable[[], ModelClient], keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of requests to batches of keys, text and error."""
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = client_factory()
+        for batch in batches:
+            for start in range(0, batch.num_rows, REQUESTS_AT_ONCE):
+                part, texts, errors = batch.slice(start, REQUESTS_AT_ONCE), [], []
+                for request in part.to_pylist():
+                    try:
+                        reply = client.complete(request)
+                        texts.append(reply)
+                        errors.append(None)
+                    except Exception as exc:
+                        texts.append(None)
+                        errors.append(str(exc) or type(exc).__name__)
+                columns = [*(part.column(key) for key in keys), pa.array(texts, pa.string()), pa.array(errors, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*keys, "text", "error"])
+
+    return call
+
+
 def model_complete(
     requests: DataFrame,
     client_factory: Callable[[], ModelClient],
@@ -79,24 +103,7 @@ def model_complete(
     if partitions:
         requests = requests.repartition(partitions)
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for batch in batches:
-            texts, errors = [], []
-            for request in batch.to_dict("records"):
-                try:
-                    reply = client.complete(request)
-                    texts.append(reply)
-                    errors.append(None)
-                except Exception as exc:
-                    texts.append(None)
-                    errors.append(str(exc) or type(exc).__name__)
-            out = batch[keys].copy()
-            out["text"] = texts
-            out["error"] = errors
-            yield out
-
-    return requests.mapInPandas(call, schema)
+    return requests.mapInArrow(model_caller(client_factory, keys), schema)
 
 
 def summary_prompts(pending: DataFrame, documents: DataFrame, chars: int = SUMMARY_EXCERPT_CHARS) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from sheetfold.operators.inference import model_caller
 from sheetfold.plans import assistant
 from sheetfold.plans import documents as J
 from sheetfold.plans.library import DocumentLibrary
@@ -81,3 +82,12 @@ def test_texts_of_large_batches_are_handed_on_in_parts():
     texts = list(text_decoder(())(iter([files])))
     assert max(part.num_rows for part in texts) <= 16
     assert [row for part in texts for row in part.to_pylist()] == [{"upload_id": i, "text": f"text {i}", "error": None} for i in range(100)]
+
+
+def test_requests_of_large_batches_are_sent_in_parts():
+    # Prompts made up for the test.
+    requests = pa.RecordBatch.from_pydict({"id": range(100), "prompt": [f"prompt {i}" for i in range(100)]})
+    replies = list(model_caller(FakeModel, ["id"])(iter([requests])))
+    assert max(part.num_rows for part in replies) <= 16
+    assert [row["id"] for part in replies for row in part.to_pylist()] == list(range(100))
+    assert all((row["text"] is None) != (row["error"] is None) for part in replies for row in part.to_pylist())
