@@ -48,6 +48,6 @@ def test_profile_sketches_grow_with_their_values(spark, sf0001):
 
 
 def test_rows_are_cleaned_once(spark, sf0001):
-    # A filter on the cleaned values would be evaluated below them, cleaning every cell a second time.
-    filters = [line for line in _plan(J.dedup_keep_first(spark, sf0001)).split("\n") if "Filter " in line]
-    assert not any("trim(" in line for line in filters), filters
+    # A filter on the cleaned values would become a condition of the join below, cleaning every cell a second time.
+    conditions = [line for line in _plan(J.dedup_keep_first(spark, sf0001)).split("\n") if "Filter " in line or "Join " in line]
+    assert conditions and not any("exists(transform(" in line for line in conditions), conditions
