@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
+from sheetfold.llm.bags import pack, unpack
 from sheetfold.llm.textbytes import SPACE, Block, blocks, map_batches, words
 from sheetfold.sources.tables import read_table
 
@@ -76,9 +77,12 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade:
 
     Words of fewer than one text in 400 get no weight: alone they say little, and together they add noise.
     """
-    common = np.bincount(feature, minlength=FEATURES) >= len(grade) / 400
-    keep = common[feature]
-    text, value, (used, feature) = text[keep], value[keep], np.unique(feature[keep], return_inverse=True)
+    used = np.flatnonzero(np.bincount(feature, minlength=FEATURES) >= max(len(grade) / 400, 1)).astype(np.int32)
+    place = np.full(FEATURES, -1, np.int32)
+    place[used] = np.arange(len(used), dtype=np.int32)
+    feature = place[feature]
+    keep = feature >= 0
+    text, feature, value = text[keep], feature[keep], value[keep]
     levels = int(grade.max()) if len(grade) else 1
     # Thresholds are the first one and the logarithms of the gaps, so that they stay in order.
     point = np.concatenate([np.zeros(len(used) + 1), np.full(levels - 1, 0.5)])
@@ -122,18 +126,20 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: s
     def extract(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(1), 1):
             _, feature, value = features(block)
-            bag = [pa.array([x], pa.list_(kind)) for x, kind in ((feature, pa.int32()), (value, pa.float32()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, 1), *bag], names=["grade", "features", "values"])
+            bag = pa.array([pack(feature, value)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, 1), bag], names=["grade", "bag"])
 
     # A key can belong to several documents; the limit holds for texts too.
-    rows = map_batches(chosen.limit(sample), "grade long, features array<int>, values array<float>", extract).toArrow()
+    rows = map_batches(chosen.limit(sample), "grade long, bag binary", extract).toArrow()
     grade = rows["grade"].to_numpy().astype(np.int64)
     if len(np.unique(grade)) < 2:
         return None
-    bags = rows["features"].combine_chunks()
-    text_of = np.repeat(np.arange(len(grade), dtype=np.int32), np.diff(bags.offsets.to_numpy()))
-    values = rows["values"].combine_chunks().flatten().to_numpy()
-    return fit_ordinal(text_of, bags.flatten().to_numpy(), values, grade)
+    parts = list(zip(*(unpack(bag.as_py()) for bag in rows["bag"]), strict=True))
+    lengths = [len(x) for x in parts[0]]
+    # Only the fit holds the joined arrays, so it can let go of rare features.
+    return fit_ordinal(
+        np.repeat(np.arange(len(grade), dtype=np.int32), lengths), np.concatenate(parts.pop(0)), np.concatenate(parts.pop()), grade
+    )
 
 
 def grade_documents(docs: DataFrame, model: GradeModel | None, least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from sheetfold.llm.bags import pack, unpack
 from sheetfold.llm.textbytes import Block, blocks, map_batches
 from sheetfold.sources.tables import read_table
 
@@ -132,14 +133,13 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sampl
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(1), 1):
             buckets, times = np.unique(np.concatenate(list(subwords(block))), return_counts=True)
-            bag = [pa.array([x], pa.list_(kind)) for x, kind in ((buckets, pa.int32()), (times / times.sum(), pa.float32()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, 1), *bag], names=["lang", "buckets", "shares"])
+            bag = pa.array([pack(buckets, times / times.sum())], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, 1), bag], names=["lang", "bag"])
 
-    rows = map_batches(chosen, "lang string, buckets array<int>, shares array<float>", count).toArrow().sort_by("lang")
+    rows = map_batches(chosen, "lang string, bag binary", count).toArrow().sort_by("lang")
     order = np.random.default_rng(3).permutation(rows.num_rows)
-    buckets, shares, names = rows["buckets"], rows["shares"], rows["lang"].to_pylist()
-    bags = [(buckets[int(i)].values.to_numpy(), shares[int(i)].values.to_numpy()) for i in order]
-    return train(bags, [names[i] for i in order])
+    packed, names = rows["bag"], rows["lang"].to_pylist()
+    return train([unpack(packed[int(i)].as_py()) for i in order], [names[i] for i in order])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
