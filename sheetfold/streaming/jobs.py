@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetfold.functions.labels import classify_model_error
 from sheetfold.operators import documents as D
 from sheetfold.plans.files import read_if_present
+from sheetfold.session import spread
 from sheetfold.streaming.staged_stream import ROCKSDB_PROVIDER
 
 
@@ -113,7 +114,8 @@ class LandingStream:
         from sheetfold.sources import landing as L
 
         def process(batch: DataFrame, epoch_id: int) -> None:
-            batch.persist()
+            # Many files can arrive in one split; decoding them takes far longer than moving them.
+            batch = spread(batch).persist()
             L.scan(batch).write.mode("overwrite").parquet(f"{self.scan_path}/epoch={epoch_id}")
             batch.select("file_id", "batch_id", "file_name", "size_bytes", "modified_at").write.mode("overwrite").parquet(
                 f"{self.files_path}/epoch={epoch_id}"
@@ -131,7 +133,9 @@ class LandingStream:
         from sheetfold.plans.consolidation_job import ConsolidationJob
         from sheetfold.sources import landing as L
 
-        files = self.spark.read.parquet(self.files_path).drop("epoch").where(F.col("batch_id").isin(*touched)).dropDuplicates(["file_id"])
+        files = self.spark.read.parquet(self.files_path)
+        arrived = files.where(F.col("epoch") == epoch_id).select("batch_id").distinct()
+        files = files.drop("epoch").join(arrived, "batch_id", "left_semi").dropDuplicates(["file_id"])
         scanned = self.spark.read.parquet(self.scan_path).drop("epoch").join(files.select("file_id"), "file_id", "left_semi")
         sheets, rows = L.staged_tables(scanned, files)
         path = f"{self.sheets_path}/epoch={epoch_id}"

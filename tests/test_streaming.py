@@ -102,3 +102,17 @@ def test_landing_stream_rebuilds_folders_whose_files_arrive_late(spark, sf001, t
     ledger = sorted((r.batch_id, r.file_name, r.kind, r.detail) for r in job.read("ledger").collect())
     batch_ledger = sorted((r.batch_id, r.file_name, r.kind, r.detail) for r in read_published(spark, str(tmp_path / "batch" / "result"), "ledger").collect())
     assert ledger == batch_ledger
+
+
+def test_files_that_arrive_in_one_split_are_decoded_by_many_tasks(spark, sf0001, tmp_path, monkeypatch):
+    from sheetfold.sources import landing as L
+    from sheetfold.streaming.jobs import LandingStream
+
+    tasks = []
+    scan = L.scan
+    monkeypatch.setattr(L, "scan", lambda files: tasks.append(files.rdd.getNumPartitions()) or scan(files))
+    schema = spark.read.parquet(os.path.join(sf0001, "landing_files.parquet")).schema
+    job = LandingStream(spark, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    job.start(table_stream_with_schema(spark, sf0001, "landing_files*.parquet", schema)).awaitTermination()
+    assert tasks == [min(spark.sparkContext.defaultParallelism, 64)]
+    assert job.read("consolidated").count() > 0
