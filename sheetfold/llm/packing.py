@@ -31,7 +31,7 @@ from sheetfold.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Texts are split into words in runs of about this many bytes.
-_RUN_BYTES = 1 << 21
+_RUN_BYTES = 1 << 19
 
 
 class WordCodec:
