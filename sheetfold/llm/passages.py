@@ -3,11 +3,12 @@
 A passage is any string of ``width`` bytes that also starts somewhere else. Every such window of a text has a
 trigger: the 64-byte string in it with the least rolling hash. Runs of windows with one trigger are the phrases of
 the parse. Equal windows have equal triggers at equal places, so only phrases whose trigger occurs again can hold
-repeats, and most of a corpus is settled by counting triggers:
+repeats, and most of a corpus is settled by counting triggers and phrases:
 
 * a trigger that occurs once has no repeat around it;
-* where all phrases of a trigger are equal, all their windows are repeats;
-* the other phrases, at the edges of shared passages, are brought together by trigger, and their windows sorted.
+* where a phrase occurs again, all its windows are repeats;
+* the other phrases, at the edges of shared passages, are brought together by trigger, with one of each group of
+  equal phrases, and their windows sorted.
 
 Sorting by digests of the windows puts equal ones side by side, as a suffix array of the corpus would; their order
 beyond that has no effect on what is removed.
@@ -20,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfold.llm.textbytes import Block, SubstringKeys, blocks, map_batches
@@ -28,7 +29,7 @@ from sheetfold.session import ship_package
 from sheetfold.sources.tables import read_table
 
 TRIGGER_BYTES = 64
-# Phrases of one trigger that a task compares in all positions at once; more are split by position.
+# Phrases of one trigger that a task compares at once; where there are more, each window is dealt by its own key.
 _CROWD = 100_000
 # A task sorts the windows of about so many phrases at once, and more only where one trigger has more.
 _SORTED = 50_000
@@ -75,51 +76,90 @@ def parse(block: Block, width: int) -> Phrases:
 
 
 def _triggers(texts: DataFrame, width: int) -> DataFrame:
-    """``node``, ``trigger`` and ``content`` of every phrase."""
+    """``node``, ``trigger`` and ``content`` of every different phrase of a text, and how often it occurs there."""
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(1)):
             found = parse(block, width)
-            keys = [pa.array(x.view(np.int64)) for x in (found.trigger, found.content)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(block.first + found.text)), *keys], names=["node", "trigger", "content"])
+            order = np.lexsort((found.content, found.text))
+            text, content = found.text[order], found.content[order]
+            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (content[1:] != content[:-1]))[: len(text)])
+            keys = [pa.array(x[order[first]].view(np.int64)) for x in (found.trigger, found.content)]
+            times = pa.array(np.diff(np.append(first, len(text))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(block.first + text[first])), *keys, times], names=["node", "trigger", "content", "times"]
+            )
+
+    return map_batches(texts, "node binary, trigger long, content long, times long", run)
 
-    return map_batches(texts, "node binary, trigger long, content long", run)
 
+def _marks(triggers: DataFrame) -> DataFrame:
+    """What is known of the phrases of each text whose trigger occurs again: ``node`` and ``marks``.
 
-def _known(found: Phrases, triggers: pa.Array, sizes: pa.Array) -> np.ndarray:
-    """For each phrase what is known of its trigger: the number of phrases if they differ, -1 if equal, 0 if alone."""
-    keys, size = triggers.to_numpy(zero_copy_only=False).view(np.uint64), sizes.to_numpy(zero_copy_only=False)
-    order = np.argsort(keys)
+    The size of a mark is the number of phrases to compare with, for a phrase that occurs once. It is -1 for one that
+    occurs again, and less in one text, whose phrase stands for all equal ones when others are compared with them.
+    """
+    again = triggers.groupBy("trigger").agg(
+        F.sum("times").alias("n"), F.count("*").alias("size"), F.min("content").alias("low"), F.max("content").alias("high")
+    )
+    again = again.where("n > 1").select("trigger", "size", (F.col("low") == F.col("high")).alias("equal"))
+    same = Window.partitionBy("trigger", "content")
+    known = triggers.join(again, "trigger").select(
+        "node", "content", "size", "equal", F.sum("times").over(same).alias("n"), F.min("node").over(same).alias("first")
+    )
+    size = F.when(F.col("equal"), -1).when(F.col("n") == 1, F.col("size")).when(F.col("node") == F.col("first"), -F.col("size")).otherwise(-1)
+    return known.select("node", "content", size.alias("size")).groupBy("node").agg(F.collect_list(F.struct("content", "size")).alias("marks"))
+
+
+def _known(found: Phrases, contents: pa.Array, sizes: pa.Array) -> np.ndarray:
+    """For each phrase the size of its mark, the least where texts of a batch have several, and 0 without one."""
+    keys, size = contents.to_numpy(zero_copy_only=False).view(np.uint64), sizes.to_numpy(zero_copy_only=False)
+    order = np.lexsort((size, keys))
     keys, size = np.append(keys[order], np.uint64(0)), np.append(size[order], 0)
-    at = np.searchsorted(keys[:-1], found.trigger)
-    return np.where(keys[at] == found.trigger, size[at], 0)
+    at = np.searchsorted(keys[:-1], found.content)
+    return np.where(keys[at] == found.content, size[at], 0)
 
 
-_MARKS = "array<struct<trigger:long,size:long>>"
+_MARKS = "array<struct<content:long,size:long>>"
 _RANGES = "array<struct<first:long,last:long>>"
 
 
-def _edges(marked: DataFrame, width: int) -> DataFrame:
-    """The phrases that share a trigger with different ones, with their bytes."""
+def _edges(marked: DataFrame, width: int, crowd: int) -> DataFrame:
+    """The different phrases that share a trigger, with their bytes.
+
+    Phrases of a trigger with more than ``crowd`` come as single windows instead, without bytes: ``part`` is the key.
+    """
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         marks = batch.column(3).flatten()
         for block in blocks(batch.column(1)):
             found = parse(block, width)
-            size = _known(found, marks.field("trigger"), marks.field("size"))
-            mixed = np.flatnonzero(size > 0)
-            first, last = found.first[mixed], found.last[mixed]
-            content = [block.data[a : b + width].tobytes() for a, b in zip(first, last, strict=True)]
-            begin = first - block.bounds[found.text[mixed]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(block.first + found.text[mixed])), pa.array(found.trigger[mixed].view(np.int64)),
-                    pa.array(size[mixed] // _CROWD + 1), pa.array(begin), pa.array(found.place[mixed] - first), pa.array(content, pa.binary()),
-                ],
-                names=["node", "trigger", "parts", "begin", "lead", "content"],
-            )
-
-    return map_batches(marked, "node binary, trigger long, parts long, begin long, lead long, content binary", run)
+            size = _known(found, marks.field("content"), marks.field("size"))
+            mixed = np.flatnonzero((size > 0) | (size < -1))
+            mixed = mixed[np.unique(found.content[mixed], return_index=True)[1]]
+
+            def rows(phrase: np.ndarray, start: np.ndarray, part: np.ndarray, content: pa.Array) -> pa.RecordBatch:
+                text = found.text[phrase]
+                return pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(block.first + text)), pa.array(found.trigger[phrase].view(np.int64)),
+                        pa.array(part), pa.array(start - block.bounds[text]), content,
+                    ],
+                    names=["node", "trigger", "part", "begin", "content"],
+                )
+
+            few, many = mixed[np.abs(size[mixed]) <= crowd], mixed[np.abs(size[mixed]) > crowd]
+            content = [block.data[a : b + width].tobytes() for a, b in zip(found.first[few], found.last[few], strict=True)]
+            yield rows(few, found.first[few], np.zeros(len(few), np.int64), pa.array(content, pa.binary()))
+            keys = SubstringKeys(block.data) if len(many) else None
+            for at in range(0, len(many), 1024):
+                some = many[at : at + 1024]
+                counts = found.last[some] - found.first[some] + 1
+                start = np.arange(counts.sum()) + np.repeat(found.first[some] - np.cumsum(counts) + counts, counts)
+                none = pa.repeat(pa.scalar(b"", pa.binary()), len(start))
+                yield rows(np.repeat(some, counts), start, keys(start, start + width).view(np.int64), none)
+
+    return map_batches(marked, "node binary, trigger long, part long, begin long, content binary", run)
 
 
 def _whole_triggers(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
@@ -143,18 +183,14 @@ def _whole_triggers(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[li
 
 
 def _repeats(edges: DataFrame, width: int) -> DataFrame:
-    """Of each phrase, the ranges of window starts that occur again with its trigger: ``node`` and ``ranges``.
-
-    Equal windows have their trigger at the same place, so phrases of a very common trigger go to several
-    parts, each of which compares the windows of some places only.
-    """
+    """Of each phrase or single window, the ranges of window starts that occur again: ``node`` and ``ranges``."""
     ship_package(edges.sparkSession)
 
     def compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, rows, starts, keys, count = [], [], [], [], 0
         for batch in batches:
-            begin, lead, parts, part = (batch.column(i).to_numpy() for i in (1, 2, 4, 5))
-            texts = batch.column(3).cast(pa.large_binary())
+            begin, part = batch.column(1).to_numpy(), batch.column(3).to_numpy()
+            texts = batch.column(2).cast(pa.large_binary())
             bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             for at in range(0, len(texts), 2048):
                 ends = bounds[at : at + 2049]
@@ -162,10 +198,14 @@ def _repeats(edges: DataFrame, width: int) -> DataFrame:
                 ends = ends - ends[0]
                 row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[: max(len(data) - width + 1, 0)]
                 start = np.arange(len(row)) - ends[row]
-                mine = (start + width <= np.diff(ends)[row]) & ((lead[at + row] - start) % parts[at + row] == part[at + row])
+                mine = start + width <= np.diff(ends)[row]
                 rows.append((count + at + row[mine]).astype(np.int32))
                 starts.append(start[mine] + begin[at + row[mine]])
                 keys.append(SubstringKeys(data).windows(width)[mine])
+            single = np.flatnonzero(np.diff(bounds) == 0)
+            rows.append(single.astype(np.int32) + np.int32(count))
+            starts.append(begin[single])
+            keys.append(part[single].view(np.uint64))
             nodes.append(batch.column(0))
             count += len(texts)
         row, start, key = (np.concatenate(x) for x in (rows, starts, keys))
@@ -188,9 +228,8 @@ def _repeats(edges: DataFrame, width: int) -> DataFrame:
         for group in _whole_triggers(batches, _SORTED):
             yield from compare(group)
 
-    dealt = edges.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    dealt = dealt.repartition("trigger", "part").sortWithinPartitions("trigger", "part")
-    dealt = dealt.select("node", "begin", "lead", "content", "parts", "part", "trigger")
+    dealt = edges.repartition("trigger", "part").sortWithinPartitions("trigger", "part")
+    dealt = dealt.select("node", "begin", "content", "part", "trigger")
     return dealt.mapInArrow(run, f"node binary, ranges {_RANGES}")
 
 
@@ -202,7 +241,7 @@ def _cut(marked: DataFrame, width: int) -> DataFrame:
         for block in blocks(batch.column(1)):
             n = len(block.bounds) - 1
             found = parse(block, width)
-            equal = _known(found, marks.field("trigger"), marks.field("size")) < 0
+            equal = _known(found, marks.field("content"), marks.field("size")) < 0
             first, last = [found.first[equal]], [found.last[equal]]
             own = ranges.slice(block.first, n)
             shift = np.repeat(block.bounds[:-1], own.value_lengths().fill_null(0).to_numpy())
@@ -229,24 +268,21 @@ def _cut(marked: DataFrame, width: int) -> DataFrame:
     return map_batches(marked, "node binary, n_bytes long, removed array<struct<start:long,end:long>>, kept binary", run)
 
 
-def remove_repeats(docs: DataFrame, width: int = 200, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 200, text: str = "text", crowd: int = _CROWD) -> DataFrame:
     """Remove from whole texts every byte covered by a ``width``-byte string that also starts elsewhere.
 
     Adds to the rows of ``docs``, less ``text``: ``n_bytes``, ``removed`` (byte spans) and ``kept`` (the
     remaining bytes, which may begin or end within a character). Earlier columns of those names are replaced.
     Matches lie within one text; places in the same text count as elsewhere. Equal texts of ``width`` bytes or
-    more are removed whole, in every row. Null texts count as empty.
+    more are removed whole, in every row. Null texts count as empty. ``crowd`` bounds the phrases that are
+    compared at once, and has no effect on the result.
     """
     whole, key = F.coalesce(F.col(text), F.lit("")), "text digest"
     digest = F.unhex(F.md5(whole)).alias("node")
     # Each distinct text is shuffled once, and all steps below read that shuffle.
     texts = docs.select(digest, whole.alias("text")).groupBy("node").agg(F.max("text").alias("text"), F.count("*").alias("copies"))
-    triggers = _triggers(texts, width)
-    again = triggers.groupBy("trigger").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    again = again.where("n > 1").select("trigger", F.when(F.col("low") == F.col("high"), -1).otherwise(F.col("n")).cast("long").alias("size"))
-    marks = triggers.select("node", "trigger").join(again, "trigger").groupBy("node").agg(F.collect_list(F.struct("trigger", "size")).alias("marks"))
-    marked = texts.join(marks, "node", "left").select("node", "text", "copies", F.coalesce("marks", F.array().cast(_MARKS)).alias("marks"))
-    ranges = _repeats(_edges(marked, width), width).groupBy("node").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    marked = texts.join(_marks(_triggers(texts, width)), "node", "left").select("node", "text", "copies", F.coalesce("marks", F.array().cast(_MARKS)).alias("marks"))
+    ranges = _repeats(_edges(marked, width, crowd), width).groupBy("node").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     none = F.array().cast(_RANGES)
     cut = _cut(marked.join(ranges, "node", "left").withColumn("ranges", F.coalesce("ranges", none)), width)
     rest = docs.drop("n_bytes", "removed", "kept").withColumn(key, digest).drop(text)

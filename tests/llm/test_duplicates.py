@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from sheetfold.llm.components import connect
 from sheetfold.llm.nearcopies import near_copies
-from sheetfold.llm.passages import _whole_triggers, remove_repeats
+from sheetfold.llm.passages import _edges, _marks, _triggers, _whole_triggers, remove_repeats
 
 
 def components(nodes, links):
@@ -75,6 +75,28 @@ def test_repeated_passages_equal_brute_force(texts):
     assert remove_repeats(texts([])).count() == 0
 
 
+def test_common_passages_in_small_crowds_equal_brute_force(texts):
+    draw = random.Random(6)
+    line = "".join(draw.choice("abcdefgh ") for _ in range(230))
+    docs = ["".join(draw.choice("xyz ") for _ in range(90)) + line + "".join(draw.choice("xyz ") for _ in range(90)) for _ in range(40)]
+    docs += [draw.choice("xyz") * 3 + line[:70] * draw.randint(5, 30) + str(i) for i in range(20)] + [docs[0][:250], docs[1][95:]]
+    for crowd in (100_000, 5):
+        found = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeats(texts(list(enumerate(docs))), crowd=crowd).collect()}
+        assert [found[key] for key in range(len(docs))] == list(brute_cut([text.encode() for text in docs], 200))
+
+
+def test_work_on_a_repeated_line_grows_with_its_different_phrases(texts):
+    draw = random.Random(7)
+    line = "".join(draw.choice("abcdefgh ") for _ in range(70))
+    docs = texts([(i, f"{i} begins " + line * 200 + f" ends {i}") for i in range(10)]).selectExpr("unhex(md5(text)) node", "text", "1L copies")
+    triggers = _triggers(docs, 200)
+    assert triggers.agg({"times": "sum"}).first()[0] > 1900
+    assert triggers.count() < 100
+    marked = docs.join(_marks(triggers), "node")
+    for crowd, most in ((100_000, 100), (5, 100 * 137)):
+        assert 0 < _edges(marked, 200, crowd).count() < most
+
+
 def test_phrases_are_compared_in_bounded_lists():
     triggers, parts = [1] * 5 + [2] * 30 + [2] * 30 + [3] * 4 + [4] * 40, [0] * 35 + [1] * 30 + [0] * 44
     rows = pa.RecordBatch.from_pydict({"trigger": triggers, "part": parts})

@@ -5,8 +5,10 @@ The documents are made up for the tests.
 
 import random
 
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from sheetfold.llm.stages import drop_repeated_passages, keep_first_copies, keep_good, keep_identified, pack_sequences
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, node string"
@@ -61,3 +63,15 @@ def test_repeated_passages_are_cut_from_every_document(spark, docs):
 def test_stages_accept_empty_tables(spark, docs, tmp_path, stage):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert stage(spark, docs([]), str(tmp_path)).count() == 0
+
+
+def test_whole_texts_go_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(spark, docs, folder):
+        return docs.select("text").mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+
+    spark.range(300).selectExpr("repeat(cast(id % 10 as string), 100000) text").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    found = [row["n"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == before
