export_consolidated_xlsx: compute the exported rows once

Symptom: The workbook export shuffled about ten times as much as it read, and ran the whole consolidation twice.
Evidence: Two stages cleaned and shuffled the same 178,205 rows. The first pass only found each batch's first row, to put a header there, but every workbook has its header anyway.
Fix: Writers whose parts all carry a header skip the search for first rows. CSV exports and error reports still do it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1229 -> 1122 s, shuffle 3.98 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.08 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 448 -> 448 MB; at 6 GB of input CPU 6465 -> 5740 s, shuffle 52.49 -> 33.85 GB, spill 0.42 -> 0.18 GB, read 9.67 -> 6.46 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 989 -> 1119 s, shuffle 3.67 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.08 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 414 -> 414 MB.

@@ -118,6 +118,7 @@ def export_consolidated_xlsx(
     report = write_ordered_parts(
         consolidated.select("batch_id", "__archivo__", "sheet_ord", "row_ord", "__hoja__", "values"),
         ["__archivo__", "sheet_ord", "row_ord"], output_dir, open_part, "xlsx", partitions,
+        headers_everywhere=True,
     )
     written = {r["batch_id"] for r in report.select("batch_id").distinct().collect()}
     fs, base = open_output(output_dir.rstrip("/"))

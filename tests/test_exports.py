@@ -5,6 +5,7 @@ import glob
 import io
 import os
 import tempfile
+import uuid
 
 from sheetfold.operators.batches import StagedBatches
 from sheetfold.sinks.csv import export_consolidated_csv, write_error_report
@@ -74,3 +75,22 @@ def test_xlsx_export_rolls_over_and_round_trips(spark, odd):
         trim = lambda row: row[: max([i + 1 for i, v in enumerate(row) if v is not None], default=0)]
         assert [trim(r) for r in got] == [trim(r) for r in want]
         assert report[batch_id] == len(want)
+
+
+def test_xlsx_export_computes_its_rows_once(spark, tmp_path):
+    passes = tmp_path / "passes"
+    passes.mkdir()
+
+    def noted(batches):
+        # Every pass over the only partition leaves a file.
+        (passes / uuid.uuid4().hex).touch()
+        yield from batches
+
+    # Null names, and a row that comes twice.
+    rows = [(1, None if i % 7 == 0 else "a.csv", None, 1, i % 50, [str(i % 50), None]) for i in range(51)]
+    schema = "batch_id long, __archivo__ string, __hoja__ string, sheet_ord int, row_ord long, values array<string>"
+    table = spark.createDataFrame(rows, schema).coalesce(1).mapInPandas(noted, schema).repartition(2)
+    reference = spark.createDataFrame([(1, ["x", "y"]), (2, ["z"])], "batch_id long, header array<string>")
+    written = export_consolidated_xlsx(table, reference, str(tmp_path / "out"), partitions=3).collect()
+    assert {tuple(row) for row in written} == {(1, 51), (2, 0)}
+    assert len(list(passes.iterdir())) == 1
