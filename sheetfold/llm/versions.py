@@ -32,15 +32,20 @@ _ROWS = "array(pmod(xxhash64(d, 0L), {size} div 3), pmod(xxhash64(d, 1L), {size}
 # Digests of one version, each hashed once whatever the number of cells; {n} is 1, or -1 to subtract them.
 _ITEMS = "transform({digests}, d -> named_struct('n', {n}, 'key', d, 'check', xxhash64(d), 'rows', {rows}))"
 
+# Rows outside, thirds inside, gives the cells in order and leaves only one comparison for each digest and cell.
 _CELLS = """
 transform(
   array({items}),
-  items -> transform(sequence(0, {size} - 1), at -> aggregate(
-    filter(items, i -> i.rows[at % 3] = at div 3),
+  items -> flatten(transform(sequence(0L, {size} div 3 - 1), row -> transform(array(0, 1, 2), third -> aggregate(
+    filter(items, i -> i.rows[third] = row),
     named_struct('n', 0L, 'key', 0L, 'check', 0L),
-    (cell, i) -> named_struct('n', cell.n + i.n, 'key', cell.key ^ i.key, 'check', cell.check ^ i.check))))[0]"""
+    (cell, i) -> named_struct('n', cell.n + i.n, 'key', cell.key ^ i.key, 'check', cell.check ^ i.check))))))[0]"""
 
-# One round: take every paragraph that is alone in a cell out of all its cells, and count it for its version.
+_SUBTRACTED = "zip_with({mine}, {theirs}, (a, b) -> named_struct('n', a.n - b.n, 'key', a.key ^ b.key, 'check', a.check ^ b.check))"
+
+# One round: take every paragraph that is alone in a cell out of all its cells, and count it for its version. Each is in
+# three cells, so all cells' keys together give the exclusive-or of all paragraphs left: when those found give the same,
+# none remain, and no cells are kept. When none is alone, no further round helps, and the cells become null.
 _PEEL = """
 transform(
   array(transform(
@@ -48,14 +53,13 @@ transform(
     alone -> named_struct(
       'mine', array_distinct(transform(filter(alone, c -> c.n = 1), c -> c.key)),
       'theirs', array_distinct(transform(filter(alone, c -> c.n = -1), c -> c.key))))[0]),
-  new -> transform(
-    array({items}),
-    found -> named_struct(
-      'cells', transform(state.cells, (cell, at) -> aggregate(
-        filter(found, f -> f.rows[at % 3] = at div 3),
-        cell,
-        (c, f) -> named_struct('n', c.n - f.n, 'key', c.key ^ f.key, 'check', c.check ^ f.check))),
-      'mine', state.mine || new.mine, 'theirs', state.theirs || new.theirs))[0])[0]"""
+  new -> named_struct(
+    'cells', CASE
+      WHEN size(new.mine) + size(new.theirs) = 0 THEN NULL
+      WHEN aggregate(state.cells, 0L, (keys, c) -> keys ^ c.key) = aggregate(new.mine || new.theirs, 0L, (keys, key) -> keys ^ key)
+        THEN filter(state.cells, c -> false)
+      ELSE {rest} END,
+    'mine', state.mine || new.mine, 'theirs', state.theirs || new.theirs))[0]"""
 
 _EMPTY = "forall(state.cells, c -> c.n = 0 AND c.key = 0)"
 
@@ -64,11 +68,9 @@ _RECOVERED = """
 aggregate(
   sequence(1, {rounds}),
   named_struct('cells', {cells}, 'mine', CAST(array() AS ARRAY<BIGINT>), 'theirs', CAST(array() AS ARRAY<BIGINT>)),
-  (state, i) -> IF({empty}, state, {peel}),
+  (state, i) -> IF(coalesce({empty}, true), state, {peel}),
   state -> IF({empty}, named_struct('mine', state.mine, 'theirs', state.theirs), NULL))"""
 
-_SUBTRACTED = "zip_with({mine}, {theirs}, (a, b) -> named_struct('n', a.n - b.n, 'key', a.key ^ b.key, 'check', a.check ^ b.check))"
-
 # A differing paragraph changes a cell's count by one in {row} cases; the spread of the counts shows how many did.
 _ESTIMATE = """
 aggregate({cells}, 0.0D, (sum, c) -> sum + pow(c.n - (size({mine}) - size({theirs})) / {row}D, 2),
@@ -112,7 +114,9 @@ def fingerprint(table: str) -> Column:
 
 
 def _recovered(cells: str, size: int) -> str:
-    return _RECOVERED.format(cells=cells, rounds=ROUNDS, empty=_EMPTY, peel=_PEEL.format(items=_difference_of("new", size)))
+    found = _CELLS.format(items=_difference_of("new", size), size=size)
+    peel = _PEEL.format(rest=_SUBTRACTED.format(mine="state.cells", theirs=found))
+    return _RECOVERED.format(cells=cells, rounds=ROUNDS, empty=_EMPTY, peel=peel)
 
 
 def _group_difference() -> str:

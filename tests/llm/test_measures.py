@@ -5,10 +5,11 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from sheetfold.llm.repetition import measure, repetition_rules
 from sheetfold.llm.textbytes import blocks
-from sheetfold.llm.versions import SENTENCE_ENDS, compare_versions, paragraph_digests, with_next
+from sheetfold.llm.versions import SENTENCE_ENDS, SIZE, cells, compare_versions, paragraph_digests, with_next
 from tests.llm.conftest import by_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +64,23 @@ def test_versions_of_short_and_unpunctuated_texts_share_paragraphs(spark):
     assert all(near[i] > 0.2 for i in range(4)) and near[4] == near[5] == 0
 
 
+def test_cells_hold_the_digests_that_belong_to_them(spark):
+    lines = "\n".join(f"line {i}" for i in range(70))
+    frame = spark.createDataFrame([(1, None), (2, ""), (3, "one"), (4, "one\none\ntwo"), (5, lines)], "id int, text string")
+    frame = frame.select("id", paragraph_digests(frame.text).alias("digests"))
+    filled = frame.select("id", cells("digests").alias("cells"))
+    # The same tables, grouped from one row for each digest and third.
+    placed = frame.select("id", F.explode("digests").alias("d")).select(
+        "id", "d", F.explode(F.array(*[F.expr(f"3 * pmod(xxhash64(d, {third}L), {SIZE // 3}) + {third}") for third in range(3)])).alias("at"))
+    grouped = placed.groupBy("id", "at").agg(F.count("d").alias("n"), F.bit_xor("d").alias("key"), F.bit_xor(F.xxhash64("d")).alias("check"))
+    expected = {(row["id"], row["at"]): (row["n"], row["key"], row["check"]) for row in grouped.collect()}
+    for row in filled.collect():
+        assert [tuple(cell) for cell in row["cells"]] == [expected.get((row["id"], at), (0, 0, 0)) for at in range(SIZE)]
+    # A digest is compared with every cell, so that comparison must not compute where the cell is.
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter(" in plan and " % " not in plan and " div " not in plan
+
+
 def test_next_text_follows_the_key_and_wraps_around(texts):
     keys = [5, 90, 7, 1000, 6, 12]
     found = {r["doc_id"]: r["next_text"] for r in with_next(texts([(k, f"t{k}") for k in keys]), ["text"]).collect()}
