@@ -2,8 +2,10 @@
 
 import tempfile
 
+from sheetfold.operators import schema as S
 from sheetfold.operators import staged_sql as Q
 from sheetfold.operators.batches import StagedBatches
+from sheetfold.plans import staged
 from sheetfold.plans.consolidation_job import ConsolidationJob
 from tests.compare import assert_same, duck_rows, normalize
 
@@ -50,3 +52,13 @@ def test_job_with_no_rows_writes_only_the_ledger(spark, odd, tmp_path):
     # reference and the ledger holds only read errors (here all at file level).
     assert kinds == {"file_read_error"}
     assert job.read("audit").count() == 0
+
+
+def test_a_restart_reuses_the_facts_of_the_stopped_run(spark, odd, monkeypatch):
+    built = []
+    monkeypatch.setattr(staged, "_CACHE", {})
+    monkeypatch.setattr(S, "sheet_facts", lambda *args, real=S.sheet_facts: built.append(1) or real(*args))
+    resumed = staged.resume_consolidation_after_stop(spark, odd, batches_per_wave=2)
+    assert len(built) == 1
+    expected = StagedBatches.from_folder(spark, odd).consolidated
+    assert resumed.count() == expected.count() and resumed.exceptAll(expected).isEmpty()
